@@ -8,6 +8,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _SPACE_RUN = re.compile(r"\s+")
 
@@ -20,7 +21,7 @@ def normalise_label_text(value: str | None) -> str | None:
     return _SPACE_RUN.sub(" ", value.strip()).lower()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _normalise_label_batch(values: pd.Series) -> pd.Series:
     return values.map(normalise_label_text, na_action="ignore")
 

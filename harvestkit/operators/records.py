@@ -66,8 +66,9 @@ def latest_versions(usable: DataFrame, *cols: str | Column) -> DataFrame:
     ``max_by`` is a partial aggregate, so each task reduces its rows per item before
     the shuffle and repeated captures collapse for free.
     """
-    wanted = list(dict.fromkeys(["rec_id", "run_id", "fetched_at", "datestamp", "deleted", *cols]))
-    value = F.struct(*[F.col(c) if isinstance(c, str) else c for c in wanted])
+    base = ["rec_id", "run_id", "fetched_at", "datestamp", "deleted"]
+    extra = [F.col(c) if isinstance(c, str) else c for c in cols if not (isinstance(c, str) and c in base)]
+    value = F.struct(*[F.col(c) for c in base], *extra)
     order = F.struct(*VERSION_ORDER)
     return (usable.groupBy(*ITEM_KEYS)
             .agg(F.max_by(value, order).alias("v"))
