@@ -186,3 +186,32 @@ def monthly_datestamp_activity(records: DataFrame) -> DataFrame:
 def monthly_datestamp_activity_job(spark: SparkSession, folder: str) -> DataFrame:
     """Items created, changed or deleted per repository and datestamp month."""
     return monthly_datestamp_activity(table(spark, folder, "oai_records"))
+
+
+# --------------------------------------------------------------------------- raw storage
+
+def store_raw_records(records: DataFrame, path: str, buckets_per_repository: int = 4) -> None:
+    """Write captures once per rec_id, partitioned by repo_id, replacing only the
+    partitions present in the input.
+
+    Rows are spread over (repo_id, bucket of rec_id); the de-duplication reuses that
+    partitioning, so one shuffle both removes copies and groups each repository's rows
+    into a few tasks, and a repository with a third of all rows still spans
+    ``buckets_per_repository`` tasks.
+    """
+    bucket = F.pmod(F.xxhash64("rec_id"), F.lit(buckets_per_repository))
+    (records.withColumn("_bucket", bucket)
+     .repartition("repo_id", "_bucket")
+     .dropDuplicates(["repo_id", "_bucket", "rec_id"])
+     .drop("_bucket")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("repo_id").parquet(path))
+
+
+def raw_store_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Store raw captures partitioned by repository, then read the table back."""
+    from harvestkit.operators.files import table_location
+    path = table_location(spark, "raw_store", folder)
+    store_raw_records(table(spark, folder, "oai_records"), path)
+    return spark.read.parquet(path).select("rec_id", "run_id", "repo_id", "identifier", "prefix", "status", "body",
+                                           "error", "fetched_at")

@@ -25,6 +25,8 @@ def spread(df: DataFrame, factor: int = 2) -> DataFrame:
     A large input is already split into many scan partitions and is returned as is;
     a small input held in few files gets a round-robin split so every core works.
     """
+    if df.isStreaming:
+        return df
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
