@@ -147,3 +147,50 @@ def file_store_job(spark: SparkSession, folder: str) -> DataFrame:
     path = table_location(spark, "file_store", folder)
     store_files(table(spark, folder, "file_fetches"), path)
     return read_file_store(spark, path)
+
+
+# --------------------------------------------------------------------------- reference SQL
+# The same answers stated in SQL over the capture tables, used as test oracles.
+
+FILE_NAMES_SQL = """
+WITH f AS (
+    SELECT fetch_id, any_value(url) AS url, any_value(headers) AS headers
+    FROM file_fetches WHERE headers IS NOT NULL GROUP BY fetch_id
+), n AS (
+    SELECT fetch_id, url,
+           regexp_extract(coalesce(list_filter(map_entries(headers),
+                                               lambda e: lower(e.key) = 'content-disposition')[1].value, ''),
+                          '"(.*)"', 1) AS quoted
+    FROM f
+)
+SELECT fetch_id, url, CASE WHEN quoted <> '' THEN quoted ELSE regexp_extract(url, '([^/]*)$', 1) END AS filename
+FROM n
+"""
+
+FILE_CHECKSUM_DEDUP_SQL = """
+WITH f AS (
+    SELECT fetch_id, any_value(url) AS url, any_value(body) AS body FROM file_fetches
+    WHERE status BETWEEN 200 AND 299 AND octet_length(body) > 0 GROUP BY fetch_id
+)
+SELECT sha256(body) AS sha256, any_value(octet_length(body)) AS size, count(*) AS n_fetches,
+       list_sort(list_distinct(list(url))) AS urls
+FROM f GROUP BY sha256(body) HAVING count(DISTINCT url) >= 2
+"""
+
+FILE_TYPE_MISMATCH_SQL = """
+WITH f AS (
+    SELECT fetch_id, any_value(url) AS url, any_value(headers) AS headers, any_value(body) AS body
+    FROM file_fetches WHERE status BETWEEN 200 AND 299 AND octet_length(body) > 0 GROUP BY fetch_id
+), t AS (
+    SELECT fetch_id, url,
+           lower(trim(split_part(list_filter(map_entries(headers),
+                                             lambda e: lower(e.key) = 'content-type')[1].value, ';', 1))) AS declared,
+           CASE WHEN starts_with(hex(body), '255044462D') THEN 'application/pdf'
+                WHEN starts_with(hex(body), 'FFD8FF') THEN 'image/jpeg'
+                WHEN starts_with(hex(body), '504B0304') THEN 'application/zip'
+                WHEN regexp_matches(lower(body[1:1024]::VARCHAR), '^\\s*(<!doctype html|<html)') THEN 'text/html'
+           END AS sniffed
+    FROM f
+)
+SELECT fetch_id, url, declared, sniffed FROM t WHERE declared IS DISTINCT FROM sniffed
+"""

@@ -189,3 +189,28 @@ def fuzzy_name_linking(records: DataFrame, vocab: DataFrame, max_distance: int =
 def fuzzy_name_linking_job(spark: SparkSession, folder: str) -> DataFrame:
     """Creator names without an exact label linked to the single closest label within two edits."""
     return fuzzy_name_linking(table(spark, folder, "oai_records"), table(spark, folder, "vocab_terms"))
+
+
+# --------------------------------------------------------------------------- reference SQL
+# The same answers stated in SQL over the vocabulary table, used as test oracles.
+
+_NORMALISED_LABELS_SQL = """
+WITH raw AS (
+    SELECT kind, term_id, unnest(list_prepend(label, coalesce(alt_labels, []))) AS raw FROM vocab_terms
+), l AS (
+    SELECT kind, term_id,
+           lower(regexp_replace(regexp_replace(nfc_normalize(raw), '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')) AS label
+    FROM raw
+)
+"""
+
+VOCABULARY_INDEX_SQL = _NORMALISED_LABELS_SQL + """
+SELECT kind, label, count(DISTINCT term_id) AS n_terms,
+       CASE WHEN count(DISTINCT term_id) = 1 THEN min(term_id) END AS term_id
+FROM l WHERE label <> '' GROUP BY kind, label
+"""
+
+AMBIGUOUS_VOCABULARY_LABELS_SQL = _NORMALISED_LABELS_SQL + """
+SELECT kind, label, count(DISTINCT term_id) AS n_terms, list_sort(list_distinct(list(term_id))) AS term_ids
+FROM l WHERE label <> '' GROUP BY kind, label HAVING count(DISTINCT term_id) >= 2
+"""

@@ -17,9 +17,10 @@ from harvestkit.operators.records import ITEM_KEYS, VERSION_ORDER, usable_record
 
 
 def _stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
+    pattern = f"{name}*.parquet"
+    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
     return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", f"{name}*.parquet")
+            .option("pathGlobFilter", pattern)
             .option("maxFilesPerTrigger", files_per_batch)
             .parquet(folder))
 
