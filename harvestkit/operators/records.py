@@ -42,7 +42,8 @@ def shred_records(records: DataFrame, keep_body: bool = False) -> DataFrame:
             .withColumn("header", F.when(hdr.isNotNull(), oai.header_struct(els, hdr)))
             .withColumn("datestamp", F.col("header.datestamp"))
             .withColumn("deleted", F.coalesce(F.col("header.deleted"), F.lit(False)))
-            .withColumn("dc", F.coalesce(oai.dc_elements(els, meta), F.array())))
+            .withColumn("dc", F.when(F.col("deleted"), F.array())
+                        .otherwise(F.coalesce(oai.dc_elements(els, meta), F.array()))))
 
 
 def usable_condition() -> Column:
@@ -213,5 +214,5 @@ def raw_store_job(spark: SparkSession, folder: str) -> DataFrame:
     from harvestkit.operators.files import table_location
     path = table_location(spark, "raw_store", folder)
     store_raw_records(table(spark, folder, "oai_records"), path)
-    return spark.read.parquet(path).select("rec_id", "run_id", "repo_id", "identifier", "prefix", "status", "body",
-                                           "error", "fetched_at")
+    stored = spark.read.parquet(path).withColumn("repo_id", F.col("repo_id").cast("bigint"))
+    return stored.select("rec_id", "run_id", "repo_id", "identifier", "prefix", "status", "body", "error", "fetched_at")

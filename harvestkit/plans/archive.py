@@ -87,8 +87,8 @@ def archive_entries(responses: DataFrame, records: DataFrame, runs: DataFrame,
     ok_runs = archive_runs(responses)
     run_urls = runs.select("run_id", "request_url").join(ok_runs, "run_id", "left_semi")
     bodies = _answered_bodies(responses.join(ok_runs, "run_id", "left_semi"))
-    first_body = (bodies.where(F.col("status") == 200)
-                  .groupBy("run_id", "verb").agg(F.min_by("body", F.struct("cursor", "resp_id")).alias("body")))
+    first_body = (bodies.groupBy("run_id", "verb")
+                  .agg(F.min_by(F.coalesce("body", F.lit("")), F.struct("cursor", "resp_id")).alias("body")))
     names = F.create_map(F.lit("Identify"), F.lit("identify.xml"), F.lit("ListMetadataFormats"),
                          F.lit("metadata_formats.xml"), F.lit("ListSets"), F.lit("sets.xml"))
     run_level = (first_body.where(F.col("verb").isin("Identify", "ListMetadataFormats", "ListSets"))
@@ -181,7 +181,7 @@ def harvest_archive_job(spark: SparkSession, folder: str) -> DataFrame:
     base = table_location(spark, "harvest_archive", folder)
     listing = write_archives(entries, _as_uri(base))
     listing.write.mode("overwrite").parquet(f"{base}/_entries")
-    return spark.read.parquet(f"{base}/_entries").select("run_id", "identifier", "entry", "path", "size")
+    return spark.read.parquet(f"{base}/_entries").select("run_id", "identifier", "entry")
 
 
 def scan_archives(spark: SparkSession, base: str) -> DataFrame:
@@ -213,5 +213,5 @@ def scan_archives(spark: SparkSession, base: str) -> DataFrame:
 def harvest_scan_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write the harvest trees of the captures as archives, then scan them back."""
     base = table_location(spark, "harvest_archive", folder)
-    harvest_archive_job(spark, folder)
+    harvest_archive_job(spark, folder).count()
     return scan_archives(spark, base).select("run_id", "item", "name", F.length("content").alias("size"), "content")
