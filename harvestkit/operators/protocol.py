@@ -32,22 +32,26 @@ def response_facts(responses: DataFrame) -> DataFrame:
     """
     parsed = shred_xml(spread(responses), "body")
     els = _els()
-    err = oai.oai_error(els)
-    token = oai.first_where(els, lambda e: (e["ns"] == OAI_NS) & (e["name"] == "resumptionToken") & (e["depth"] == 2))
+    located = (parsed
+               .withColumn("_err", oai.oai_error(els))
+               .withColumn("_tok", oai.first_where(els, lambda e: (e["ns"] == OAI_NS) & (e["name"] == "resumptionToken")
+                                                   & (e["depth"] == 2))))
+    err, token = F.col("_err"), F.col("_tok")
     outcome = (F.when(F.col("status").isNull(), "network_error")
                .when(F.col("status") != 200, "http_error")
                .when(F.col(ELS).isNull(), "not_xml")
                .when(~oai.is_oai_root(els), "not_oai")
                .when(err.isNotNull(), "oai_error")
                .otherwise("ok"))
-    return (parsed
+    return (located
             .withColumn("outcome", outcome)
             .withColumn("code", F.when(F.col("outcome") == "oai_error", oai.attr(err, "code")))
             .withColumn("has_token", token.isNotNull())
             .withColumn("token", token["text"])
             .withColumn("cursor", F.coalesce(oai.attr(token, "cursor").try_cast("bigint"), F.lit(0).cast("bigint")))
             .withColumn("list_size", oai.attr(token, "completeListSize").try_cast("bigint"))
-            .withColumn("last_page", ~F.col("has_token") | F.coalesce(F.col("token") == "", F.lit(True))))
+            .withColumn("last_page", ~F.col("has_token") | F.coalesce(F.col("token") == "", F.lit(True)))
+            .drop("_err", "_tok"))
 
 
 def page_headers(verb_container: str = "ListIdentifiers") -> Column:
@@ -76,6 +80,42 @@ def page_sets() -> Column:
         oai.child_text(els, s, OAI_NS, "setName").alias("set_name"))), F.array())
 
 
+def identity_fields() -> Column:
+    """Identity fields of an Identify response (null where absent)."""
+    els = _els()
+    box = oai.verb_element(els, "Identify")
+    rid = oai.first_where(els, lambda e: (e["ns"] == oai.OAI_ID_NS) & (e["name"] == "repositoryIdentifier"))
+    return F.struct(
+        rid["text"].alias("repository_identifier"),
+        oai.child_text(els, box, OAI_NS, "repositoryName").alias("repository_name"),
+        oai.child_text(els, box, OAI_NS, "baseURL").alias("base_url"),
+        oai.child_text(els, box, OAI_NS, "earliestDatestamp").alias("earliest_datestamp"),
+        oai.child_text(els, box, OAI_NS, "deletedRecord").alias("deleted_record"),
+        oai.child_text(els, box, OAI_NS, "granularity").alias("granularity"))
+
+
+def protocol_facts(responses: DataFrame) -> DataFrame:
+    """Every response parsed once and reduced to compact facts: outcome, token, and
+    the payload of its verb (identity, formats, sets or headers). Jobs that read the
+    responses several times can cache this instead of parsing again."""
+    verb = F.col("verb")
+    els = _els()
+    return (response_facts(responses)
+            .withColumn("has_identify", F.when(verb == "Identify", oai.verb_element(els, "Identify").isNotNull()))
+            .withColumn("identity", F.when(verb == "Identify", identity_fields()))
+            .withColumn("formats", F.when(verb == "ListMetadataFormats", page_formats()))
+            .withColumn("sets", F.when(verb == "ListSets", page_sets()))
+            .withColumn("headers", F.when(verb == "ListIdentifiers", page_headers()))
+            .withColumn("n_headers", F.size(F.coalesce("headers", F.array())))
+            .drop(ELS))
+
+
+def facts_of(responses: DataFrame, verb: str | None = None) -> DataFrame:
+    """Protocol facts of ``responses`` (raw captures, or facts computed already)."""
+    df = responses.where(F.col("verb") == verb) if verb else responses
+    return df if "outcome" in df.columns else protocol_facts(df)
+
+
 def answered(facts: DataFrame, *cols: str) -> DataFrame:
     """The last response per (run_id, request_url), carrying ``cols``."""
     keep = list(dict.fromkeys(["resp_id", "verb", "status", "outcome", "code", "fetched_at", *cols]))
@@ -84,15 +124,11 @@ def answered(facts: DataFrame, *cols: str) -> DataFrame:
             .select("run_id", "request_url", "a.*"))
 
 
-def _facts(spark: SparkSession, folder: str, verbs: list[str]) -> DataFrame:
-    return response_facts(table(spark, folder, "oai_responses").where(F.col("verb").isin(verbs)))
-
-
 # --------------------------------------------------------------------------- response_validation
 
 def response_validation(responses: DataFrame) -> DataFrame:
     """Outcome and error code of every response, and whether it was retried later."""
-    facts = response_facts(responses).select("resp_id", "run_id", "verb", "request_url", "fetched_at", "outcome", "code")
+    facts = facts_of(responses).select("resp_id", "run_id", "verb", "request_url", "fetched_at", "outcome", "code")
     latest = F.max(F.struct("fetched_at", "resp_id")).over(Window.partitionBy("run_id", "request_url"))
     return facts.select("resp_id", "run_id", "verb", "outcome", "code",
                         (F.struct("fetched_at", "resp_id") < latest).alias("retried"))
@@ -106,20 +142,8 @@ def response_validation_job(spark: SparkSession, folder: str) -> DataFrame:
 # --------------------------------------------------------------------------- identity
 
 def repository_identity(responses: DataFrame) -> DataFrame:
-    facts = response_facts(responses.where(F.col("verb") == "Identify"))
-    els = _els()
-    box = oai.verb_element(els, "Identify")
-    rid = oai.first_where(els, lambda e: (e["ns"] == oai.OAI_ID_NS) & (e["name"] == "repositoryIdentifier"))
-    fields = F.struct(
-        rid["text"].alias("repository_identifier"),
-        oai.child_text(els, box, OAI_NS, "repositoryName").alias("repository_name"),
-        oai.child_text(els, box, OAI_NS, "baseURL").alias("base_url"),
-        oai.child_text(els, box, OAI_NS, "earliestDatestamp").alias("earliest_datestamp"),
-        oai.child_text(els, box, OAI_NS, "deletedRecord").alias("deleted_record"),
-        oai.child_text(els, box, OAI_NS, "granularity").alias("granularity"))
-    ans = answered(facts.withColumn("has_box", box.isNotNull()).withColumn("identity", fields),
-                   "has_box", "identity")
-    return (ans.where((F.col("outcome").isin("ok", "oai_error")) & F.col("has_box"))
+    ans = answered(facts_of(responses, "Identify"), "has_identify", "identity")
+    return (ans.where((F.col("outcome").isin("ok", "oai_error")) & F.col("has_identify"))
             .select("run_id", "resp_id", "identity.*")
             .withColumn("rn", F.row_number().over(Window.partitionBy("run_id").orderBy(F.col("resp_id").desc())))
             .where("rn = 1").drop("rn", "resp_id"))
@@ -134,8 +158,7 @@ def repository_identity_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def answered_formats(responses: DataFrame) -> DataFrame:
     """Per run, the format list of its answered ListMetadataFormats response (ok only)."""
-    facts = response_facts(responses.where(F.col("verb") == "ListMetadataFormats")).withColumn("formats", page_formats())
-    ans = answered(facts, "formats").where(F.col("outcome") == "ok")
+    ans = answered(facts_of(responses, "ListMetadataFormats"), "formats").where(F.col("outcome") == "ok")
     w = Window.partitionBy("run_id").orderBy(F.col("fetched_at").desc(), F.col("resp_id").desc())
     return ans.withColumn("rn", F.row_number().over(w)).where("rn = 1").select("run_id", "formats")
 
@@ -168,8 +191,7 @@ def missing_dublin_core_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def set_rows(responses: DataFrame) -> DataFrame:
     """Sets of every answered ListSets page (status 200, OAI XML), with page order."""
-    facts = response_facts(responses.where(F.col("verb") == "ListSets")).withColumn("sets", page_sets())
-    ans = answered(facts, "cursor", "sets").where(F.col("outcome").isin("ok", "oai_error"))
+    ans = answered(facts_of(responses, "ListSets"), "cursor", "sets").where(F.col("outcome").isin("ok", "oai_error"))
     return (ans.select("run_id", "cursor", "resp_id", F.explode("sets").alias("s"))
             .select("run_id", "cursor", "resp_id", "s.doc_pos", "s.set_spec", "s.set_name"))
 
@@ -189,16 +211,14 @@ def set_list_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def listing_pages(responses: DataFrame) -> DataFrame:
     """Answered ListIdentifiers pages with their outcome, token, cursor and headers."""
-    facts = (response_facts(responses.where(F.col("verb") == "ListIdentifiers"))
-             .withColumn("headers", page_headers())
-             .withColumn("n_headers", F.size("headers")))
+    facts = facts_of(responses, "ListIdentifiers")
     return answered(facts, "cursor", "list_size", "has_token", "token", "last_page", "headers", "n_headers")
 
 
 def header_rows(pages: DataFrame) -> DataFrame:
     """One row per header of usable pages (status 200, OAI XML, no error)."""
     return (pages.where(F.col("outcome") == "ok")
-            .select("run_id", "resp_id", "cursor", "fetched_at", F.explode("headers").alias("x"))
+            .select("run_id", "resp_id", "cursor", "fetched_at", F.explode(F.coalesce("headers", F.array())).alias("x"))
             .select("run_id", "resp_id", "cursor", "fetched_at", "x.doc_pos", "x.h.*")
             .where(F.col("identifier").isNotNull()))
 

@@ -32,10 +32,14 @@ def shred_records(records: DataFrame, keep_body: bool = False) -> DataFrame:
     """
     parsed = shred_xml(spread(records), "body", keep_body=keep_body)
     els = F.col("elements")
-    err = oai.oai_error(els)
-    hdr = oai.record_header(els)
-    meta = oai.record_metadata(els)
-    return (parsed
+    # Each located element is its own column, so later expressions read it instead of
+    # searching the array again.
+    located = (parsed
+               .withColumn("_err", oai.oai_error(els))
+               .withColumn("_hdr", oai.record_header(els))
+               .withColumn("_meta", oai.record_metadata(els)))
+    hdr, meta, err = F.col("_hdr"), F.col("_meta"), F.col("_err")
+    return (located
             .withColumn("is_oai", oai.is_oai_root(els))
             .withColumn("has_oai_error", err.isNotNull())
             .withColumn("oai_error_code", oai.attr(err, "code"))
@@ -43,7 +47,8 @@ def shred_records(records: DataFrame, keep_body: bool = False) -> DataFrame:
             .withColumn("datestamp", F.col("header.datestamp"))
             .withColumn("deleted", F.coalesce(F.col("header.deleted"), F.lit(False)))
             .withColumn("dc", F.when(F.col("deleted"), F.array())
-                        .otherwise(F.coalesce(oai.dc_elements(els, meta), F.array()))))
+                        .otherwise(F.coalesce(oai.dc_elements(els, meta), F.array())))
+            .drop("_err", "_hdr", "_meta"))
 
 
 def usable_condition() -> Column:
@@ -53,7 +58,8 @@ def usable_condition() -> Column:
 
 def usable_records(records: DataFrame) -> DataFrame:
     """Usable Dublin Core records (not yet deduplicated on ``rec_id``)."""
-    dc_only = records.where((F.col("prefix") == "oai_dc") & (F.col("status") == 200))
+    dc_only = (records.where((F.col("prefix") == "oai_dc") & (F.col("status") == 200))
+               .select("rec_id", "run_id", "repo_id", "identifier", "prefix", "status", "fetched_at", "body"))
     return shred_records(dc_only).where(usable_condition())
 
 

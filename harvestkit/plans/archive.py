@@ -28,7 +28,9 @@ from harvestkit.operators.links import record_files
 from harvestkit.operators.records import capture_outcome
 from harvestkit.sources.tables import table
 
-SHARD_BYTES = 256 * 1024 * 1024
+# Captured records per zip shard: with bodies and files of typical size, a few
+# hundred megabytes per archive, which one task holds in memory while writing.
+RECORDS_PER_SHARD = 2000
 
 ENTRY_SCHEMA = T.StructType([
     T.StructField("run_id", T.LongType()),
@@ -47,10 +49,8 @@ def safe_name(name: Column) -> Column:
     return F.when(base.isin("", ".", ".."), F.lit("_")).otherwise(base)
 
 
-def _answered_bodies(responses: DataFrame) -> DataFrame:
+def _answered_bodies(facts: DataFrame, responses: DataFrame) -> DataFrame:
     """Body of the answered response of each protocol request, with its outcome."""
-    facts = P.response_facts(responses.select("resp_id", "run_id", "verb", "request_url", "status", "error",
-                                              "fetched_at", "body"))
     ans = P.answered(facts, "cursor")
     return ans.join(responses.select("resp_id", "body"), "resp_id")
 
@@ -58,7 +58,7 @@ def _answered_bodies(responses: DataFrame) -> DataFrame:
 def archive_runs(responses: DataFrame) -> DataFrame:
     """Runs whose Identify, ListMetadataFormats and first ListIdentifiers requests were
     answered with status 200 and OAI-PMH XML without an error."""
-    facts = P.response_facts(responses.where(F.col("verb").isin("Identify", "ListMetadataFormats", "ListIdentifiers")))
+    facts = P.facts_of(responses.where(F.col("verb").isin("Identify", "ListMetadataFormats", "ListIdentifiers")))
     first_seen = F.min("fetched_at").over(Window.partitionBy("run_id", "request_url"))
     ans = P.answered(facts.withColumn("first_seen", first_seen), "first_seen")
     good = F.col("outcome") == "ok"
@@ -84,9 +84,13 @@ def header_xml(identifier: Column, datestamp: Column, set_specs: Column, deleted
 def archive_entries(responses: DataFrame, records: DataFrame, runs: DataFrame,
                     pages: DataFrame, fetches: DataFrame) -> DataFrame:
     """(run_id, identifier, entry, path, content) of every entry of every archived run."""
-    ok_runs = archive_runs(responses)
+    # Responses are parsed once into compact facts; the qualifying runs are a few rows
+    # per harvest. Both are kept in memory because every part of the archive reads them.
+    facts = P.protocol_facts(responses).cache()
+    ok_runs = F.broadcast(archive_runs(facts).cache())
+    ok_facts = facts.join(ok_runs, "run_id", "left_semi")
     run_urls = runs.select("run_id", "request_url").join(ok_runs, "run_id", "left_semi")
-    bodies = _answered_bodies(responses.join(ok_runs, "run_id", "left_semi"))
+    bodies = _answered_bodies(ok_facts, responses)
     first_body = (bodies.groupBy("run_id", "verb")
                   .agg(F.min_by(F.coalesce("body", F.lit("")), F.struct("cursor", "resp_id")).alias("body")))
     names = F.create_map(F.lit("Identify"), F.lit("identify.xml"), F.lit("ListMetadataFormats"),
@@ -95,11 +99,11 @@ def archive_entries(responses: DataFrame, records: DataFrame, runs: DataFrame,
                  .select("run_id", F.lit(None).cast("string").alias("identifier"),
                          F.try_element_at(names, F.col("verb")).alias("entry"),
                          F.encode("body", "UTF-8").alias("content")))
-    no_dc = (P.answered_formats(responses.join(ok_runs, "run_id", "left_semi"))
+    no_dc = (P.answered_formats(ok_facts)
              .where(~F.exists("formats", lambda f: f["prefix"] == "oai_dc"))
              .select("run_id", F.lit(None).cast("string").alias("identifier"), F.lit("error_no_dublin_core").alias("entry"),
                      F.encode(F.lit("oai_dc is not offered"), "UTF-8").alias("content")))
-    headers = P.item_headers(responses.join(ok_runs, "run_id", "left_semi"), runs)
+    headers = P.item_headers(ok_facts, runs)
     id_xml = headers.select("run_id", "identifier", F.lit("id.xml").alias("entry"),
                             F.encode(header_xml(F.col("identifier"), F.col("datestamp"), F.col("set_specs"), F.col("deleted")),
                                      "UTF-8").alias("content"))
@@ -135,15 +139,23 @@ def archive_entries(responses: DataFrame, records: DataFrame, runs: DataFrame,
     return top.unionByName(items)
 
 
-def write_archives(entries: DataFrame, base: str, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def shard_counts(records: DataFrame, records_per_shard: int = RECORDS_PER_SHARD) -> DataFrame:
+    """(run_id, n): zip shards per run, from the run's number of captured records.
+
+    Counting rows reads only ``run_id``, so the shard plan costs no pass over bodies.
+    """
+    return (records.groupBy("run_id").count()
+            .select("run_id", F.greatest(F.lit(1), F.ceil(F.col("count") / F.lit(records_per_shard))).cast("int").alias("n")))
+
+
+def write_archives(entries: DataFrame, shards: DataFrame, base: str) -> DataFrame:
     """Write every run's entries into zip shards under ``base``; return the entry list
-    with archive path and byte size. Entries are stored sorted by path."""
+    with archive path and byte size. Entries are stored sorted by path; run-level
+    entries go to shard 0, items to the shard of their identifier's hash."""
     sized = entries.withColumn("size", F.length("content").cast("bigint"))
-    totals = sized.groupBy("run_id").agg(F.sum("size").alias("bytes"))
-    shards = totals.select("run_id", F.greatest(F.lit(1), F.ceil(F.col("bytes") / F.lit(shard_bytes))).cast("int").alias("n"))
-    keyed = (sized.join(F.broadcast(shards), "run_id")
+    keyed = (sized.join(F.broadcast(shards), "run_id", "left")
              .withColumn("shard", F.when(F.col("identifier").isNull(), F.lit(0))
-                         .otherwise(F.pmod(F.xxhash64("identifier"), F.col("n")))).drop("n"))
+                         .otherwise(F.pmod(F.xxhash64("identifier"), F.coalesce(F.col("n"), F.lit(1))))).drop("n"))
 
     def write_shard(pdf: pd.DataFrame) -> pd.DataFrame:
         run_id, shard = int(pdf["run_id"].iloc[0]), int(pdf["shard"].iloc[0])
@@ -173,14 +185,34 @@ def _as_uri(path: str) -> str:
     return "file://" + path
 
 
+def archive_location(spark: SparkSession, folder: str, tables: list[DataFrame]) -> str:
+    from harvestkit.operators.migration import input_fingerprint
+    return f"{table_location(spark, 'harvest_archive', folder)}/{input_fingerprint(*tables)}"
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+
+
+def build_archives(spark: SparkSession, folder: str) -> str:
+    """Write the archives of the captures in ``folder`` unless this exact input was
+    archived already; return their location."""
+    tables = [table(spark, folder, n) for n in ("oai_responses", "oai_records", "harvest_runs",
+                                                 "landing_pages", "file_fetches")]
+    base = archive_location(spark, folder, tables)
+    if not _exists(spark, f"{base}/_entries/_SUCCESS"):
+        responses, records, runs, pages, fetches = tables
+        entries = archive_entries(responses, records, runs, pages, fetches)
+        listing = write_archives(entries, shard_counts(records), _as_uri(base))
+        listing.write.mode("overwrite").parquet(f"{base}/_entries")
+    return base
+
+
 def harvest_archive_job(spark: SparkSession, folder: str) -> DataFrame:
     """Export each successful harvest as zip archives and list their entries."""
-    entries = archive_entries(table(spark, folder, "oai_responses"), table(spark, folder, "oai_records"),
-                              table(spark, folder, "harvest_runs"), table(spark, folder, "landing_pages"),
-                              table(spark, folder, "file_fetches"))
-    base = table_location(spark, "harvest_archive", folder)
-    listing = write_archives(entries, _as_uri(base))
-    listing.write.mode("overwrite").parquet(f"{base}/_entries")
+    base = build_archives(spark, folder)
     return spark.read.parquet(f"{base}/_entries").select("run_id", "identifier", "entry")
 
 
@@ -211,7 +243,6 @@ def scan_archives(spark: SparkSession, base: str) -> DataFrame:
 
 
 def harvest_scan_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the harvest trees of the captures as archives, then scan them back."""
-    base = table_location(spark, "harvest_archive", folder)
-    harvest_archive_job(spark, folder).count()
+    """Scan the stored harvest archives of the captures (written first if missing)."""
+    base = build_archives(spark, folder)
     return scan_archives(spark, base).select("run_id", "item", "name", F.length("content").alias("size"), "content")
