@@ -31,6 +31,11 @@ def normalise_label(col: Column | str) -> Column:
     return _normalise_label_batch(F.col(col) if isinstance(col, str) else col)
 
 
+def strip_space(value: Column) -> Column:
+    """The text without leading and trailing white space (tabs and line breaks too)."""
+    return F.regexp_replace(value, r"^\s+|\s+$", "")
+
+
 def url_host(url: Column) -> Column:
     """Host part of a URL, lower-cased, without user info or port."""
     return F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.\-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestkit.functions import oai
+from harvestkit.functions.text import strip_space
 from harvestkit.functions.xml import shred_xml
 from harvestkit.sources.tables import spread, table
 
@@ -129,13 +130,13 @@ def item_records_job(spark: SparkSession, folder: str) -> DataFrame:
 def record_quarantine(records: DataFrame) -> DataFrame:
     """Validity of each capture with the first reason it is unfit to load."""
     out = capture_outcome(records)
-    header_id = F.trim(F.col("header_identifier"))
+    header_id = strip_space(F.col("header_identifier"))
     reason = (F.when(F.col("status").isNull(), "network")
               .when(F.col("status") != 200, "http")
               .when(F.col("elements_ok") == F.lit(False), "malformed")
               .when(~F.col("is_oai"), "not_oai")
               .when(F.col("has_oai_error"), "oai_error")
-              .when(header_id.isNull() | (header_id != F.trim(F.col("identifier"))), "identifier_mismatch")
+              .when(header_id.isNull() | (header_id != strip_space(F.col("identifier"))), "identifier_mismatch")
               .when(F.col("deleted"), "deleted"))
     return (out.withColumn("elements_ok", F.col("xml_error").isNull() & (F.col("outcome") != "malformed"))
             .withColumn("reason", reason)

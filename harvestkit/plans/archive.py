@@ -109,13 +109,16 @@ def archive_entries(responses: DataFrame, records: DataFrame, runs: DataFrame,
                                      "UTF-8").alias("content"))
     listed = headers.select("run_id", "identifier")
     recs = records.join(ok_runs, "run_id", "left_semi").join(listed, ["run_id", "identifier"], "left_semi")
+    outcomes = (capture_outcome(recs).select("rec_id", "run_id", "identifier", "outcome", "message", "fetched_at")
+                .dropDuplicates(["rec_id"]).cache())
+    holding = outcomes.where(F.col("outcome").isin("record", "deleted")).select("rec_id")
     good = (recs.where(F.col("status") == 200).dropDuplicates(["rec_id"])
+            .join(holding, "rec_id", "left_semi")
             .groupBy("run_id", "identifier", "prefix")
             .agg(F.max_by("body", F.struct("fetched_at", "rec_id")).alias("body"))
             .select("run_id", "identifier", F.concat(F.col("prefix"), F.lit(".xml")).alias("entry"),
                     F.encode("body", "UTF-8").alias("content")))
-    failed = (capture_outcome(recs).dropDuplicates(["rec_id"])
-              .where(~F.col("outcome").isin("record", "deleted"))
+    failed = (outcomes.where(~F.col("outcome").isin("record", "deleted"))
               .groupBy("run_id", "identifier")
               .agg(F.max_by("message", F.struct("fetched_at", "rec_id")).alias("message"))
               .select("run_id", "identifier", F.lit("error").alias("entry"),
