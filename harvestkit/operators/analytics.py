@@ -50,10 +50,11 @@ def doi_duplicates(records: DataFrame) -> DataFrame:
             .select("repo_id", "identifier", normalise_doi(F.col("v"), r"^(?i)(https://doi\.org/|http://doi\.org/|doi:)").alias("doi"))
             .where(F.col("doi").isNotNull())
             .select("doi", "repo_id", _item_ref().alias("item")).distinct())
-    return (dois.groupBy("doi")
+    # Only DOIs carried by two or more items have their item lists collected.
+    shared = dois.groupBy("doi").count().where(F.col("count") >= 2).select("doi")
+    return (dois.join(shared, "doi", "left_semi").groupBy("doi")
             .agg(F.count("*").alias("n_items"), F.count_distinct("repo_id").alias("n_repositories"),
-                 F.array_sort(F.collect_list("item")).alias("items"))
-            .where(F.col("n_items") >= 2))
+                 F.array_sort(F.collect_list("item")).alias("items")))
 
 
 def doi_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,10 +70,14 @@ def cross_repository_duplicates(records: DataFrame) -> DataFrame:
                           normalise_label(F.col("c")).alias("creator"))
              .where(F.col("title").isNotNull() & (F.col("title") != "")
                     & F.col("creator").isNotNull() & (F.col("creator") != "")))
-    return (keyed.groupBy("title", "creator")
+    # Count repositories per key first (a partial aggregate) and collect item lists only
+    # for keys held by two or more repositories, which are the output itself.
+    shared = (keyed.groupBy("title", "creator").agg(F.count_distinct("repo_id").alias("n_repositories"))
+              .where(F.col("n_repositories") >= 2))
+    return (keyed.join(shared, ["title", "creator"], "left_semi")
+            .groupBy("title", "creator")
             .agg(F.count_distinct("repo_id").alias("n_repositories"),
-                 F.array_sort(F.collect_list(_item_ref())).alias("items"))
-            .where(F.col("n_repositories") >= 2))
+                 F.array_sort(F.collect_list(_item_ref())).alias("items")))
 
 
 def cross_repository_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:

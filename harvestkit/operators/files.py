@@ -52,10 +52,12 @@ def file_checksum_dedup(fetches: DataFrame) -> DataFrame:
     digests = (stored_files(fetches)
                .select("fetch_id", "url", F.sha2("body", 256).alias("sha256"), F.length("body").cast("bigint").alias("size"))
                .dropDuplicates(["fetch_id"]))
-    return (digests.groupBy("sha256")
+    # URL lists are collected only for bodies seen under two or more URLs.
+    shared = (digests.groupBy("sha256").agg(F.count_distinct("url").alias("n_urls"))
+              .where(F.col("n_urls") >= 2).select("sha256"))
+    return (digests.join(shared, "sha256", "left_semi").groupBy("sha256")
             .agg(F.first("size").alias("size"), F.count("*").alias("n_fetches"),
-                 F.array_sort(F.collect_set("url")).alias("urls"))
-            .where(F.size("urls") >= 2))
+                 F.array_sort(F.collect_set("url")).alias("urls")))
 
 
 def file_checksum_dedup_job(spark: SparkSession, folder: str) -> DataFrame:

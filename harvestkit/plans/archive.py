@@ -14,6 +14,7 @@ by one task with ``applyInPandas``.
 from __future__ import annotations
 
 import io
+import uuid
 import zipfile
 
 import pandas as pd
@@ -171,8 +172,12 @@ def write_archives(entries: DataFrame, shards: DataFrame, base: str) -> DataFram
         with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
             for path, content in zip(pdf["path"], pdf["content"]):
                 zf.writestr(path, bytes(content))
-        with fs.open_output_stream(target) as out:
+        # A retried or speculative task writes its own temporary file and moves it into
+        # place, so a reader never sees a half-written archive.
+        staging = f"{target}.tmp-{uuid.uuid4().hex}"
+        with fs.open_output_stream(staging) as out:
             out.write(buffer.getvalue())
+        fs.move(staging, target)
         return pd.DataFrame({"run_id": pdf["run_id"], "identifier": pdf["identifier"], "entry": pdf["entry"],
                              "path": pdf["path"], "archive": target, "size": pdf["size"]})
 
