@@ -117,3 +117,16 @@ def test_run_status(spark, responses, runs):
     got = {r.run_id: (r.status, r.source_type) for r in H.run_status(responses, runs, repos).collect()}
     assert got == {1: ("ok", "DSPACE"), 2: ("stopped", "DSPACE"), 3: ("ok", "DSPACE"), 4: ("failed", "OJS"),
                    5: ("ok", "DSPACE")}
+
+
+def test_run_completeness(spark, responses):
+    from builders import RECORD_COLUMNS, get_record
+    records = spark.createDataFrame([
+        (1, 1, 7, "i1", "oai_dc", 200, get_record("i1", "2020-01-01", [("title", "A")]), None, at(10)),
+        (2, 1, 7, "i2", "oai_dc", 503, "<html/>", None, at(11)),
+        (3, 1, 7, "i2", "oai_dc", 200, get_record("i2", "2020-01-01", [("title", "B")]), None, at(12)),
+        (4, 1, 7, "i3", "qdc", 500, "<html/>", None, at(13)),
+    ], RECORD_COLUMNS)
+    row = {r.run_id: r for r in H.run_completeness(responses, records).collect()}[1]
+    assert (row.n_items, row.n_expected, row.n_fetched, row.n_failed, row.n_missing) == (3, 6, 2, 1, 3)
+    assert row.share_fetched == round(2 / 6, 4)

@@ -104,3 +104,8 @@ def test_doi_normalisation(spark):
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = [r.d for r in df.select(dublin_core.normalise_doi(F.col("v")).alias("d")).collect()]
     assert got == ["10.1234/abc", "10.99999/x", "10.1234/y", None, None]
+
+
+def test_title_language_profile(captures):
+    got = {(r.repo_id, r.language): r.n_records for r in dublin_core.title_language_profile(captures).collect()}
+    assert got == {(100, "spa"): 2, (100, "eng"): 2, (200, "spa"): 1, (200, "none"): 1}
