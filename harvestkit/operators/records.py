@@ -31,6 +31,8 @@ def shred_records(records: DataFrame, keep_body: bool = False) -> DataFrame:
     deleted; null without a record header), ``datestamp``, ``deleted`` and ``dc``
     (Dublin Core elements under the record's metadata).
     """
+    if is_parsed(records):
+        return records
     parsed = shred_xml(spread(records), "body", keep_body=keep_body)
     els = F.col("elements")
     # Each located element is its own column, so later expressions read it instead of
@@ -52,6 +54,16 @@ def shred_records(records: DataFrame, keep_body: bool = False) -> DataFrame:
             .drop("_err", "_hdr", "_meta"))
 
 
+def is_parsed(records: DataFrame) -> bool:
+    """Whether ``records`` is already a parsed capture table (see ``store_parsed_records``)."""
+    return "dc" in records.columns and "elements" in records.columns
+
+
+def _with_body(records: DataFrame, *cols: str) -> DataFrame:
+    """The columns a parse needs; a parsed table is passed on whole."""
+    return records if is_parsed(records) else records.select(*cols, "body")
+
+
 def usable_condition() -> Column:
     return (F.col("elements").isNotNull() & F.col("is_oai") & ~F.col("has_oai_error")
             & F.col("header").isNotNull())
@@ -59,8 +71,8 @@ def usable_condition() -> Column:
 
 def usable_records(records: DataFrame) -> DataFrame:
     """Usable Dublin Core records (not yet deduplicated on ``rec_id``)."""
-    dc_only = (records.where((F.col("prefix") == "oai_dc") & (F.col("status") == 200))
-               .select("rec_id", "run_id", "repo_id", "identifier", "prefix", "status", "fetched_at", "body"))
+    dc_only = _with_body(records.where((F.col("prefix") == "oai_dc") & (F.col("status") == 200)),
+                         "rec_id", "run_id", "repo_id", "identifier", "prefix", "status", "fetched_at")
     return shred_records(dc_only).where(usable_condition())
 
 
@@ -97,8 +109,8 @@ def capture_outcome(records: DataFrame) -> DataFrame:
     well-formed after reading a bare & as text, truncated, or declaring entities),
     oai_error (protocol error element, with its code), deleted, else record.
     """
-    parsed = shred_records(records.select("rec_id", "run_id", "repo_id", "identifier", "prefix",
-                                          "status", "error", "fetched_at", "body"))
+    parsed = shred_records(_with_body(records, "rec_id", "run_id", "repo_id", "identifier", "prefix",
+                                      "status", "error", "fetched_at"))
     outcome = (F.when(F.col("status").isNull(), "network_error")
                .when(F.col("status") != 200, "http_error")
                .when(F.col("elements").isNull(), "malformed")
@@ -223,3 +235,21 @@ def raw_store_job(spark: SparkSession, folder: str) -> DataFrame:
     store_raw_records(table(spark, folder, "oai_records"), path)
     stored = spark.read.parquet(path).withColumn("repo_id", F.col("repo_id").cast("bigint"))
     return stored.select("rec_id", "run_id", "repo_id", "identifier", "prefix", "status", "body", "error", "fetched_at")
+
+
+# --------------------------------------------------------------------------- parsed store
+
+def store_parsed_records(records: DataFrame, path: str) -> None:
+    """Parse every capture once and store the result, partitioned by metadata prefix.
+
+    Every function of this package that takes GetRecord captures also accepts this
+    table, and then runs without Python: Dublin Core jobs read only the ``dc``
+    column of the ``oai_dc`` partition. Copies of a capture are stored once.
+    """
+    (shred_records(records)
+     .dropDuplicates(["rec_id"])
+     .write.mode("overwrite").partitionBy("prefix").parquet(path))
+
+
+def read_parsed_records(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path)
