@@ -96,13 +96,6 @@ def verb_element(elements: Column | str, verb: str) -> Column:
     return first_where(elements, lambda e: (e["ns"] == OAI_NS) & (e["name"] == verb) & (e["parent"] == 0))
 
 
-def record_element(elements: Column | str) -> Column:
-    """``GetRecord/record`` of a GetRecord response, or null."""
-    els = _els(elements)
-    return first_where(els, lambda e: (e["ns"] == OAI_NS) & (e["name"] == "record")
-                       & (parent_of(els, e)["name"] == "GetRecord") & (e["depth"] == 2))
-
-
 def record_header(elements: Column | str) -> Column:
     """The ``header`` of the GetRecord record, or null."""
     els = _els(elements)

@@ -76,10 +76,6 @@ def usable_records(records: DataFrame) -> DataFrame:
     return shred_records(dc_only).where(usable_condition())
 
 
-def load_usable_records(spark: SparkSession, folder: str) -> DataFrame:
-    return usable_records(table(spark, folder, "oai_records"))
-
-
 def latest_versions(usable: DataFrame, *cols: str | Column) -> DataFrame:
     """One row per item (repo_id, identifier) holding its latest version's columns.
 

@@ -4,9 +4,7 @@ and finding the shared folder where jobs may cut lineage or write tables."""
 from __future__ import annotations
 
 import os
-import shutil
 import tempfile
-import uuid
 import zipfile
 
 from pyspark.sql import SparkSession
@@ -81,16 +79,3 @@ def shared_dir(spark: SparkSession) -> str:
         spark.conf.set("spark.checkpoint.dir", configured)
     spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
-
-
-def output_path(spark: SparkSession, name: str) -> str:
-    """A fresh location under the shared folder for a table written by one job run."""
-    return f"{shared_dir(spark)}/harvestkit/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def remove_own_output(path: str) -> None:
-    """Delete a local folder this process created itself (tests and local runs only)."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-    if os.path.isdir(path):
-        shutil.rmtree(path)
