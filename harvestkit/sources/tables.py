@@ -7,6 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from harvestkit.session import ship_package
+
 # Raw captures of the harvest, in the order a harvest produces them.
 CAPTURE_TABLES = (
     "repositories", "harvest_runs", "oai_responses", "oai_records",
@@ -15,7 +17,12 @@ CAPTURE_TABLES = (
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<folder>/<name>.parquet``."""
+    """Read table ``name`` stored as ``<folder>/<name>.parquet``.
+
+    Also makes sure the Python workers of this session can import the package, so
+    jobs run from any working directory.
+    """
+    ship_package(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 

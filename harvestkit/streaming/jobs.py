@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestkit.functions.text import url_host
+from harvestkit.session import ship_package
 from harvestkit.operators.files import table_location
 from harvestkit.operators.records import ITEM_KEYS, VERSION_ORDER, usable_records
 
 
 def _stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
+    ship_package(spark)
     pattern = f"{name}*.parquet"
     schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
     return (spark.readStream.schema(schema)
