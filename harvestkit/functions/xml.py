@@ -25,6 +25,8 @@ _LANG_KEY = XML_NS + " lang"
 # A bare '&' that does not start an entity or character reference is read as text.
 _BARE_AMP = re.compile(r"&(?!(?:[A-Za-z_:][A-Za-z0-9_.:\-]*|#[0-9]+|#x[0-9A-Fa-f]+);)")
 _XML_SPACE = " \t\r\n"
+# Rows shredded and emitted together.
+OUTPUT_ROWS = 256
 
 ELEMENT_TYPE = T.StructType([
     T.StructField("pos", T.IntegerType(), False),
@@ -189,9 +191,14 @@ def shred_xml(df: DataFrame, body_col: str = "body", keep_body: bool = False,
 
     def run(batches):
         for batch in batches:
-            lists, errors = _shred_column(batch.column(body_col))
-            arrays = [batch.column(name) for name in keep_names]
-            yield pa.RecordBatch.from_arrays(arrays + [lists, errors],
-                                             names=keep_names + [elements_col, error_col])
+            # Shredded output is several times the size of its input: emit it in
+            # slices so a worker holds one slice of elements at a time, whatever the
+            # session's Arrow batch size.
+            for start in range(0, batch.num_rows, OUTPUT_ROWS):
+                part = batch.slice(start, OUTPUT_ROWS)
+                lists, errors = _shred_column(part.column(body_col))
+                arrays = [part.column(name) for name in keep_names]
+                yield pa.RecordBatch.from_arrays(arrays + [lists, errors],
+                                                 names=keep_names + [elements_col, error_col])
 
     return df.mapInArrow(run, schema)
