@@ -9,6 +9,7 @@ blocking keys, never across a whole group.
 from __future__ import annotations
 
 import unicodedata
+import uuid
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -184,27 +185,46 @@ def approx_distinct_creators_job(spark: SparkSession, folder: str) -> DataFrame:
 def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """Least-label components of an undirected graph given as (src, dst) string pairs.
 
-    Iterates min-label propagation with DataFrame joins until no label changes.
-    Each round's labels are checkpointed to the shared folder, so lineage stays one
-    round long and a lost executor recomputes one round, not the whole loop.
+    Each round takes the least label among a node's neighbours, then shortcuts it
+    (a node adopts its label's own label), which halves the remaining distance to
+    the component's least node; the loop stops when no label changes. Every round's
+    labels are written to the shared folder and read back, so each round plans from
+    a plain file scan and a lost executor recomputes one round, not the whole loop.
     """
-    shared_dir(edges.sparkSession)
-    both = (edges.select("src", "dst")
-            .union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .distinct().checkpoint())
-    labels = (both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("label"))
-              .withColumnRenamed("src", "node").checkpoint())
-    for _ in range(max_rounds):
+    spark = edges.sparkSession
+    work = f"{shared_dir(spark)}/harvestkit/components/{uuid.uuid4().hex}"
+    fs, _ = _hadoop_path(spark, work)
+
+    def materialise(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{work}/{name}")
+        return spark.read.parquet(f"{work}/{name}")
+
+    both = materialise(edges.select("src", "dst")
+                       .union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+                       .distinct(), "edges")
+    labels = materialise(both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("label"))
+                         .withColumnRenamed("src", "node"), "round=0")
+    for round_no in range(1, max_rounds + 1):
         proposals = (both.join(labels.withColumnRenamed("node", "src"), "src")
                      .groupBy("dst").agg(F.min("label").alias("proposal")).withColumnRenamed("dst", "node"))
-        updated = (labels.join(proposals, "node", "left")
-                   .select("node", F.least("label", F.coalesce("proposal", "label")).alias("label"),
-                           (F.coalesce(F.col("proposal"), F.col("label")) < F.col("label")).alias("changed"))
-                   .checkpoint())
+        spread_labels = (labels.join(proposals, "node", "left")
+                         .select("node", "label", F.least("label", F.coalesce("proposal", "label")).alias("next")))
+        jumps = spread_labels.select(F.col("node").alias("next"), F.col("next").alias("jump"))
+        updated = materialise(
+            spread_labels.join(jumps, "next", "left")
+            .select("node", F.least("next", F.coalesce("jump", "next")).alias("next"), "label")
+            .select("node", F.col("next").alias("label"), (F.col("next") < F.col("label")).alias("changed")),
+            f"round={round_no}")
+        fs.delete(_hadoop_path(spark, f"{work}/round={round_no - 1}")[1], True)
         labels = updated.select("node", "label")
         if updated.where("changed").limit(1).count() == 0:
-            break
-    return labels
+            return labels
+    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
 def creator_coauthor_components(records: DataFrame) -> DataFrame:
