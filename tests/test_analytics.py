@@ -146,3 +146,23 @@ def test_distinct_creator_estimate(records):
 def test_name_keys_ignore_accents_case_and_order():
     assert A.name_key_text("García López, Juan") == A.name_key_text("JUAN GARCIA LOPEZ")
     assert A.name_key_text("  ") is None
+
+
+def test_components_on_long_chains_and_sparse_graphs(spark):
+    rng = random.Random(3)
+    # Made-up node names: a 200-node chain plus a sparse random graph.
+    edges = [(f"n{i:04d}", f"n{i + 1:04d}") for i in range(200)][::-1]
+    edges += [(f"m{rng.randint(0, 300):03d}", f"m{rng.randint(0, 300):03d}") for _ in range(200)]
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            x = parent[x]
+        return x
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    expected = {n: find(n) for n in parent}
+    got = {r.node: r.label for r in A.connected_components(spark.createDataFrame(edges, "src string, dst string")).collect()}
+    assert got == expected
