@@ -68,11 +68,16 @@ def file_checksum_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
 def sniffed_type(body: Column) -> Column:
     """Content type recognised from the leading bytes, or null."""
     head = F.hex(F.substring(body, 1, 5))
-    text = F.make_valid_utf8(F.substring(body, 1, 1024).cast("string"))
+    # HTML may follow any amount of leading white space. Bodies that start with white
+    # space are decoded whole; all others are decided by their first bytes.
+    starts_with_space = F.hex(F.substring(body, 1, 1)).isin("20", "09", "0A", "0B", "0C", "0D")
+    whole = F.make_valid_utf8(body.cast("string")).rlike(r"^(?i)\s*(<!doctype html|<html)")
+    lead = F.lower(F.make_valid_utf8(F.substring(body, 1, 14).cast("string")))
+    is_html = F.when(starts_with_space, whole).otherwise(lead.startswith("<!doctype html") | lead.startswith("<html"))
     return (F.when(head.startswith("255044462D"), "application/pdf")
             .when(head.startswith("FFD8FF"), "image/jpeg")
             .when(head.startswith("504B0304"), "application/zip")
-            .when(text.rlike(r"^(?i)\s*(<!doctype html|<html)"), "text/html"))
+            .when(is_html, "text/html"))
 
 
 def declared_type(headers: Column) -> Column:
@@ -190,7 +195,7 @@ WITH f AS (
            CASE WHEN starts_with(hex(body), '255044462D') THEN 'application/pdf'
                 WHEN starts_with(hex(body), 'FFD8FF') THEN 'image/jpeg'
                 WHEN starts_with(hex(body), '504B0304') THEN 'application/zip'
-                WHEN regexp_matches(lower(body[1:1024]::VARCHAR), '^\\s*(<!doctype html|<html)') THEN 'text/html'
+                WHEN regexp_matches(lower(body::VARCHAR), '^\\s*(<!doctype html|<html)') THEN 'text/html'
            END AS sniffed
     FROM f
 )

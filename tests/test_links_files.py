@@ -129,3 +129,11 @@ def test_size_quantiles_are_observed_sizes(spark):
         exact_rank = -(-int(q * 1000 * 1000) // 1000)
         ranks = [i + 1 for i, s in enumerate(sizes) if s == value]
         assert min(abs(r - exact_rank) for r in ranks) <= 10
+
+
+def test_html_after_long_white_space_is_sniffed(spark):
+    from pyspark.sql import functions as F
+    bodies = [b" " * 5000 + b"<HTML><body>x", b"\n\t<!DOCTYPE html>", b"<html>", b"<?xml version='1.0'?><html/>", b"   x"]
+    df = spark.createDataFrame([(b,) for b in bodies], "body binary")
+    got = [r.t for r in df.select(files.sniffed_type(F.col("body")).alias("t")).collect()]
+    assert got == ["text/html", "text/html", "text/html", None, None]
