@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from harvestkit.functions.text import header_value
 from harvestkit.session import shared_dir
-from harvestkit.sources.tables import table
+from harvestkit.sources.tables import one_per_key, table
 
 
 def is_success(status: Column) -> Column:
@@ -137,8 +137,8 @@ def store_files(fetches: DataFrame, path: str) -> None:
     """
     files = stored_files(fetches)
     winners = latest_per_url(files.select("url", "fetched_at", "fetch_id"), ["url"])
-    (files.join(winners, ["url", "fetch_id"], "left_semi")
-     .dropDuplicates(["fetch_id"])
+    (one_per_key(files, ["fetch_id"])
+     .join(winners, ["url", "fetch_id"], "left_semi")
      .select("url", "fetch_id", content_type(F.col("headers")).alias("content_type"), F.col("body").alias("content"))
      .write.mode("overwrite").parquet(path))
 

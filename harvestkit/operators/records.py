@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from harvestkit.functions import oai
 from harvestkit.functions.text import strip_space
 from harvestkit.functions.xml import shred_xml
-from harvestkit.sources.tables import spread, table
+from harvestkit.sources.tables import one_per_key, spread, table
 
 ITEM_KEYS = ["repo_id", "identifier"]
 # Latest version of an item: greatest header datestamp text, then fetched_at, then rec_id.
@@ -210,15 +210,15 @@ def store_raw_records(records: DataFrame, path: str, buckets_per_repository: int
     """Write captures once per rec_id, partitioned by repo_id, replacing only the
     partitions present in the input.
 
-    Rows are spread over (repo_id, bucket of rec_id); the de-duplication reuses that
-    partitioning, so one shuffle both removes copies and groups each repository's rows
-    into a few tasks, and a repository with a third of all rows still spans
-    ``buckets_per_repository`` tasks.
+    Copies are removed without gathering a key's copies in one task
+    (``one_per_key``); rows are then spread over (repo_id, bucket of rec_id), so each
+    task writes one repository folder and a repository with a third of all rows
+    still spans ``buckets_per_repository`` tasks.
     """
     bucket = F.pmod(F.xxhash64("rec_id"), F.lit(buckets_per_repository))
-    (records.withColumn("_bucket", bucket)
+    (one_per_key(records, ["rec_id"])
+     .withColumn("_bucket", bucket)
      .repartition("repo_id", "_bucket")
-     .dropDuplicates(["repo_id", "_bucket", "rec_id"])
      .drop("_bucket")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("repo_id").parquet(path))
@@ -242,8 +242,7 @@ def store_parsed_records(records: DataFrame, path: str) -> None:
     table, and then runs without Python: Dublin Core jobs read only the ``dc``
     column of the ``oai_dc`` partition. Copies of a capture are stored once.
     """
-    (shred_records(records)
-     .dropDuplicates(["rec_id"])
+    (one_per_key(shred_records(records), ["rec_id"])
      .write.mode("overwrite").partitionBy("prefix").parquet(path))
 
 

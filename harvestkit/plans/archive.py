@@ -27,7 +27,7 @@ from harvestkit.operators import protocol as P
 from harvestkit.operators.files import table_location
 from harvestkit.operators.links import record_files
 from harvestkit.operators.records import capture_outcome
-from harvestkit.sources.tables import table
+from harvestkit.sources.tables import one_per_key, table
 
 # Captured records per zip shard: with bodies and files of typical size, a few
 # hundred megabytes per archive, which one task holds in memory while writing.
@@ -113,7 +113,7 @@ def archive_entries(responses: DataFrame, records: DataFrame, runs: DataFrame,
     outcomes = (capture_outcome(recs).select("rec_id", "run_id", "identifier", "outcome", "message", "fetched_at")
                 .dropDuplicates(["rec_id"]).cache())
     holding = outcomes.where(F.col("outcome").isin("record", "deleted")).select("rec_id")
-    good = (recs.where(F.col("status") == 200).dropDuplicates(["rec_id"])
+    good = (one_per_key(recs.where(F.col("status") == 200), ["rec_id"])
             .join(holding, "rec_id", "left_semi")
             .groupBy("run_id", "identifier", "prefix")
             .agg(F.max_by("body", F.struct("fetched_at", "rec_id")).alias("body"))
@@ -131,7 +131,7 @@ def archive_entries(responses: DataFrame, records: DataFrame, runs: DataFrame,
     files = (record_files(pages.join(ok_runs, "run_id", "left_semi"), fetches)
              .join(page_items, "page_id")
              .join(urls.select("run_id", F.col("url").alias("page_url"), "identifier"), ["run_id", "page_url"])
-             .join(fetches.select("fetch_id", "body").dropDuplicates(["fetch_id"]), "fetch_id")
+             .join(one_per_key(fetches.select("fetch_id", "body"), ["fetch_id"]), "fetch_id")
              .select("run_id", "identifier", F.concat(F.lit("files/"), safe_name(F.col("filename"))).alias("entry"),
                      F.col("body").alias("content"))
              .dropDuplicates(["run_id", "identifier", "entry"]))

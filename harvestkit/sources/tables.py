@@ -6,6 +6,7 @@ Every reader takes the folder holding the tables; nothing here names a fixed loc
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from harvestkit.session import ship_package
 
@@ -39,3 +40,16 @@ def spread(df: DataFrame, factor: int = 2) -> DataFrame:
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores * factor)
+
+
+def one_per_key(df: DataFrame, keys: list[str], salt_buckets: int = 1024) -> DataFrame:
+    """Keep one row per key, for tables whose copies of a key are identical.
+
+    ``dropDuplicates`` removes copies inside each task first, but then sends one copy
+    per task to the single task owning the key: if a third of a large table were
+    copies of one key, that task would receive one large row from every task. Here
+    copies are first reduced within (key, salt) groups, the salt being the source
+    task, and only the survivors (at most ``salt_buckets`` per key) meet.
+    """
+    salted = df.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(salt_buckets)))
+    return salted.dropDuplicates([*keys, "_salt"]).drop("_salt").dropDuplicates(keys)

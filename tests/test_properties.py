@@ -101,3 +101,12 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
     one = sorted(tuple(r) for r in records.latest_record_versions(base.repartition(1)).collect())
     many = sorted(tuple(r) for r in records.latest_record_versions(base.union(base).repartition(7, "rec_id")).collect())
     assert one == many and one
+
+
+def test_one_per_key_with_a_hot_key(spark):
+    from harvestkit.sources.tables import one_per_key
+    rows = [(0, "hot body")] * 3000 + [(i, f"body {i}") for i in range(1, 6001)] + [(5, "body 5")] * 3
+    df = spark.createDataFrame(rows, "rec_id long, body string").repartition(40)
+    out = one_per_key(df, ["rec_id"])
+    got = sorted(tuple(r) for r in out.collect())
+    assert got == sorted({(r[0], r[1]) for r in rows})
