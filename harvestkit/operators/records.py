@@ -131,8 +131,26 @@ def item_records(records: DataFrame) -> DataFrame:
 
 
 def item_records_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Every capture as a record, a deleted record or an error with its kind."""
-    return item_records(table(spark, folder, "oai_records"))
+    """Sort every capture into a record, a deleted record or an error with its kind.
+
+    Writes the records (with their bodies) and an error table whose stage is the
+    outcome, then returns the outcome of every capture.
+    """
+    from harvestkit.operators.files import table_location
+    records = table(spark, folder, "oai_records")
+    base = table_location(spark, "item_records", folder)
+    outcomes = capture_outcome(records).select("rec_id", "run_id", "identifier", "prefix", "outcome",
+                                               "oai_error_code", "message").dropDuplicates(["rec_id"])
+    outcomes.write.mode("overwrite").parquet(f"{base}/outcomes")
+    stored = spark.read.parquet(f"{base}/outcomes")
+    kept = stored.where(F.col("outcome").isin("record", "deleted")).select("rec_id", "outcome")
+    (one_per_key(records.join(kept, "rec_id", "left_semi"), ["rec_id"]).join(kept, "rec_id")
+     .write.mode("overwrite").parquet(f"{base}/records"))
+    (stored.where(~F.col("outcome").isin("record", "deleted"))
+     .select("rec_id", "run_id", "identifier", "prefix", F.col("outcome").alias("stage"),
+             F.coalesce("message", "outcome").alias("message"))
+     .write.mode("overwrite").parquet(f"{base}/errors"))
+    return stored.select("rec_id", "run_id", "identifier", "prefix", "outcome", "oai_error_code")
 
 
 def record_quarantine(records: DataFrame) -> DataFrame:
@@ -153,8 +171,14 @@ def record_quarantine(records: DataFrame) -> DataFrame:
 
 
 def record_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Validate every capture; invalid ones carry the reason they are quarantined."""
-    return record_quarantine(table(spark, folder, "oai_records"))
+    """Validate every capture; write the quarantined ones with their reason to their
+    own table and return the verdict for every capture."""
+    from harvestkit.operators.files import table_location
+    base = table_location(spark, "record_quarantine", folder)
+    record_quarantine(table(spark, folder, "oai_records")).write.mode("overwrite").parquet(f"{base}/verdicts")
+    verdicts = spark.read.parquet(f"{base}/verdicts")
+    verdicts.where(~F.col("valid")).write.mode("overwrite").parquet(f"{base}/quarantine")
+    return verdicts
 
 
 def item_errors(records: DataFrame) -> DataFrame:
