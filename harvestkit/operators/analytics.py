@@ -266,34 +266,66 @@ def stratified_record_sample_job(spark: SparkSession, folder: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- name clustering
 
+def _plain_words(value: str) -> list[str]:
+    decomposed = unicodedata.normalize("NFKD", value)
+    letters = "".join(c for c in decomposed if not unicodedata.combining(c)).lower()
+    return "".join(c if c.isalnum() else " " for c in letters).split()
+
+
 def name_key_text(value: str | None) -> str | None:
     """Spelling-insensitive key of a personal name: accents, case, punctuation and
     word order removed ('García, J.' and 'J GARCIA' give the same key)."""
     if value is None:
         return None
-    decomposed = unicodedata.normalize("NFKD", value)
-    letters = "".join(c for c in decomposed if not unicodedata.combining(c)).lower()
-    words = "".join(c if c.isalnum() else " " for c in letters).split()
-    return " ".join(sorted(words)) or None
+    return " ".join(sorted(_plain_words(value))) or None
 
 
-@F.pandas_udf(T.StringType())
-def _name_key(values: pd.Series) -> pd.Series:
-    return values.map(name_key_text, na_action="ignore")
+def name_parts_text(value: str | None) -> tuple[str | None, str | None, bool]:
+    """(surname, initial of the given names, given names are only initials) of a
+    'Surname, Given' name, on plain words; (None, None, False) without a comma."""
+    if value is None or "," not in value:
+        return None, None, False
+    surname, _, given = value.partition(",")
+    surname_words, given_words = _plain_words(surname), _plain_words(given)
+    if not surname_words or not given_words:
+        return None, None, False
+    return " ".join(surname_words), given_words[0][0], all(len(w) == 1 for w in given_words)
+
+
+NAME_PARTS = T.StructType([T.StructField("key", T.StringType()), T.StructField("surname", T.StringType()),
+                          T.StructField("initial", T.StringType()), T.StructField("abbreviated", T.BooleanType())])
+
+
+@F.pandas_udf(NAME_PARTS)
+def _name_parts(values: pd.Series) -> pd.DataFrame:
+    rows = [(name_key_text(v), *name_parts_text(v)) if isinstance(v, str) else (None, None, None, False)
+            for v in values]
+    return pd.DataFrame(rows, columns=["key", "surname", "initial", "abbreviated"])
 
 
 def author_name_clustering(records: DataFrame) -> DataFrame:
-    """Clusters of creator spellings that share a name key, with their usage counts."""
+    """Clusters of creator spellings, each meant to denote one person.
+
+    Spellings sharing a key (accents, case, punctuation and word order ignored) form
+    one cluster. A spelling whose given names are only initials ('Pérez, A.') joins
+    the cluster of the full spellings with the same surname and first initial when
+    exactly one such cluster exists; otherwise it stays on its own key.
+    """
     names = (usable_records(records).where(~F.col("deleted"))
              .select("rec_id", F.explode(dcf.texts(F.col("dc"), "creator")).alias("name"))
-             .dropDuplicates(["rec_id", "name"])
-             .withColumn("cluster", _name_key(F.col("name")))
-             .where(F.col("cluster").isNotNull()))
-    spellings = names.groupBy("cluster", "name").agg(F.count("*").alias("n_records"))
+             .dropDuplicates(["rec_id", "name"]))
+    spellings = names.groupBy("name").agg(F.count("*").alias("n_records"))
+    parts = spellings.withColumn("p", _name_parts(F.col("name"))).select("name", "n_records", "p.*") \
+        .where(F.col("key").isNotNull())
+    full = (parts.where(F.col("surname").isNotNull() & ~F.col("abbreviated"))
+            .groupBy("surname", "initial").agg(F.count_distinct("key").alias("n_keys"), F.min("key").alias("full_key")))
+    attached = (parts.join(full, ["surname", "initial"], "left")
+                .withColumn("cluster", F.when(F.col("abbreviated") & (F.col("n_keys") == 1), F.col("full_key"))
+                            .otherwise(F.col("key"))))
     w = Window.partitionBy("cluster")
-    return spellings.select("cluster", "name", "n_records",
-                            F.count("*").over(w).alias("n_spellings"),
-                            F.sum("n_records").over(w).alias("cluster_records"))
+    return attached.select("cluster", "name", "n_records",
+                           F.count("*").over(w).alias("n_spellings"),
+                           F.sum("n_records").over(w).alias("cluster_records"))
 
 
 def author_name_clustering_job(spark: SparkSession, folder: str) -> DataFrame:

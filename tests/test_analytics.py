@@ -166,3 +166,13 @@ def test_components_on_long_chains_and_sparse_graphs(spark):
     expected = {n: find(n) for n in parent}
     got = {r.node: r.label for r in A.connected_components(spark.createDataFrame(edges, "src string, dst string")).collect()}
     assert got == expected
+
+
+def test_name_clusters_join_initials_to_a_unique_full_name(spark):
+    # Made-up personal names.
+    names = ["García López, Juan", "JUAN GARCIA LOPEZ", "García López, J.", "Ruiz, Ana", "Ruiz, Alba", "Ruiz, A."]
+    body = get_record("oai:n:1", "2020-01-01", [("creator", n) for n in names])
+    df = spark.createDataFrame([(1, 1, 100, "oai:n:1", "oai_dc", 200, body, None, at(1))], RECORD_COLUMNS)
+    got = {r.name: r.cluster for r in A.author_name_clustering(df).collect()}
+    assert got["García López, Juan"] == got["JUAN GARCIA LOPEZ"] == got["García López, J."]
+    assert got["Ruiz, A."] not in (got["Ruiz, Ana"], got["Ruiz, Alba"])
