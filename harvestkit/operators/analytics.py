@@ -89,37 +89,59 @@ def cross_repository_duplicates_job(spark: SparkSession, folder: str) -> DataFra
 def near_duplicate_titles(records: DataFrame, threshold: float = 0.9, min_words: int = 3) -> DataFrame:
     """Pairs of items in different repositories with title word-set Jaccard >= threshold.
 
-    Prefix filtering: with tokens in a global order of rising frequency, two sets
-    with Jaccard >= t share a token among their first |x| - ceil(t|x|) + 1 tokens.
-    Joining on those rare prefix tokens finds every such pair exactly.
+    Items with the same word set share a signature, and candidates are searched
+    between distinct signatures, so a title repeated by many items costs one
+    candidate, not one per pair of items. Prefix filtering: with words in a global
+    order of rising frequency, two sets with Jaccard >= t share a word among their
+    first |x| - ceil(t|x|) + 1 words, so joining on those rare prefix words finds
+    every such signature pair exactly. Signature pairs then expand to item pairs of
+    different repositories; a signature held by one repository only adds nothing.
     """
     items = current_items(usable_records(records), dcf.first_text(F.col("dc"), "title").alias("t"))
     sets = (items.select("repo_id", "identifier",
-                         F.array_distinct(F.split(normalise_label(F.col("t")), " ")).alias("words"))
-            .where(F.size("words") >= min_words))
-    tokens = sets.select("repo_id", "identifier", "words", F.explode("words").alias("w"))
-    freq = tokens.groupBy("w").agg(F.count("*").alias("df"))
-    ranked = tokens.join(freq, "w")
+                         F.array_sort(F.array_distinct(F.split(normalise_label(F.col("t")), " "))).alias("words"))
+            .where(F.size("words") >= min_words)
+            .withColumn("sig", F.sha2(F.array_join("words", " "), 256)))
+    signatures = sets.groupBy("sig").agg(F.first("words").alias("words"))
+    tokens = signatures.select("sig", "words", F.explode("words").alias("w"))
+    freq = sets.select(F.explode("words").alias("w")).groupBy("w").agg(F.count("*").alias("df"))
     n = F.size("words")
     prefix_len = n - F.ceil(F.lit(threshold) * n) + 1
-    w = Window.partitionBy("repo_id", "identifier").orderBy("df", "w")
-    prefixes = (ranked.withColumn("r", F.row_number().over(w))
-                .where(F.col("r") <= prefix_len)
-                .select("repo_id", "identifier", "words", "w"))
-    a = prefixes.select(F.col("repo_id").alias("repo_a"), F.col("identifier").alias("identifier_a"),
-                        F.col("words").alias("words_a"), "w")
-    b = prefixes.select(F.col("repo_id").alias("repo_b"), F.col("identifier").alias("identifier_b"),
-                        F.col("words").alias("words_b"), "w")
-    size_ok = (F.size("words_b") >= F.lit(threshold) * F.size("words_a")) & (F.size("words_a") >= F.lit(threshold) * F.size("words_b"))
-    cands = (a.join(b, "w")
-             .where((F.col("repo_a") != F.col("repo_b"))
-                    & (F.struct("repo_a", "identifier_a") < F.struct("repo_b", "identifier_b")) & size_ok)
-             .select("repo_a", "identifier_a", "repo_b", "identifier_b", "words_a", "words_b")
-             .dropDuplicates(["repo_a", "identifier_a", "repo_b", "identifier_b"]))
+    w = Window.partitionBy("sig").orderBy("df", "w")
+    prefixes = (tokens.join(freq, "w").withColumn("r", F.row_number().over(w))
+                .where(F.col("r") <= prefix_len).select("sig", "words", "w"))
+    a = prefixes.select(F.col("sig").alias("sig_a"), F.col("words").alias("words_a"), "w")
+    b = prefixes.select(F.col("sig").alias("sig_b"), F.col("words").alias("words_b"), "w")
+    size_ok = ((F.size("words_b") >= F.lit(threshold) * F.size("words_a"))
+               & (F.size("words_a") >= F.lit(threshold) * F.size("words_b")))
     sim = (F.size(F.array_intersect("words_a", "words_b")).cast("double")
            / F.size(F.array_union("words_a", "words_b")).cast("double"))
-    return (cands.withColumn("similarity", sim).where(F.col("similarity") >= threshold)
-            .select("repo_a", "identifier_a", "repo_b", "identifier_b", "similarity"))
+    sig_pairs = (a.join(b, "w").where((F.col("sig_a") < F.col("sig_b")) & size_ok)
+                 .select("sig_a", "sig_b", "words_a", "words_b").dropDuplicates(["sig_a", "sig_b"])
+                 .withColumn("similarity", sim).where(F.col("similarity") >= threshold)
+                 .select("sig_a", "sig_b", "similarity"))
+    # Identical word sets pair with themselves; only signatures held by two or more
+    # repositories can give such a pair.
+    shared = (sets.groupBy("sig").agg(F.count_distinct("repo_id").alias("n_repos")).where(F.col("n_repos") >= 2)
+              .select(F.col("sig").alias("sig_a"), F.col("sig").alias("sig_b"), F.lit(1.0).alias("similarity")))
+    # Expand through (signature, repository) pairs first, so only pairs of items in
+    # different repositories are ever formed.
+    members = sets.select("sig", "repo_id", "identifier")
+    sig_repos = members.select("sig", "repo_id").distinct()
+    repo_pairs = (sig_pairs.unionByName(shared)
+                  .join(sig_repos.select(F.col("sig").alias("sig_a"), F.col("repo_id").alias("ra")), "sig_a")
+                  .join(sig_repos.select(F.col("sig").alias("sig_b"), F.col("repo_id").alias("rb")), "sig_b")
+                  .where((F.col("ra") != F.col("rb")) & ((F.col("sig_a") != F.col("sig_b")) | (F.col("ra") < F.col("rb")))))
+    ma = members.select(F.col("sig").alias("sig_a"), F.col("repo_id").alias("ra"), F.col("identifier").alias("ia"))
+    mb = members.select(F.col("sig").alias("sig_b"), F.col("repo_id").alias("rb"), F.col("identifier").alias("ib"))
+    expanded = repo_pairs.join(ma, ["sig_a", "ra"]).join(mb, ["sig_b", "rb"])
+    first_is_a = F.struct("ra", "ia") < F.struct("rb", "ib")
+    return expanded.select(
+        F.when(first_is_a, F.col("ra")).otherwise(F.col("rb")).alias("repo_a"),
+        F.when(first_is_a, F.col("ia")).otherwise(F.col("ib")).alias("identifier_a"),
+        F.when(first_is_a, F.col("rb")).otherwise(F.col("ra")).alias("repo_b"),
+        F.when(first_is_a, F.col("ib")).otherwise(F.col("ia")).alias("identifier_b"),
+        "similarity").dropDuplicates(["repo_a", "identifier_a", "repo_b", "identifier_b"])
 
 
 def near_duplicate_titles_job(spark: SparkSession, folder: str) -> DataFrame:
