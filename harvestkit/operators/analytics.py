@@ -102,6 +102,9 @@ def near_duplicate_titles(records: DataFrame, threshold: float = 0.9, min_words:
                          F.array_sort(F.array_distinct(F.split(normalise_label(F.col("t")), " "))).alias("words"))
             .where(F.size("words") >= min_words)
             .withColumn("sig", F.sha2(F.array_join("words", " "), 256)))
+    # Read five times below: written once to the shared folder instead of parsed five times.
+    shared_dir(records.sparkSession)
+    sets = sets.checkpoint()
     signatures = sets.groupBy("sig").agg(F.first("words").alias("words"))
     tokens = signatures.select("sig", "words", F.explode("words").alias("w"))
     freq = sets.select(F.explode("words").alias("w")).groupBy("w").agg(F.count("*").alias("df"))
@@ -337,8 +340,10 @@ def author_name_clustering(records: DataFrame) -> DataFrame:
              .select("rec_id", F.explode(dcf.texts(F.col("dc"), "creator")).alias("name"))
              .dropDuplicates(["rec_id", "name"]))
     spellings = names.groupBy("name").agg(F.count("*").alias("n_records"))
-    parts = spellings.withColumn("p", _name_parts(F.col("name"))).select("name", "n_records", "p.*") \
-        .where(F.col("key").isNotNull())
+    # Read twice below: written once to the shared folder instead of computed twice.
+    shared_dir(records.sparkSession)
+    parts = (spellings.withColumn("p", _name_parts(F.col("name"))).select("name", "n_records", "p.*")
+             .where(F.col("key").isNotNull()).checkpoint())
     full = (parts.where(F.col("surname").isNotNull() & ~F.col("abbreviated"))
             .groupBy("surname", "initial").agg(F.count_distinct("key").alias("n_keys"), F.min("key").alias("full_key")))
     attached = (parts.join(full, ["surname", "initial"], "left")
