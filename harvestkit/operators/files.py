@@ -123,10 +123,16 @@ def latest_per_url(fetches: DataFrame, keys: list[str]) -> DataFrame:
     return (fetches.groupBy(*keys).agg(F.max_by("fetch_id", order).alias("fetch_id")))
 
 
+# Version of the layout and meaning of derived tables. Outputs of another version are
+# never reused: streaming checkpoints, archives and published tables are found under
+# their version.
+TABLE_VERSION = 2
+
+
 def table_location(spark: SparkSession, name: str, source_folder: str) -> str:
     """Stable location of a table derived from the captures in ``source_folder``."""
     tag = hashlib.sha1(source_folder.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/harvestkit/{name}/{tag}"
+    return f"{shared_dir(spark)}/harvestkit/v{TABLE_VERSION}/{name}/{tag}"
 
 
 def store_files(fetches: DataFrame, path: str) -> None:
