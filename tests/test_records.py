@@ -109,3 +109,9 @@ def test_doi_normalisation(spark):
 def test_title_language_profile(captures):
     got = {(r.repo_id, r.language): r.n_records for r in dublin_core.title_language_profile(captures).collect()}
     assert got == {(100, "spa"): 2, (100, "eng"): 2, (200, "spa"): 1, (200, "none"): 1}
+
+
+def test_monthly_activity_counts_latest_versions(captures):
+    got = {(r.repo_id, r.month): (r.n_items, r.n_deleted) for r in records.monthly_datestamp_activity(captures).collect()}
+    # Latest versions: ID1 -> 2021-05 (rec 2), ID2 -> 2022-02 deleted (rec 4), repo 200 items -> 2020-03, 2020-04.
+    assert got == {(100, "2021-05"): (1, 0), (100, "2022-02"): (1, 1), (200, "2020-03"): (1, 0), (200, "2020-04"): (1, 0)}
