@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from harvestkit.operators import protocol as P
 from harvestkit.operators.files import table_location
+from harvestkit.session import shared_dir
 from harvestkit.operators.links import record_files
 from harvestkit.operators.records import capture_outcome
 from harvestkit.sources.tables import one_per_key, table
@@ -86,9 +87,11 @@ def archive_entries(responses: DataFrame, records: DataFrame, runs: DataFrame,
                     pages: DataFrame, fetches: DataFrame) -> DataFrame:
     """(run_id, identifier, entry, path, content) of every entry of every archived run."""
     # Responses are parsed once into compact facts; the qualifying runs are a few rows
-    # per harvest. Both are kept in memory because every part of the archive reads them.
-    facts = P.protocol_facts(responses).cache()
-    ok_runs = F.broadcast(archive_runs(facts).cache())
+    # per harvest. Both are written once to the shared folder because every part of
+    # the archive reads them.
+    shared_dir(responses.sparkSession)
+    facts = P.protocol_facts(responses).checkpoint()
+    ok_runs = F.broadcast(archive_runs(facts).checkpoint())
     ok_facts = facts.join(ok_runs, "run_id", "left_semi")
     run_urls = runs.select("run_id", "request_url").join(ok_runs, "run_id", "left_semi")
     bodies = _answered_bodies(ok_facts, responses)
@@ -111,7 +114,7 @@ def archive_entries(responses: DataFrame, records: DataFrame, runs: DataFrame,
     listed = headers.select("run_id", "identifier")
     recs = records.join(ok_runs, "run_id", "left_semi").join(listed, ["run_id", "identifier"], "left_semi")
     outcomes = (capture_outcome(recs).select("rec_id", "run_id", "identifier", "outcome", "message", "fetched_at")
-                .dropDuplicates(["rec_id"]).cache())
+                .dropDuplicates(["rec_id"]).checkpoint())
     holding = outcomes.where(F.col("outcome").isin("record", "deleted")).select("rec_id")
     good = (one_per_key(recs.where(F.col("status") == 200), ["rec_id"])
             .join(holding, "rec_id", "left_semi")
