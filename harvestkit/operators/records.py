@@ -121,6 +121,11 @@ def capture_outcome(records: DataFrame) -> DataFrame:
                         .when(F.col("outcome") == "oai_error", F.concat(F.lit("oai "), F.coalesce(F.col("oai_error_code"), F.lit(""))))
                         .when(F.col("outcome") == "malformed", F.lit("malformed")))
             .withColumn("header_identifier", F.col("header.identifier"))
+            .withColumn("landing_urls", F.when(
+                (F.col("prefix") == "oai_dc") & (F.col("status") == 200) & usable_condition() & ~F.col("deleted"),
+                F.filter(F.transform(F.filter(F.col("dc"), lambda e: (e["name"] == "identifier") & (e["text"] != "")),
+                                     lambda e: e["text"]),
+                         lambda v: v.startswith("http://") | v.startswith("https://"))))
             .drop("elements", "dc", "header"))
 
 
