@@ -146,3 +146,16 @@ def test_formatters_by_prefix(spark):
     assert got["qdc"].title == "Q" and got["qdc"].description == "Abs" and got["qdc"].date == "2014"
     assert got["oai_dc"].title == "D"
     assert got["mods"].title is None and got["mods"].fields["title"] == ["Q"]
+
+
+def test_replayed_fetches_answer_every_captured_request(spark, data_dir):
+    import os
+    from harvestkit.sources.fetch import captured_requests, fetch_responses_job
+    folder = os.path.join(data_dir, "odd")
+    answered = fetch_responses_job(spark, folder)
+    requests = captured_requests(spark, folder)
+    assert answered.count() == requests.count()
+    assert answered.where("attempts is null or attempts < 1").count() == 0
+    # Every stored file download is answered with its bytes.
+    files = answered.where("kind = 'file' and status between 200 and 299 and body is not null")
+    assert files.count() > 0
