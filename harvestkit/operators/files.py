@@ -207,3 +207,17 @@ WITH f AS (
 )
 SELECT fetch_id, url, declared, sniffed FROM t WHERE declared IS DISTINCT FROM sniffed
 """
+
+FILE_STORE_SQL = """
+WITH f AS (
+    SELECT fetch_id, any_value(url) AS url, any_value(headers) AS headers, any_value(body) AS body,
+           any_value(fetched_at) AS fetched_at
+    FROM file_fetches WHERE status BETWEEN 200 AND 299 AND octet_length(body) > 0 GROUP BY fetch_id
+), latest AS (
+    SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC) AS rn FROM f
+)
+SELECT url, fetch_id,
+       list_filter(map_entries(headers), lambda e: lower(e.key) = 'content-type')[1].value AS content_type,
+       octet_length(body) AS size, sha256(body) AS sha256
+FROM latest WHERE rn = 1
+"""

@@ -277,3 +277,10 @@ def store_parsed_records(records: DataFrame, path: str) -> None:
 
 def read_parsed_records(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
+
+
+RAW_STORE_SQL = """
+SELECT rec_id, run_id, repo_id, identifier, prefix, status, body, error, fetched_at
+FROM oai_records
+QUALIFY row_number() OVER (PARTITION BY rec_id ORDER BY fetched_at) = 1
+"""

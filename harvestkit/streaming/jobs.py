@@ -116,3 +116,21 @@ def stream_fetch_status_job(spark: SparkSession, folder: str) -> DataFrame:
         return spark.createDataFrame([], "host string, outcome string, n_fetches bigint, total_bytes bigint, "
                                          "first_at timestamp, last_at timestamp")
     return spark.read.parquet(latest)
+
+
+# The final state of the fetch-status stream stated in SQL over the whole table.
+STREAM_FETCH_STATUS_SQL = """
+WITH f AS (
+    SELECT fetch_id, any_value(url) AS url, any_value(status) AS status, any_value(body) AS body,
+           any_value(fetched_at) AS fetched_at
+    FROM file_fetches GROUP BY fetch_id
+)
+SELECT lower(regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.\\-]*://(?:[^/?#@]*@)?([^/?#:]*)', 1)) AS host,
+       CASE WHEN status IS NULL THEN 'network_error'
+            WHEN status < 200 OR status > 299 THEN 'http_error'
+            WHEN coalesce(octet_length(body), 0) = 0 THEN 'empty'
+            ELSE 'file' END AS outcome,
+       count(*) AS n_fetches, sum(coalesce(octet_length(body), 0)) AS total_bytes,
+       min(fetched_at) AS first_at, max(fetched_at) AS last_at
+FROM f GROUP BY 1, 2
+"""
