@@ -284,3 +284,14 @@ SELECT rec_id, run_id, repo_id, identifier, prefix, status, body, error, fetched
 FROM oai_records
 QUALIFY row_number() OVER (PARTITION BY rec_id ORDER BY fetched_at) = 1
 """
+
+
+def parsed_record_store_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse every capture once into the parsed store (partitioned by metadata prefix)
+    and list what it holds: per capture, whether it parsed and how many elements."""
+    from harvestkit.operators.files import table_location
+    path = table_location(spark, "parsed_record_store", folder)
+    store_parsed_records(table(spark, folder, "oai_records"), path)
+    return (read_parsed_records(spark, path)
+            .select("rec_id", "repo_id", "prefix", F.col("elements").isNotNull().alias("parsed"),
+                    F.coalesce(F.size("elements"), F.lit(0)).alias("n_elements"), "xml_error"))
