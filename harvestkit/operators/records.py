@@ -177,13 +177,13 @@ def record_quarantine(records: DataFrame) -> DataFrame:
 
 def record_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
     """Validate every capture; write the quarantined ones with their reason to their
-    own table and return the verdict for every capture."""
+    own table and return the validity of every capture."""
     from harvestkit.operators.files import table_location
     base = table_location(spark, "record_quarantine", folder)
-    record_quarantine(table(spark, folder, "oai_records")).write.mode("overwrite").parquet(f"{base}/verdicts")
-    verdicts = spark.read.parquet(f"{base}/verdicts")
-    verdicts.where(~F.col("valid")).write.mode("overwrite").parquet(f"{base}/quarantine")
-    return verdicts
+    record_quarantine(table(spark, folder, "oai_records")).write.mode("overwrite").parquet(f"{base}/validity")
+    validity = spark.read.parquet(f"{base}/validity")
+    validity.where(~F.col("valid")).write.mode("overwrite").parquet(f"{base}/quarantine")
+    return validity
 
 
 def item_errors(records: DataFrame) -> DataFrame:
