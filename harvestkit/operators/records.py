@@ -60,8 +60,21 @@ def is_parsed(records: DataFrame) -> bool:
 
 
 def _with_body(records: DataFrame, *cols: str) -> DataFrame:
-    """The columns a parse needs; a parsed table is passed on whole."""
-    return records if is_parsed(records) else records.select(*cols, "body")
+    """The columns a parse needs (those present); a parsed table is passed on whole.
+
+    The parse is a Python stage Catalyst cannot see through, so columns are pruned
+    here, before it: callers that need fewer columns pass a narrower table.
+    """
+    if is_parsed(records):
+        return records
+    return records.select(*[c for c in cols if c in records.columns], "body")
+
+
+def narrow(records: DataFrame, *cols: str) -> DataFrame:
+    """Keep the key, filter and body columns of captures plus ``cols``."""
+    base = ["rec_id", "prefix", "status"] + ([] if is_parsed(records) else ["body"])
+    keep = list(dict.fromkeys([*base, *cols]))
+    return records if is_parsed(records) else records.select(*keep)
 
 
 def usable_condition() -> Column:
