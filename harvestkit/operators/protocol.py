@@ -30,7 +30,9 @@ def response_facts(responses: DataFrame) -> DataFrame:
     outcome: network_error (no status), http_error (not 200), not_xml, not_oai (root
     is not OAI-PMH in the OAI namespace), oai_error (protocol error element), else ok.
     """
-    parsed = shred_xml(spread(responses), "body")
+    # Columns are chosen before the parse, which Catalyst cannot see through.
+    wanted = ["resp_id", "run_id", "verb", "request_url", "status", "fetched_at", "body"]
+    parsed = shred_xml(spread(responses.select(*[c for c in wanted if c in responses.columns])), "body")
     els = _els()
     located = (parsed
                .withColumn("_err", oai.oai_error(els))
