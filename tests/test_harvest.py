@@ -159,3 +159,9 @@ def test_replayed_fetches_answer_every_captured_request(spark, data_dir):
     # Every stored file download is answered with its bytes.
     files = answered.where("kind = 'file' and status between 200 and 299 and body is not null")
     assert files.count() > 0
+
+
+def test_coverage_counts_are_nested(spark, data_dir):
+    import os
+    rows = harvest.file_coverage_job(spark, os.path.join(data_dir, "odd")).collect()
+    assert rows and all(r.n_with_file <= r.n_with_page <= r.n_items for r in rows)
