@@ -130,3 +130,16 @@ def test_run_completeness(spark, responses):
     row = {r.run_id: r for r in H.run_completeness(responses, records).collect()}[1]
     assert (row.n_items, row.n_expected, row.n_fetched, row.n_failed, row.n_missing) == (3, 6, 2, 1, 3)
     assert row.share_fetched == round(2 / 6, 4)
+
+
+def test_record_requests_pair_every_item_with_every_format(spark, data_dir):
+    import os
+    from pyspark.sql import functions as F
+    from harvestkit.sources.tables import table
+    folder = os.path.join(data_dir, "odd")
+    responses, records = table(spark, folder, "oai_responses"), table(spark, folder, "oai_records")
+    pairs = H.record_requests(responses, records).groupBy("run_id").count()
+    items = P.listed_items(responses).groupBy("run_id").agg(F.count("*").alias("items"))
+    formats = P.metadata_formats(responses).groupBy("run_id").agg(F.count("*").alias("formats"))
+    expected = items.join(formats, "run_id").select("run_id", (F.col("items") * F.col("formats")).alias("count"))
+    assert sorted(map(tuple, pairs.collect())) == sorted(map(tuple, expected.collect()))
