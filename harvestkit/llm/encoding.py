@@ -25,6 +25,7 @@ _SPACE, _SOLID = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 _PARTS = re.compile(rf" ?[{_LETTERS}]+(?=[ \n,.!?|]|\Z)|\n(?=[{_LETTERS}])|[,.!?|]+(?=[ \n]|\Z)"
                     rf"|{_SPACE}*{_SOLID}+|{_SPACE}+")
 _WORD = re.compile(f" ?[{_LETTERS}]+")
+_PLAIN = re.compile(f"([{_LETTERS}]+)([,.!?|]*)")
 _NOTHING = np.zeros(0, "<u4")
 
 
@@ -51,7 +52,7 @@ class TextEncoder:
     words whose ids are kept in memory.
     """
 
-    def __init__(self, path: str, remembered: int = 250_000):
+    def __init__(self, path: str, remembered: int = 700_000):
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         self._tokenize = self._tokenizer.model.tokenize
@@ -69,12 +70,17 @@ class TextEncoder:
 
     def _encode_part(self, part: str) -> bytes:
         if _WORD.fullmatch(part):
-            lead = self._lead if part[0] == " " else ""
-            return array("I", [t.id for t in self._tokenize(lead + part.lstrip(" ").translate(self._bytes))]).tobytes()
+            return self._spaced[part[1:]] if part[0] == " " else self._encode_word("", part)
         return array("I", self._tokenizer.encode(part, add_special_tokens=False).ids).tobytes()
 
+    def _encode_word(self, lead: str, word: str) -> bytes:
+        return array("I", [t.id for t in self._tokenize(lead + word.translate(self._bytes))]).tobytes()
+
     def _encode_spaced(self, word: str) -> bytes | None:
         """Ids of a word after a space; None if its end joins the white space behind it."""
+        if plain := _PLAIN.fullmatch(word):
+            letters, end = plain.groups()
+            return self._spaced[letters] + self._parts[end] if end else self._encode_word(self._lead, word)
         if not word or word[-1].isspace():
             return None
         return self.encode(" " + word)
