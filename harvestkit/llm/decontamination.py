@@ -105,6 +105,8 @@ class _Items:
         at = np.flatnonzero(self.hashes[first] == hashes)
         text = np.searchsorted(starts, at, "right") - 1
         inside = at + self.seed <= starts[text + 1]
+        if not inside.any():
+            return
         # Shared runs, each once per text, with every place in the items where they occur.
         text, first = np.unique(np.stack([text[inside], first[at][inside]]), axis=1)
         n = np.searchsorted(self.hashes, self.hashes[first], "right") - first
@@ -113,10 +115,10 @@ class _Items:
         order = np.lexsort((place, item, text))
         text, item, place = text[order], item[order], place[order]
         # Words that any seed covers: tiles can't cover more, so most pairs end here.
-        heads = np.flatnonzero(np.concatenate([[True], (text[1:] != text[:-1]) | (item[1:] != item[:-1])])) if len(text) else []
+        heads = np.flatnonzero(np.concatenate([[True], (text[1:] != text[:-1]) | (item[1:] != item[:-1])]))
         step = np.minimum(np.diff(place, append=0), self.seed)
-        step[np.append(heads[1:], len(text)).astype(int) - 1] = self.seed
-        for head, most in zip(heads, np.add.reduceat(step, heads) if len(heads) else []):
+        step[np.append(heads[1:], len(text)) - 1] = self.seed
+        for head, most in zip(heads, np.add.reduceat(step, heads)):
             ids_of_item, t = self.ids[item[head]], text[head]
             if most >= coverage * len(ids_of_item):
                 tiles = tile(ids_of_item, ids[starts[t]:starts[t + 1]], self.seed)
