@@ -22,7 +22,7 @@ from harvestkit.sources.tables import table
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that pass the quality rules."""
-    return judge(docs, docs.columns).where("kept").select(docs.columns)
+    return judge(docs, docs.columns).where("kept").select("doc.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

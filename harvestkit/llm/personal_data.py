@@ -91,8 +91,9 @@ def telling_phrases(seen: DataFrame, least_values: int = 5, confidence: float =
 
 
 def find_personal_data(docs: DataFrame, keep: list[str]) -> DataFrame:
-    """All personal data in each ``text``: the columns ``keep``, the ``known`` spans of a known
-    format, and ``spans`` with those and the identifiers found through their surroundings.
+    """All personal data in each ``text``: the columns ``keep`` as the struct ``doc``, the
+    ``known`` spans of a known format, and ``spans`` with those and the identifiers found
+    through their surroundings.
 
     Spans count code points, their end exclusive, and are ordered by kind and start. Known
     ones may overlap between kinds; found ones overlap none. A null text has none. Rows are
@@ -103,7 +104,7 @@ def find_personal_data(docs: DataFrame, keep: list[str]) -> DataFrame:
         F.lower(before), r"(?:^|\s)((?:\S{1,20}\s+)?\S{1,20}\s*)$", 1), r"[0-9]", "0"), r"\s+", " ")
     value = F.col("seen.value")
     staged = written(docs.select(
-        *keep, F.xxhash64("doc_id", "text").alias("_row"), known_formats(text).alias("known"),
+        F.struct(*keep).alias("doc"), F.xxhash64("doc_id", "text").alias("_row"), known_formats(text).alias("known"),
         F.transform(matches(text, _IDENTIFIER), lambda m: F.struct(
             m["start"].alias("start"), m["end"].alias("end"), m["value"].alias("value"), phrase(m["before"]).alias("phrase"))).alias("_seen")),
         "personal-data")
@@ -115,7 +116,7 @@ def find_personal_data(docs: DataFrame, keep: list[str]) -> DataFrame:
                     "found-identifiers")
     new = F.filter(F.coalesce("_found", F.array().cast("array<struct<kind:int,start:int,end:int>>")), lambda f: ~F.exists(
         "known", lambda k: (k["start"] < f["end"]) & (f["start"] < k["end"])))
-    return staged.join(found, "_row", "left").select(*keep, "known", F.sort_array(F.concat("known", new)).alias("spans"))
+    return staged.join(found, "_row", "left").select("doc", "known", F.sort_array(F.concat("known", new)).alias("spans"))
 
 
 def listed(spans: str) -> Column:
@@ -133,17 +134,17 @@ def redact(docs: DataFrame) -> DataFrame:
     step = lambda so_far, s: F.struct(
         F.greatest(so_far["at"], s["end"]).alias("at"),
         F.when(s["start"] < so_far["at"], so_far["parts"]).otherwise(F.concat(so_far["parts"], F.array(
-            F.substring("text", so_far["at"] + 1, s["start"] - so_far["at"]), F.get(names, s["kind"])))).alias("parts"))
+            F.substring("doc.text", so_far["at"] + 1, s["start"] - so_far["at"]), F.get(names, s["kind"])))).alias("parts"))
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
     text = F.aggregate(by_start, start, step, lambda end: F.concat(
-        F.array_join(end["parts"], ""), F.substring("text", end["at"] + 1, F.length("text"))))
-    found = find_personal_data(docs, docs.columns)
-    return found.withColumn("text", F.when(F.size("spans") > 0, text).otherwise(F.col("text"))).select(docs.columns)
+        F.array_join(end["parts"], ""), F.substring("doc.text", end["at"] + 1, F.length("doc.text"))))
+    text = F.when(F.size("spans") > 0, text).otherwise(F.col("doc.text")).alias("text")
+    return find_personal_data(docs, docs.columns).select(*[text if c == "text" else f"doc.`{c}`" for c in docs.columns])
 
 
 def personal_data_job(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts per known format, and all spans."""
     found = find_personal_data(table(spark, folder, "documents"), ["doc_id"])
     count = lambda n: F.size(F.filter("known", lambda k: k["kind"] == n)).cast("long")
-    return found.select("doc_id", *[count(n).alias(f"n_{kind}") for n, kind in enumerate(_FORMATS)],
+    return found.select("doc.doc_id", *[count(n).alias(f"n_{kind}") for n, kind in enumerate(_FORMATS)],
                         F.sha2(listed("known"), 256).alias("base_sha256"), listed("spans").alias("spans"))

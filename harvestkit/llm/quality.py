@@ -20,10 +20,10 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 # Measures, and how far beyond the usual spread a value must lie at least to count against a
 # document. Without it, a measure that is zero in most documents would reject every other one.
 _MEASURES = {
-    "symbols": (F.col("n_symbols") / F.col("n_words"), 0.1),
-    "repeated": (F.col("n_repeat_words") / F.col("n_words"), 0.25),
-    "same_lines": (F.col("n_dup_lines") / F.col("n_lines"), 0.4),
-    "word_length": (F.col("word_chars") / F.col("n_words"), 1.0),
+    "symbols": ("try_divide(n_symbols, n_words)", 0.1),
+    "repeated": ("try_divide(n_repeat_words, n_words)", 0.25),
+    "same_lines": ("try_divide(n_dup_lines, n_lines)", 0.4),
+    "word_length": ("try_divide(word_chars, n_words)", 1.0),
 }
 
 
@@ -71,7 +71,7 @@ def thresholds(measured: DataFrame, least_documents: int = 100, spread: float =
     language, and small languages those of the corpus; sketches merge, so no document is
     read again for that.
     """
-    values = measured.where("n_words > 0").select("lang", "source", *[v.alias(m) for m, (v, _) in _MEASURES.items()])
+    values = measured.where("n_words > 0").select("lang", "source", *[F.expr(v).alias(m) for m, (v, _) in _MEASURES.items()])
     merged = [F.expr(f"kll_merge_agg_double({m})").alias(m) for m in _MEASURES]
     by_source = written(values.groupBy("lang", "source").agg(
         F.count("*").alias("n"), *[F.expr(f"kll_sketch_agg_double({m})").alias(m) for m in _MEASURES]), "quality-sketches")
@@ -98,23 +98,23 @@ def judge(docs: DataFrame, keep: list[str]) -> DataFrame:
     """Apply the rules to every document.
 
     ``docs`` has ``text``, ``lang`` and ``source``; null languages and sources are groups of
-    their own. Gives the columns ``keep`` with the counts, ``base_failed`` (under 50 words,
-    or over half of them in repeated windows) and ``kept``. Documents that fail the base
-    rules do not shape the thresholds. Repeated rows are judged each.
+    their own. Gives the columns ``keep`` as the struct ``doc``, with the counts,
+    ``base_failed`` (under 50 words, or over half of them in repeated windows) and ``kept``.
+    Documents that fail the base rules do not shape the thresholds. Repeated rows are judged
+    each.
     """
-    columns = dict.fromkeys([*keep, "lang", "source"])
-    measured = written(measure(docs.select(*dict.fromkeys([*columns, "text"])))
-                       .select(*columns, *COUNTS, "n_lines"), "quality-counts").withColumn(
+    measured = written(measure(docs.select(F.struct(*keep).alias("doc"), "text", "lang", "source"))
+                       .drop("text"), "quality-counts").withColumn(
         "base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
     limits = written(thresholds(measured.where("not base_failed")), "quality-limits").select(
         F.col("lang").alias("_lang"), F.col("source").alias("_source"), "limits")
     usual = F.lit(True)
     for m, (value, _) in _MEASURES.items():
-        usual = usual & F.coalesce(value.between(F.col(f"limits.{m}_low"), F.col(f"limits.{m}_high")), F.lit(True))
+        usual = usual & F.coalesce(F.expr(value).between(F.col(f"limits.{m}_low"), F.col(f"limits.{m}_high")), F.lit(True))
     return (measured.join(limits, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")), "left")
-            .select(*keep, *COUNTS, "base_failed", (~F.col("base_failed") & F.when(F.col("base_failed"), False).otherwise(usual)).alias("kept")))
+            .select("doc", *COUNTS, "base_failed", (~F.col("base_failed") & usual).alias("kept")))
 
 
 def quality_job(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and verdict of every document of the corpus."""
-    return judge(table(spark, folder, "documents"), ["doc_id"])
+    return judge(table(spark, folder, "documents"), ["doc_id"]).select("doc.doc_id", *COUNTS, "base_failed", "kept")
