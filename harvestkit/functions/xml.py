@@ -23,7 +23,8 @@ XML_NS = "http://www.w3.org/XML/1998/namespace"
 _LANG_KEY = XML_NS + " lang"
 
 # A bare '&' that does not start an entity or character reference is read as text.
-_BARE_AMP = re.compile(r"&(?!(?:[A-Za-z_:][A-Za-z0-9_.:\-]*|#[0-9]+|#x[0-9A-Fa-f]+);)")
+# A bare ampersand, or a CDATA section, in which ampersands are text already.
+_BARE_AMP = re.compile(r"<!\[CDATA\[.*?\]\]>|&(?!(?:[A-Za-z_:][A-Za-z0-9_.:\-]*|#[0-9]+|#x[0-9A-Fa-f]+);)", re.DOTALL)
 _XML_SPACE = " \t\r\n"
 # Rows shredded and emitted together.
 OUTPUT_ROWS = 256
@@ -68,7 +69,7 @@ def shred_document(body: str | None):
     unless ``body`` is None. ``elements`` is a list of tuples in ELEMENT_TYPE order."""
     if body is None:
         return None, None
-    text = _BARE_AMP.sub("&amp;", body)
+    text = _BARE_AMP.sub(lambda m: "&amp;" if m[0] == "&" else m[0], body)
     parser = expat.ParserCreate(namespace_separator=" ")
     parser.buffer_text = True
     rows: list[list] = []

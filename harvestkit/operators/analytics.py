@@ -8,6 +8,7 @@ blocking keys, never across a whole group.
 
 from __future__ import annotations
 
+import itertools
 import unicodedata
 import uuid
 
@@ -207,7 +208,7 @@ def approx_distinct_creators_job(spark: SparkSession, folder: str) -> DataFrame:
     return approx_distinct_creators(table(spark, folder, "oai_records"))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Least-label components of an undirected graph given as (src, dst) string pairs.
 
     Each round takes the least label among a node's neighbours, then shortcuts it
@@ -229,7 +230,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
                        .distinct(), "edges")
     labels = materialise(both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("label"))
                          .withColumnRenamed("src", "node"), "round=0")
-    for round_no in range(1, max_rounds + 1):
+    for round_no in itertools.count(1):
         proposals = (both.join(labels.withColumnRenamed("node", "src"), "src")
                      .groupBy("dst").agg(F.min("label").alias("proposal")).withColumnRenamed("dst", "node"))
         spread_labels = (labels.join(proposals, "node", "left")
@@ -244,7 +245,6 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
         labels = updated.select("node", "label")
         if updated.where("changed").limit(1).count() == 0:
             return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
 def _hadoop_path(spark: SparkSession, path: str):

@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from harvestkit.functions.html import with_panel_hrefs
 from harvestkit.functions.text import url_origin
 from harvestkit.operators.files import file_name, is_success
-from harvestkit.sources.tables import spread, table
+from harvestkit.sources.tables import table
 
 _ABSOLUTE = r"^[A-Za-z][A-Za-z0-9+.\-]*:"
 
 
 def panel_anchors(pages: DataFrame) -> DataFrame:
     """Non-empty hrefs of anchors inside each page's file panel, numbered from 0."""
-    parsed = with_panel_hrefs(spread(pages.where(F.col("html").isNotNull()).select("page_id", "html")))
+    parsed = with_panel_hrefs(pages.where(F.col("html").isNotNull()).select("page_id", "html"))
     return parsed.select("page_id", F.posexplode("hrefs").alias("pos", "href"))
 
 
@@ -50,8 +50,8 @@ def drop_repeats(links: Column) -> Column:
 
 def bitstream_links(pages: DataFrame) -> DataFrame:
     """Numbered download links per page (status 200 pages), with the page's run."""
-    parsed = with_panel_hrefs(spread(pages.where(F.col("status") == 200)
-                                     .select("page_id", "run_id", "page_url", "html")))
+    parsed = with_panel_hrefs(pages.where(F.col("status") == 200)
+                               .select("page_id", "run_id", "page_url", "html"))
     return (parsed.withColumn("kept", resolve_links(F.col("hrefs"), F.col("page_url")))
             .withColumn("links", drop_repeats(F.col("kept")))
             .select("page_id", "run_id", "page_url", F.posexplode("links").alias("link_no", "url")))

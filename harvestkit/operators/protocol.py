@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from harvestkit.functions import oai
 from harvestkit.functions.xml import shred_xml
-from harvestkit.sources.tables import spread, table
+from harvestkit.sources.tables import table
 
 OAI_NS = oai.OAI_NS
 ELS = "elements"
@@ -32,7 +32,7 @@ def response_facts(responses: DataFrame) -> DataFrame:
     """
     # Columns are chosen before the parse, which Catalyst cannot see through.
     wanted = ["resp_id", "run_id", "verb", "request_url", "status", "fetched_at", "body"]
-    parsed = shred_xml(spread(responses.select(*[c for c in wanted if c in responses.columns])), "body")
+    parsed = shred_xml(responses.select(*[c for c in wanted if c in responses.columns]), "body")
     els = _els()
     located = (parsed
                .withColumn("_err", oai.oai_error(els))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from harvestkit.functions import oai
 from harvestkit.functions.text import strip_space
 from harvestkit.functions.xml import shred_xml
-from harvestkit.sources.tables import one_per_key, spread, table
+from harvestkit.sources.tables import one_per_key, table
 
 ITEM_KEYS = ["repo_id", "identifier"]
 # Latest version of an item: greatest header datestamp text, then fetched_at, then rec_id.
@@ -33,7 +33,7 @@ def shred_records(records: DataFrame, keep_body: bool = False) -> DataFrame:
     """
     if is_parsed(records):
         return records
-    parsed = shred_xml(spread(records), "body", keep_body=keep_body)
+    parsed = shred_xml(records, "body", keep_body=keep_body)
     els = F.col("elements")
     # Each located element is its own column, so later expressions read it instead of
     # searching the array again.

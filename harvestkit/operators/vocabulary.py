@@ -63,9 +63,9 @@ def link_values(values: DataFrame, index: DataFrame, kind: str, value_col: str =
 
     The index of one kind is bounded by the vocabulary size and broadcast.
     """
-    idx = F.broadcast(index.where(F.col("kind") == kind).select(
+    idx = index.where(F.col("kind") == kind).select(
         F.col("label").alias("_label"), F.col("term_id").alias("_term"), F.col("scheme").alias("_scheme"),
-        F.col("n_terms").alias("_n")))
+        F.col("n_terms").alias("_n"))
     return (values.withColumn("_label", normalise_label(F.col(value_col)))
             .join(idx, "_label", "left")
             .withColumn("term_id", F.col("_term"))
@@ -129,7 +129,7 @@ def vocabulary_coverage(records: DataFrame, vocab: DataFrame) -> DataFrame:
     values = (items.select("repo_id", F.inline(per_kind))
               .select("repo_id", "kind", F.explode("vals").alias("value"))
               .withColumn("label", normalise_label(F.col("value"))))
-    index = F.broadcast(vocabulary_index(vocab).select("kind", "label", "n_terms"))
+    index = vocabulary_index(vocab).select("kind", "label", "n_terms")
     return (values.join(index, ["kind", "label"], "left")
             .groupBy("repo_id", "kind")
             .agg(F.count("*").alias("n_values"),

@@ -16,6 +16,8 @@ from __future__ import annotations
 import io
 import uuid
 import zipfile
+import zlib
+from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow.fs as pafs
@@ -91,7 +93,7 @@ def archive_entries(responses: DataFrame, records: DataFrame, runs: DataFrame,
     # the archive reads them.
     shared_dir(responses.sparkSession)
     facts = P.protocol_facts(responses).checkpoint()
-    ok_runs = F.broadcast(archive_runs(facts).checkpoint())
+    ok_runs = archive_runs(facts).checkpoint()
     ok_facts = facts.join(ok_runs, "run_id", "left_semi")
     run_urls = runs.select("run_id", "request_url").join(ok_runs, "run_id", "left_semi")
     bodies = _answered_bodies(ok_facts, responses)
@@ -160,7 +162,7 @@ def write_archives(entries: DataFrame, shards: DataFrame, base: str) -> DataFram
     with archive path and byte size. Entries are stored sorted by path; run-level
     entries go to shard 0, items to the shard of their identifier's hash."""
     sized = entries.withColumn("size", F.length("content").cast("bigint"))
-    keyed = (sized.join(F.broadcast(shards), "run_id", "left")
+    keyed = (sized.join(shards, "run_id", "left")
              .withColumn("shard", F.when(F.col("identifier").isNull(), F.lit(0))
                          .otherwise(F.pmod(F.xxhash64("identifier"), F.coalesce(F.col("n"), F.lit(1))))).drop("n"))
 
@@ -196,28 +198,13 @@ def _as_uri(path: str) -> str:
     return "file://" + path
 
 
-def archive_location(spark: SparkSession, folder: str, tables: list[DataFrame]) -> str:
-    from harvestkit.operators.migration import input_fingerprint
-    return f"{table_location(spark, 'harvest_archive', folder)}/{input_fingerprint(*tables)}"
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
-
-
 def build_archives(spark: SparkSession, folder: str) -> str:
-    """Write the archives of the captures in ``folder`` unless this exact input was
-    archived already; return their location."""
-    tables = [table(spark, folder, n) for n in ("oai_responses", "oai_records", "harvest_runs",
-                                                 "landing_pages", "file_fetches")]
-    base = archive_location(spark, folder, tables)
-    if not _exists(spark, f"{base}/_entries/_SUCCESS"):
-        responses, records, runs, pages, fetches = tables
-        entries = archive_entries(responses, records, runs, pages, fetches)
-        listing = write_archives(entries, shard_counts(records), _as_uri(base))
-        listing.write.mode("overwrite").parquet(f"{base}/_entries")
+    """Write the archives of the captures in ``folder`` to a new place; return it."""
+    responses, records, runs, pages, fetches = [table(spark, folder, n) for n in (
+        "oai_responses", "oai_records", "harvest_runs", "landing_pages", "file_fetches")]
+    base = f"{table_location(spark, 'harvest_archive', folder)}/{uuid.uuid4().hex}"
+    entries = archive_entries(responses, records, runs, pages, fetches)
+    write_archives(entries, shard_counts(records), _as_uri(base)).write.parquet(f"{base}/_entries")
     return base
 
 
@@ -227,33 +214,54 @@ def harvest_archive_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{base}/_entries").select("run_id", "identifier", "entry")
 
 
-def scan_archives(spark: SparkSession, base: str) -> DataFrame:
-    """Every file stored in the archives under ``base``: harvest, item, file name and bytes.
+def archives_under(spark: SparkSession, base: str) -> DataFrame:
+    """The zip files below ``base``: ``harvest`` (their path) and ``content``."""
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+            .option("pathGlobFilter", "*.zip").load(base).select(F.col("path").alias("harvest"), "content"))
 
-    Archives are listed with the ``binaryFile`` source and opened one per row on the
-    executors; each yields its entries as rows.
-    """
-    zips = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", "*.zip").load(base).select("path", "content"))
-    schema = T.StructType([T.StructField("run_id", T.LongType()), T.StructField("item", T.StringType()),
-                           T.StructField("name", T.StringType()), T.StructField("content", T.BinaryType())])
-
-    def explode_zips(pdfs):
-        for pdf in pdfs:
-            rows = []
-            for path, content in zip(pdf["path"], pdf["content"]):
-                run = int(path.split("run_id=")[1].split("/")[0])
-                with zipfile.ZipFile(io.BytesIO(bytes(content))) as zf:
-                    for info in zf.infolist():
-                        parts = info.filename.split("/", 1)
-                        item, name = (None, parts[0]) if len(parts) == 1 else (parts[0], parts[1])
-                        rows.append((run, item, name, zf.read(info)))
-            yield pd.DataFrame(rows, columns=["run_id", "item", "name", "content"])
 
-    return zips.mapInPandas(explode_zips, schema)
+def scan_archives(archives: DataFrame, batch_bytes: int = 16 << 20) -> DataFrame:
+    """Every file stored in zip archives (``harvest``, ``content``): harvest, item, file name,
+    size and bytes.
+
+    Files without a folder belong to the harvest and have a null ``item``. An archive or file
+    that cannot be read gives a row with the ``error`` and no content. Files are handed on in
+    batches of about ``batch_bytes``.
+    """
+    fields = T.StructType.fromDDL("harvest string, item string, name string, size long, content binary, error string")
+
+    def files(harvest: str, content) -> Iterator[tuple]:
+        try:
+            with zipfile.ZipFile(io.BytesIO(content)) as archive:
+                for info in archive.infolist():
+                    if info.is_dir():
+                        continue
+                    item, folder, name = info.filename.partition("/")
+                    item, name = (item, name) if folder else (None, item)
+                    try:
+                        data = archive.read(info)
+                        yield harvest, item, name, len(data), data, None
+                    except (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError) as e:
+                        yield harvest, item, name, None, None, str(e)
+        except (zipfile.BadZipFile, EOFError, ValueError) as e:
+            yield harvest, None, None, None, None, str(e)
+
+    def read(frames):
+        held, size = [], 0
+        for frame in frames:
+            for harvest, content in zip(frame["harvest"], frame["content"]):
+                for row in files(harvest, content if content is not None else b""):
+                    held.append(row)
+                    size += row[3] or 0
+                    if size >= batch_bytes:
+                        yield pd.DataFrame(held, columns=fields.names).astype({"size": "Int64"})
+                        held, size = [], 0
+        if held:
+            yield pd.DataFrame(held, columns=fields.names).astype({"size": "Int64"})
+
+    return archives.mapInPandas(read, fields)
 
 
 def harvest_scan_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Scan the stored harvest archives of the captures (written first if missing)."""
-    base = build_archives(spark, folder)
-    return scan_archives(spark, base).select("run_id", "item", "name", F.length("content").alias("size"), "content")
+    """Every file of the stored harvests, with those that cannot be read."""
+    return scan_archives(table(spark, folder, "stored_harvests").select(F.col("name").alias("harvest"), "content"))

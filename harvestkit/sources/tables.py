@@ -27,21 +27,6 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame, factor: int = 2) -> DataFrame:
-    """Give a Python-heavy stage enough tasks.
-
-    A large input is already split into many scan partitions and is returned as is;
-    a small input held in few files gets a round-robin split so every core works.
-    """
-    if df.isStreaming:
-        return df
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores * factor)
-
-
 def one_per_key(df: DataFrame, keys: list[str], salt_buckets: int = 1024) -> DataFrame:
     """Keep one row per key, for tables whose copies of a key are identical.
 

@@ -12,19 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestkit.functions.text import url_host
-from harvestkit.session import ship_package
 from harvestkit.operators.files import table_location
 from harvestkit.operators.records import ITEM_KEYS, VERSION_ORDER, usable_records
+from harvestkit.sources.tables import table
 
 
-def _stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    ship_package(spark)
-    pattern = f"{name}*.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", pattern)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder))
+def _stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000) -> DataFrame:
+    """The table as a stream, stored as one file or as a folder of part files."""
+    # As a pattern, since Spark takes any other path of a stream to be a folder.
+    path = f"{folder.rstrip('/')}/{name}.parque[t]"
+    schema = table(spark, folder, name).schema
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def _latest_version_dir(spark: SparkSession, base: str, before: int | None = None) -> str | None:
@@ -91,9 +89,10 @@ def fetch_status_stream(fetches: DataFrame) -> DataFrame:
                .when(~F.col("status").between(200, 299), "http_error")
                .when(F.coalesce(F.length("body"), F.lit(0)) == 0, "empty")
                .otherwise("file"))
-    rows = (fetches.dropDuplicates(["fetch_id"])
-            .select(url_host(F.col("url")).alias("host"), outcome.alias("outcome"),
-                    F.coalesce(F.length("body"), F.lit(0)).cast("bigint").alias("bytes"), "fetched_at"))
+    # Only what is counted goes on; bodies stay where they are read.
+    rows = (fetches.select("fetch_id", url_host(F.col("url")).alias("host"), outcome.alias("outcome"),
+                           F.coalesce(F.length("body"), F.lit(0)).cast("bigint").alias("bytes"), "fetched_at")
+            .dropDuplicates(["fetch_id"]))
     return rows.groupBy("host", "outcome").agg(
         F.count("*").alias("n_fetches"), F.sum("bytes").alias("total_bytes"),
         F.min("fetched_at").alias("first_at"), F.max("fetched_at").alias("last_at"))

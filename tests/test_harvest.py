@@ -126,7 +126,7 @@ def test_archive_layout_round_trip(spark, harvest_tables, tmp_path):
         if row.identifier is not None:
             item_dir = row.path.split("/")[0]
             assert row.path == f"{item_dir}/{row.entry}" and ".." not in row.path.split("/")
-    scanned = {(r.item, r.name): r.content for r in archive.scan_archives(spark, str(tmp_path)).collect()}
+    scanned = {(r.item, r.name): r.content for r in archive.scan_archives(archive.archives_under(spark, str(tmp_path))).collect()}
     oai_dc = [v for (item, name), v in scanned.items() if name == "oai_dc.xml"]
     assert oai_dc == [records.where("rec_id = 1").first().body.encode()]
     with zipfile.ZipFile(io.BytesIO(open(listing[0].archive.replace("file://", ""), "rb").read())) as zf:
@@ -165,3 +165,42 @@ def test_coverage_counts_are_nested(spark, data_dir):
     import os
     rows = harvest.file_coverage_job(spark, os.path.join(data_dir, "odd")).collect()
     assert rows and all(r.n_with_file <= r.n_with_page <= r.n_items for r in rows)
+
+
+RUNS = "run_id bigint, repo_id bigint, request_url string, started_at timestamp, finished_at timestamp, resume_of bigint, resume_token string"
+
+
+def test_chains_of_any_length_are_followed(spark):
+    runs = spark.createDataFrame([(n, 1, "u", at(n), at(n) if n == 70 else None, n - 1 if n else None, None) for n in range(71)], RUNS)
+    found = {(r.root_run_id, r.run_id) for r in harvest.run_chains(runs).collect()}
+    assert found == {(a, b) for a in range(70) for b in range(a, 71)}
+
+
+def test_a_run_resumed_twice_uses_the_first_answers(spark):
+    answer = lambda n, run, verb, body: (n, run, verb, f"https://repo.example.org/oai?verb={verb}", 200, body, None, at(n))
+    responses = spark.createDataFrame([
+        answer(1, 1, "Identify", identify("R", "r")), answer(2, 1, "ListMetadataFormats", list_formats(["oai_dc"])),
+        *[answer(2 + n, n, "ListIdentifiers", list_identifiers([(f"oai:r:{n}", "2020", (), False)])) for n in (1, 2, 3)]], RESPONSE_COLUMNS)
+    runs = spark.createDataFrame([(n, 1, "u", at(n), at(9) if n == 3 else None, n - 1 or None, None) for n in (1, 2, 3)], RUNS)
+    repositories = spark.createDataFrame([("u", "JOURNAL")], "base_url string, source_type string")
+    assert {r.run_id: r.status for r in harvest.run_status(responses, runs, repositories).collect()} == {1: "stopped", 2: "stopped", 3: "ok"}
+
+
+def test_hrefs_resolve_against_their_page(spark):
+    page = "https://a.org/x/y/page?z=1"
+    cases = {"../f": "https://a.org/x/f", "./f": "https://a.org/x/y/f", "?q": "https://a.org/x/y/page?q", "/f": "https://a.org/f",
+             "//b.org/f": "https://b.org/f", "http://c.org/": "http://c.org/", "http://[": "http://["}
+    rows = spark.createDataFrame([(h, page) for h in cases], "href string, page string")
+    assert {r.href: r.url for r in rows.select("href", harvest.resolve_href("href", "page").alias("url")).collect()} == cases
+
+
+def test_unreadable_archives_are_reported(spark):
+    sink = io.BytesIO()
+    with zipfile.ZipFile(sink, "w") as archive_file:
+        archive_file.writestr("identify.xml", "i")
+        archive_file.writestr("item/files/a b.pdf", "")
+    # Made up for the test: the second archive is cut off.
+    stored = spark.createDataFrame([("good", bytearray(sink.getvalue())), ("cut", bytearray(sink.getvalue()[:40])), ("none", None)], "harvest string, content binary")
+    rows = archive.scan_archives(stored, batch_bytes=1).collect()
+    assert {(r.harvest, r.item, r.name, r.size) for r in rows if r.error is None} == {("good", None, "identify.xml", 1), ("good", "item", "files/a b.pdf", 0)}
+    assert sorted(r.harvest for r in rows if r.error) == ["cut", "none"]

@@ -74,3 +74,8 @@ def test_spark_shredding_matches_the_document_parser(spark):
             assert got[i].elements is None
         else:
             assert [tuple(e)[:8] for e in got[i].elements] == [tuple(r[:8]) for r in rows]
+
+
+def test_ampersands_in_cdata_stay_as_they_are():
+    found = elements("<a>x & y<b><![CDATA[R & D &amp; more]]></b></a>")
+    assert [e["text"] for e in found] == ["x & y", "R & D &amp; more"]
