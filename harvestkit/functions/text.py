@@ -50,3 +50,14 @@ def header_value(headers: Column, name: str) -> Column:
     """Value of an HTTP header, matching its name case-insensitively."""
     lowered = F.map_filter(headers, lambda k, v: F.lower(k) == F.lit(name.lower()))
     return F.get(F.map_values(lowered), 0)
+
+
+def comparable_text(value: str) -> str:
+    """Unicode NFC, trimmed, white-space runs collapsed to one space; case is kept."""
+    return _SPACE_RUN.sub(" ", unicodedata.normalize("NFC", value).strip())
+
+
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def comparable_texts(values: pd.Series) -> pd.Series:
+    """``comparable_text`` of every text of a list."""
+    return values.map(lambda texts: [comparable_text(t) for t in texts], na_action="ignore")

@@ -214,3 +214,28 @@ AMBIGUOUS_VOCABULARY_LABELS_SQL = _NORMALISED_LABELS_SQL + """
 SELECT kind, label, count(DISTINCT term_id) AS n_terms, list_sort(list_distinct(list(term_id))) AS term_ids
 FROM l WHERE label <> '' GROUP BY kind, label HAVING count(DISTINCT term_id) >= 2
 """
+
+
+# --------------------------------------------------------------------------- terms to add
+
+def missing_vocabulary_terms(records: DataFrame, vocab: DataFrame) -> DataFrame:
+    """Harvested labels that no term of their kind has, with their use and usual spelling."""
+    fields = {"names": ("creator", "contributor"), "subjects": ("subject",), "affiliations": ("publisher",)}
+    items = current_items(usable_records(records), *[
+        F.concat(*[dcf.texts(F.col("dc"), e) for e in elements]).alias(kind) for kind, elements in fields.items()])
+    values = (items.select("repo_id", "identifier", F.inline(F.array(*[
+        F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("texts")) for kind in fields])))
+        .select("repo_id", "identifier", "kind", F.explode("texts").alias("spelling"))
+        .withColumn("label", normalise_label(F.col("spelling"))).where("label != ''").distinct())
+    missing = values.join(term_labels(vocab).select("kind", "label").distinct(), ["kind", "label"], "left_anti")
+    spellings = (missing.groupBy("kind", "label", "spelling").agg(F.count("*").alias("n"))
+                 .groupBy("kind", "label").agg(F.min_by("spelling", F.struct(-F.col("n"), "spelling")).alias("spelling")))
+    use = (missing.groupBy("kind", "label", "repo_id", "identifier").agg(F.lit(1).alias("n"))
+           .groupBy("kind", "label", "repo_id").agg(F.count("*").alias("n"))
+           .groupBy("kind", "label").agg(F.sum("n").alias("n_items"), F.count("*").alias("n_repositories")))
+    return spellings.join(use, ["kind", "label"])
+
+
+def missing_vocabulary_terms_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Names, subjects and organisations that curators may add to the vocabularies."""
+    return missing_vocabulary_terms(table(spark, folder, "oai_records"), table(spark, folder, "vocab_terms"))
