@@ -52,7 +52,7 @@ class TextEncoder:
     words whose ids are kept in memory.
     """
 
-    def __init__(self, path: str, remembered: int = 700_000):
+    def __init__(self, path: str, remembered: int = 350_000):
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         self._tokenize = self._tokenizer.model.tokenize

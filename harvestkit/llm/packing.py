@@ -57,7 +57,7 @@ class BestFit:
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, capacity: int = 1024,
-                   open_limit: int = 4096, rows: int = 2000) -> DataFrame:
+                   open_limit: int = 4096, rows: int = 1000) -> DataFrame:
     """Encode every text and place its ids in sequences of at most ``capacity`` ids.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Each document ends with

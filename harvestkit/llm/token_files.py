@@ -37,7 +37,7 @@ def _dictionary(uri: str) -> zstandard.ZstdCompressionDict:
         return zstandard.ZstdCompressionDict(f.read())
 
 
-def _ids_of(batch: pa.RecordBatch, vocabulary: str, end_id: int, rows: int = 2000) -> Iterator[np.ndarray]:
+def _ids_of(batch: pa.RecordBatch, vocabulary: str, end_id: int, rows: int = 1000) -> Iterator[np.ndarray]:
     end = np.array([end_id], "<u4")
     for at in range(0, batch.num_rows, rows):
         for ids in text_encoder(vocabulary).encode_batch(batch.column(1).slice(at, rows)):
