@@ -6,6 +6,9 @@ array of element structs (``functions.xml.ELEMENT_TYPE``).
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -81,3 +84,33 @@ def field_map(elements: Column, strip_ns: bool = True) -> Column:
         tags,
         F.transform(tags, lambda t: F.transform(F.filter(elements, lambda e: key(e) == t), lambda e: e["text"])),
     )
+
+
+def select_paths(elements: Column, paths: Sequence[str], ns: str) -> Column:
+    """The elements that each path selects, path by path, each in document order.
+
+    A path names elements from the outside in, such as ``abstract//p``: ``/`` leads to
+    children and ``//`` to elements at any depth. It may start anywhere in the document.
+    Names are those of namespace ``ns``; ``*`` is any element. ``elements`` must hold the
+    whole document. An element that two paths select comes twice.
+    """
+    uri = namespace_uri(ns)
+
+    def named(e: Column, name: str) -> Column:
+        return F.lit(True) if name == "*" else (e["name"] == name) & (e["ns"] == uri)
+
+    def inside(e: Column, outer: Column, deep: bool) -> Column:
+        return (e["pos"] > outer["pos"]) & (e["pos"] <= outer["last"]) if deep else e["parent"] == outer["pos"]
+
+    def within(outers: Column, name: str, deep: bool) -> Column:
+        return F.filter(elements, lambda e: named(e, name) & F.exists(outers, lambda outer: inside(e, outer, deep)))
+
+    def select(path: str) -> Column:
+        first, *steps = re.split("(//?)", path)
+        found = F.filter(elements, lambda e: named(e, first))
+        for link, name in zip(steps[::2], steps[1::2]):
+            found = within(found, name, link == "//")
+        return found
+
+    return F.concat(*[select(path) for path in paths])
+

@@ -82,11 +82,11 @@ def usable_condition() -> Column:
             & F.col("header").isNotNull())
 
 
-def usable_records(records: DataFrame) -> DataFrame:
-    """Usable Dublin Core records (not yet deduplicated on ``rec_id``)."""
-    dc_only = _with_body(records.where((F.col("prefix") == "oai_dc") & (F.col("status") == 200)),
-                         "rec_id", "run_id", "repo_id", "identifier", "prefix", "status", "fetched_at")
-    return shred_records(dc_only).where(usable_condition())
+def usable_records(records: DataFrame, prefix: str = "oai_dc") -> DataFrame:
+    """Usable records of one format (not yet deduplicated on ``rec_id``)."""
+    wanted = _with_body(records.where((F.col("prefix") == prefix) & (F.col("status") == 200)),
+                        "rec_id", "run_id", "repo_id", "identifier", "prefix", "status", "fetched_at")
+    return shred_records(wanted).where(usable_condition())
 
 
 def latest_versions(usable: DataFrame, *cols: str | Column) -> DataFrame:

@@ -1,10 +1,9 @@
-"""Fetching request URLs as a Spark job, and replaying captured responses.
+"""Fetching a table of requests as a Spark job.
 
-``fetch_responses`` runs over a table of requests: requests are grouped by host, so
-each host is one lane with its own pause between calls, and every partition opens
-one HTTP session. Protocol requests get a timeout and retries; a failure becomes an
-error row, so a task never fails on a bad server. The transport is injectable, so the
-same job runs against a live network, a fake in tests, or a stored capture.
+One host is one lane: all its requests go to one task, which pauses between them. Protocol
+requests are repeated while the server is busy. A bad server gives rows without a status, never
+a failed task. The web is a parameter: ``Network`` is the live one, ``RecordedReplies`` answers
+from a table, so that a harvest can be rehearsed without a network.
 """
 
 from __future__ import annotations
@@ -12,154 +11,195 @@ from __future__ import annotations
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable
+import uuid
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
+from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
+import pyarrow.dataset as ds
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql import types as T
 
 from harvestkit.functions.text import url_host
+from harvestkit.session import shared_dir
 from harvestkit.sources.tables import table
 
-RESPONSE_SCHEMA = T.StructType([
-    T.StructField("kind", T.StringType()),
-    T.StructField("run_id", T.LongType()),
-    T.StructField("url", T.StringType()),
-    T.StructField("attempts", T.IntegerType()),
-    T.StructField("status", T.IntegerType()),
-    T.StructField("headers", T.MapType(T.StringType(), T.StringType())),
-    T.StructField("body", T.BinaryType()),
-    T.StructField("error", T.StringType()),
-])
+BUSY = 503
+ANSWER_TYPE = "attempts int, status int, headers map<string,string>, body binary, error string, fetched_at timestamp"
+# Fetched rows are handed on when they hold this many bytes.
+BATCH_BYTES = 8 << 20
 
-# (url, timeout seconds) -> (status, headers, body, error)
-Transport = Callable[[str, float], tuple]
+# (status, headers, body, error); all but the error are None without an answer.
+Answer = tuple[int | None, dict | None, bytes | None, str | None]
 
 
-def http_transport(url: str, timeout: float):
-    """Plain HTTP(S) GET with certificate verification; HTTP errors keep their body."""
-    try:
-        with urllib.request.urlopen(url, timeout=timeout) as resp:
-            return resp.status, dict(resp.headers.items()), resp.read(), None
-    except urllib.error.HTTPError as exc:
-        return exc.code, dict(exc.headers.items()) if exc.headers else {}, exc.read(), None
-    except Exception as exc:
-        return None, None, None, f"{type(exc).__name__}: {exc}"
+class Network:
+    """The live web."""
+
+    now = staticmethod(time.time)
+    sleep = staticmethod(time.sleep)
+
+    def get(self, url: str, attempt: int, timeout: float) -> Answer:
+        """GET with certificate verification. HTTP errors are answers and keep their body."""
+        try:
+            try:
+                reply = urllib.request.urlopen(quote(url, safe="%/:=&?~#+!$,;'@()*[]"), timeout=timeout)
+            except urllib.error.HTTPError as error:
+                reply = error
+            with reply:
+                return reply.status, dict(reply.headers.items()), reply.read(), None
+        except Exception as error:  # whatever a server or an address can provoke
+            return None, None, None, f"{type(error).__name__}: {error}"
 
 
-def fetch_partition(rows: list[dict], transport: Transport, timeout: float, retries: int,
-                    pause: float, sleep: Callable[[float], None] = time.sleep) -> list[tuple]:
-    """Fetch one partition's requests in order, pausing between calls to the same host.
+class RecordedReplies:
+    """A table of replies in place of the web, with a clock that runs ahead instead of waiting.
+
+    The n-th attempt at a URL gets its n-th reply, later ones the last. A URL without replies
+    gets no answer, nor does a reply that took longer than the timeout.
+    """
 
-    Protocol requests (kind 'protocol' or 'record') are retried on network errors and
-    on 5xx answers up to ``retries`` extra times; pages and files are tried once.
+    def __init__(self, path: str):
+        self.path, self.replies, self.ahead = path, None, 0.0
+
+    @classmethod
+    def of(cls, replies: DataFrame) -> RecordedReplies:
+        """Store ``replies`` (reply_id, url, status, headers, body, error, seconds) sorted by URL
+        in small row groups, so that looking up one URL reads little."""
+        path = _new_folder(replies.sparkSession, "replies")
+        (replies.repartitionByRange("url").sortWithinPartitions("url", "reply_id")
+         .write.option("parquet.block.size", 1 << 20).parquet(path))
+        return cls(path)
+
+    def now(self) -> float:
+        return time.time() + self.ahead
+
+    def sleep(self, seconds: float) -> None:
+        self.ahead += seconds
+
+    def get(self, url: str, attempt: int, timeout: float) -> Answer:
+        if self.replies is None:
+            system, path = fs.FileSystem.from_uri(self.path if ":" in self.path else f"file://{self.path}")
+            self.replies = ds.dataset(path, filesystem=system, format="parquet")
+        found = sorted(self.replies.to_table(filter=ds.field("url") == url).to_pylist(), key=lambda r: r["reply_id"])
+        if not found:
+            return None, None, None, "unreachable"
+        reply = found[min(attempt, len(found)) - 1]
+        self.sleep(min(reply["seconds"] or 0, timeout))
+        if (reply["seconds"] or 0) > timeout:
+            return None, None, None, "timed out"
+        if reply["status"] is None:
+            return None, None, None, reply["error"] or "no answer"
+        return reply["status"], dict(reply["headers"] or {}), reply["body"], None
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> str:
+    return f"{shared_dir(spark)}/harvestkit/{purpose}/{uuid.uuid4().hex}"
+
+
+def fetch_in_turn(requests: Iterable[dict], web, timeout: float = 30.0, retries: int = 3, pause: float = 3.0,
+                  ) -> Iterator[tuple[dict, tuple]]:
+    """Each request with (attempts, status, headers, body, error, fetched_at).
+
+    Requests with ``protocol`` set are repeated after a 503, up to ``retries`` times. Two calls
+    to a host are ``pause`` seconds apart; the first waits too, as an earlier task may just have
+    called the host.
     """
-    out = []
-    last_call: dict[str, float] = {}
-    for row in rows:
-        host = row["host"]
-        tries = 1 + (retries if row["kind"] in ("protocol", "record") else 0)
-        result = (None, None, None, "not fetched")
-        attempts = 0
-        for _ in range(tries):
-            wait = pause - (time.monotonic() - last_call.get(host, -1e18))
+    started, last = web.now(), {}
+    for request in requests:
+        host, answer, attempts = urlsplit_host(request["url"]), None, 0
+        while attempts == 0 or (answer[0] == BUSY and request["protocol"] and attempts <= retries):
+            wait = last.get(host, started) + pause - web.now()
             if wait > 0:
-                sleep(wait)
+                web.sleep(wait)
             attempts += 1
-            result = transport(row["url"], timeout)
-            last_call[host] = time.monotonic()
-            status = result[0]
-            if status is not None and status < 500:
+            reply = web.get(request["url"], attempts, timeout)
+            last[host] = web.now()
+            if reply[0] is None and answer is not None:
+                break  # the busy reply stays the last answer
+            answer = reply
+        yield request, (attempts, *answer, last[host])
+
+
+def urlsplit_host(url: str) -> str:
+    """The host of a URL, '' where the address cannot be split."""
+    try:
+        return urlsplit(url).hostname or ""
+    except ValueError:
+        return ""
+
+
+def fetch_table(requests: DataFrame, web, read: Callable[[dict, tuple], tuple[tuple, list[dict]]] | None = None,
+                read_type: str = "", limit: int | None = None, **manners) -> DataFrame:
+    """Fetch ``requests`` (``url``, ``protocol`` and any other columns), adding the answer.
+
+    ``read(request, answer)`` gives the values of the columns ``read_type`` and the requests on
+    the same host that follow from the answer, which the lane fetches as well. A lane stops
+    after ``limit`` requests and leaves the rest for another call.
+    """
+    names = requests.columns
+    fields = ", ".join(filter(None, [ANSWER_TYPE, read_type]))
+    schema = T.StructType(requests.schema.fields + T.StructType.fromDDL(fields).fields)
+    arrow = to_arrow_schema(schema)
+
+    def lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        following: deque[dict] = deque()
+
+        def waiting() -> Iterator[dict]:
+            for batch in batches:
+                yield from batch.to_pylist()
+            while following:
+                yield following.popleft()
+
+        rows, size, done = [], 0, 0
+        for request, answer in fetch_in_turn(waiting(), web, **manners):
+            more, follow = read(request, answer) if read else ((), [])
+            following.extend(follow)
+            *reply, at = answer
+            rows.append((*[request[n] for n in names], *reply, int(at * 1e6), *more))
+            size, done = size + len(answer[3] or b""), done + 1
+            if size >= BATCH_BYTES:
+                yield _batch(rows, arrow)
+                rows, size = [], 0
+            if done == limit:
                 break
-        status, headers, body, error = result
-        out.append((row["kind"], row["run_id"], row["url"], attempts, status, headers, body, error))
-    return out
-
-
-def fetch_responses(requests: DataFrame, transport: Transport = http_transport, timeout: float = 30.0,
-                    retries: int = 3, pause: float = 3.0, partitions: int | None = None) -> DataFrame:
-    """Fetch every (kind, run_id, url) request; one response row per request."""
-    spark = requests.sparkSession
-    n = partitions or spark.sparkContext.defaultParallelism
-    keyed = (requests.select("kind", "run_id", "url").distinct()
-             .withColumn("host", url_host(F.col("url")))
-             .repartition(n, "host").sortWithinPartitions("host", "run_id", "url"))
-
-    def run(batches):
-        rows = []
-        for batch in batches:
-            rows.extend(batch.to_pylist())
-        fetched = fetch_partition(rows, transport, timeout, retries, pause)
-        cols = list(zip(*fetched)) if fetched else [[] for _ in range(8)]
-        arrays = [pa.array(cols[0], pa.string()), pa.array(cols[1], pa.int64()), pa.array(cols[2], pa.string()),
-                  pa.array(cols[3], pa.int32()), pa.array(cols[4], pa.int32()),
-                  pa.array([list(h.items()) if h is not None else None for h in cols[5]], pa.map_(pa.string(), pa.string())),
-                  pa.array(cols[6], pa.binary()), pa.array(cols[7], pa.string())]
-        yield pa.RecordBatch.from_arrays(arrays, schema=pa.schema([
-            ("kind", pa.string()), ("run_id", pa.int64()), ("url", pa.string()), ("attempts", pa.int32()),
-            ("status", pa.int32()), ("headers", pa.map_(pa.string(), pa.string())), ("body", pa.binary()),
-            ("error", pa.string())]))
-
-    return keyed.mapInArrow(run, RESPONSE_SCHEMA)
-
-
-def captured_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Every request a harvest made, rebuilt from the captures: protocol calls,
-    GetRecord calls, landing pages and files."""
-    runs = table(spark, folder, "harvest_runs").select("run_id", F.col("request_url").alias("base"))
-    protocol = table(spark, folder, "oai_responses").select(F.lit("protocol").alias("kind"), "run_id",
-                                                            F.col("request_url").alias("url"))
-    get_record = (table(spark, folder, "oai_records").select("run_id", "identifier", "prefix").join(runs, "run_id")
-                  .select(F.lit("record").alias("kind"), "run_id",
-                          F.concat("base", F.lit("?verb=GetRecord&identifier="), F.url_encode("identifier"),
-                                   F.lit("&metadataPrefix="), F.url_encode("prefix")).alias("url")))
-    pages = table(spark, folder, "landing_pages").select(F.lit("page").alias("kind"), "run_id", F.col("page_url").alias("url"))
-    files = table(spark, folder, "file_fetches").select(F.lit("file").alias("kind"), "run_id", "url")
-    return protocol.unionByName(get_record).unionByName(pages).unionByName(files).distinct()
-
-
-def captured_responses(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored responses as (kind, run_id, url, attempts, status, headers, body, error),
-    the last capture of each request answering it."""
-    runs = table(spark, folder, "harvest_runs").select("run_id", F.col("request_url").alias("base"))
-    empty = F.create_map().cast("map<string,string>")
-    parts = [
-        table(spark, folder, "oai_responses").select(
-            F.lit("protocol").alias("kind"), "run_id", F.col("request_url").alias("url"), "status", empty.alias("headers"),
-            F.encode("body", "UTF-8").alias("body"), "error", "fetched_at", F.col("resp_id").alias("id")),
-        table(spark, folder, "oai_records").join(runs, "run_id").select(
-            F.lit("record").alias("kind"), "run_id",
-            F.concat("base", F.lit("?verb=GetRecord&identifier="), F.url_encode("identifier"),
-                     F.lit("&metadataPrefix="), F.url_encode("prefix")).alias("url"),
-            "status", empty.alias("headers"), F.encode("body", "UTF-8").alias("body"), "error", "fetched_at",
-            F.col("rec_id").alias("id")),
-        table(spark, folder, "landing_pages").select(
-            F.lit("page").alias("kind"), "run_id", F.col("page_url").alias("url"), "status",
-            F.when(F.col("content_type").isNotNull(), F.create_map(F.lit("Content-Type"), F.col("content_type")))
-            .otherwise(empty).alias("headers"),
-            F.encode("html", "UTF-8").alias("body"), F.lit(None).cast("string").alias("error"), "fetched_at",
-            F.col("page_id").alias("id")),
-        table(spark, folder, "file_fetches").select(
-            F.lit("file").alias("kind"), "run_id", "url", "status", "headers", "body", "error", "fetched_at",
-            F.col("fetch_id").alias("id")),
-    ]
-    allr = parts[0]
-    for p in parts[1:]:
-        allr = allr.unionByName(p)
-    last = F.max_by(F.struct("status", "headers", "body", "error"), F.struct("fetched_at", "id"))
-    return (allr.groupBy("kind", "run_id", "url")
-            .agg(F.count_distinct("id").cast("int").alias("attempts"), last.alias("r"))
-            .select("kind", "run_id", "url", "attempts", "r.status", "r.headers", "r.body", "r.error"))
+        for _ in batches:
+            pass  # left for another call
+        if rows:
+            yield _batch(rows, arrow)
 
+    lanes = requests.sparkSession.sparkContext.defaultParallelism
+    # In hashed order the hosts of a lane alternate, so that their pauses overlap.
+    return (requests.repartition(lanes, url_host(F.col("url"))).sortWithinPartitions(F.xxhash64("url"))
+            .mapInArrow(lane, schema))
+
+
+def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    columns = [[list(v.items()) if isinstance(v, dict) else v for v in column] for column in zip(*rows)]
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
-def fetch_responses_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Every request of the captured harvests answered from the capture store.
 
-    The live job is ``fetch_responses(captured_requests(...), http_transport)``; here
-    the stored responses answer the same requests through a join, so the result is
-    reproducible without a network.
+def fetch_responses(requests: DataFrame, web=None, **manners) -> DataFrame:
+    """Fetch every URL of ``requests`` (request_id, kind, url) once, under its smallest
+    ``request_id``; kind 'oai' is a protocol request. Null URLs are left out.
+
+    The answers are written to the shared folder first, so reading the result again does not
+    fetch again.
     """
-    requests = captured_requests(spark, folder)
-    answers = captured_responses(spark, folder)
-    return requests.join(answers, ["kind", "run_id", "url"], "left").select(*[f.name for f in RESPONSE_SCHEMA.fields])
+    wanted = (requests.where(F.col("url").isNotNull()).groupBy("url")
+              .agg(F.min_by("kind", "request_id").alias("kind"), F.min("request_id").alias("request_id"))
+              .select("request_id", "kind", "url", F.coalesce(F.col("kind") == "oai", F.lit(False)).alias("protocol")))
+    path = _new_folder(requests.sparkSession, "responses")
+    fetched = fetch_table(wanted, web or Network(), **manners).drop("protocol")
+    fetched.write.parquet(path)
+    return requests.sparkSession.read.schema(fetched.schema).parquet(path)
+
+
+def fetch_responses_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every URL of ``fetch_requests`` fetched from the recorded web, ``web_replies``."""
+    return fetch_responses(table(spark, folder, "fetch_requests"),
+                           RecordedReplies.of(table(spark, folder, "web_replies"))).drop("fetched_at")

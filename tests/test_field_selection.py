@@ -78,3 +78,13 @@ def test_field_map_merges_namespaces_when_stripped(spark):
     row = df.select(dcf.field_map(els, True).alias("s"), dcf.field_map(els, False).alias("q")).first()
     assert row.s == {"title": ["T", "U"]}
     assert row.q == {f"{{{DC}}}title": ["T"], "{urn:other}title": ["U"]}
+
+
+def test_paths_select_by_place_and_keep_doubles(spark):
+    nlm = "http://dtd.nlm.nih.gov/publishing/2.3"
+    body = (f'<n:a xmlns:n="{nlm}" xmlns:o="urn:other"><n:name><n:x>no</n:x></n:name><n:contrib><n:name><n:x>1</n:x><o:y/></n:name>'
+            f'</n:contrib><n:abstract>t<n:p>2<n:i> 3 </n:i></n:p></n:abstract><o:abstract><n:p>no</n:p></o:abstract></n:a>')
+    df = shred_xml(spark.createDataFrame([(1, body), (2, "<a/>")], "id int, body string"))
+    chosen = df.select("id", dcf.select_paths(F.col("elements"), ["contrib/name/*", "abstract//*", "abstract/p"], "nlm").alias("c"))
+    got = {r.id: r.m for r in chosen.select("id", dcf.field_map(F.col("c"), False).alias("m")).collect()}
+    assert got == {1: {f"{{{nlm}}}x": ["1"], "{urn:other}y": [None], f"{{{nlm}}}p": ["2", "2"], f"{{{nlm}}}i": [" 3 "]}, 2: {}}

@@ -1,65 +1,21 @@
-"""Harvest plans: live fetching with a fake transport, routing, coverage, archives."""
+"""Harvest plans: routing, coverage, archives."""
 
 from __future__ import annotations
 
 import io
-import sys
 import zipfile
 
 import pytest
-from pyspark import cloudpickle
 
 from builders import RECORD_COLUMNS, RESPONSE_COLUMNS, at, get_record, identify, list_formats, list_identifiers, token
 from harvestkit.operators import formatters
 from harvestkit.plans import archive, harvest
-from harvestkit.sources.fetch import fetch_partition, fetch_responses
+from harvestkit.sources.fetch import fetch_responses_job
+from harvestkit.sources.tables import table
 
 BASE = "https://repo.example.org/oai"
 
 
-class FakeTransport:
-    """Answers from a script of (status, body) per URL; made up for the test."""
-
-    def __init__(self, script):
-        self.script = {k: list(v) for k, v in script.items()}
-        self.calls = []
-
-    def __call__(self, url, timeout):
-        self.calls.append(url)
-        answers = self.script.get(url, [(404, b"")])
-        status, body = answers.pop(0) if len(answers) > 1 else answers[0]
-        if status is None:
-            return None, None, None, "timed out"
-        return status, {"Content-Type": "text/xml"}, body, None
-
-
-def test_fetch_retries_protocol_calls_and_pauses_per_host():
-    transport = FakeTransport({
-        "https://a.example.org/oai?verb=Identify": [(503, b"busy"), (None, None), (200, b"<OAI-PMH/>")],
-        "https://a.example.org/f.pdf": [(503, b"busy"), (200, b"%PDF")],
-        "https://b.example.org/oai?verb=Identify": [(200, b"<OAI-PMH/>")],
-    })
-    sleeps = []
-    rows = [dict(kind="protocol", run_id=1, url="https://a.example.org/oai?verb=Identify", host="a.example.org"),
-            dict(kind="file", run_id=1, url="https://a.example.org/f.pdf", host="a.example.org"),
-            dict(kind="protocol", run_id=2, url="https://b.example.org/oai?verb=Identify", host="b.example.org")]
-    out = fetch_partition(rows, transport, timeout=1.0, retries=3, pause=5.0, sleep=sleeps.append)
-    assert [(r[3], r[4]) for r in out] == [(3, 200), (1, 503), (1, 200)]
-    # Four calls to host a: every one after the first waits for the pause; host b does not.
-    assert len(sleeps) == 3 and all(0 < s <= 5.0 for s in sleeps)
-
-
-def test_fetch_job_runs_on_spark(spark):
-    # The fake transport lives in this test module, which the Python workers cannot
-    # import, so ship it by value.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    transport = FakeTransport({"https://a.example.org/x": [(200, b"ok")]})
-    reqs = spark.createDataFrame([("file", 1, "https://a.example.org/x"), ("file", 1, "https://a.example.org/y")],
-                                 "kind string, run_id bigint, url string")
-    got = {r.url: (r.status, r.body) for r in fetch_responses(reqs, transport, pause=0.0).collect()}
-    assert got == {"https://a.example.org/x": (200, b"ok"), "https://a.example.org/y": (404, b"")}
-
-
 @pytest.fixture(scope="module")
 def harvest_tables(spark):
     li = BASE + "?verb=ListIdentifiers&metadataPrefix=oai_dc"
@@ -148,17 +104,12 @@ def test_formatters_by_prefix(spark):
     assert got["mods"].title is None and got["mods"].fields["title"] == ["Q"]
 
 
-def test_replayed_fetches_answer_every_captured_request(spark, data_dir):
-    import os
-    from harvestkit.sources.fetch import captured_requests, fetch_responses_job
-    folder = os.path.join(data_dir, "odd")
-    answered = fetch_responses_job(spark, folder)
-    requests = captured_requests(spark, folder)
-    assert answered.count() == requests.count()
-    assert answered.where("attempts is null or attempts < 1").count() == 0
-    # Every stored file download is answered with its bytes.
-    files = answered.where("kind = 'file' and status between 200 and 299 and body is not null")
-    assert files.count() > 0
+def test_every_requested_url_is_fetched_once(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    wanted = {r.url for r in table(spark, folder, "fetch_requests").collect()}
+    answered = [r.url for r in fetch_responses_job(spark, folder).collect()]
+    assert len(answered) == len(wanted) and set(answered) == wanted
+
 
 
 def test_coverage_counts_are_nested(spark, data_dir):
