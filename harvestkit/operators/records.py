@@ -248,20 +248,15 @@ def monthly_datestamp_activity_job(spark: SparkSession, folder: str) -> DataFram
 
 # --------------------------------------------------------------------------- raw storage
 
-def store_raw_records(records: DataFrame, path: str, buckets_per_repository: int = 4) -> None:
+def store_raw_records(records: DataFrame, path: str) -> None:
     """Write captures once per rec_id, partitioned by repo_id, replacing only the
     partitions present in the input.
 
-    Copies are removed without gathering a key's copies in one task
-    (``one_per_key``); rows are then spread over (repo_id, bucket of rec_id), so each
-    task writes one repository folder and a repository with a third of all rows
-    still spans ``buckets_per_repository`` tasks.
+    Copies are removed without gathering a key's copies in one task (``one_per_key``).
+    Rebalancing then gathers small repositories' rows in few files and spreads a large
+    repository over as many tasks as its size asks for.
     """
-    bucket = F.pmod(F.xxhash64("rec_id"), F.lit(buckets_per_repository))
-    (one_per_key(records, ["rec_id"])
-     .withColumn("_bucket", bucket)
-     .repartition("repo_id", "_bucket")
-     .drop("_bucket")
+    (one_per_key(records, ["rec_id"]).hint("rebalance", "repo_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("repo_id").parquet(path))
 

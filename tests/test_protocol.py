@@ -143,3 +143,20 @@ def test_record_requests_pair_every_item_with_every_format(spark, data_dir):
     formats = P.metadata_formats(responses).groupBy("run_id").agg(F.count("*").alias("formats"))
     expected = items.join(formats, "run_id").select("run_id", (F.col("items") * F.col("formats")).alias("count"))
     assert sorted(map(tuple, pairs.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_missing_entries_lose_exactly_the_stored_record(spark, responses):
+    from builders import RECORD_COLUMNS, get_record, oai_error
+    rows = [(1, 1, 7, "i1", "oai_dc", 200, get_record("i1", "2020-01-01", [("title", "A")]), None, at(10)),
+            (2, 1, 7, "i2", "oai_dc", 200, oai_error("idDoesNotExist"), None, at(11)),
+            (3, 1, 7, "i3", "oai_dc", 503, "<html/>", None, at(12))]
+
+    def missing(records):
+        found = H.missing_entries(responses, spark.createDataFrame(records, RECORD_COLUMNS)).where("run_id = 1").collect()
+        assert len(found) == len(set(found))
+        return {(r.identifier, r.prefix) for r in found}
+
+    before = missing(rows)
+    assert len(before) == 5 and ("i1", "oai_dc") not in before and {("i2", "oai_dc"), ("i3", "oai_dc")} < before
+    deleted = (4, 1, 7, "i2", "oai_dc", 200, get_record("i2", "2020-01-01", deleted=True), None, at(13))
+    assert before - missing([*rows, deleted]) == {("i2", "oai_dc")}
