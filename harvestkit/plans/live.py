@@ -89,8 +89,10 @@ def failed_endpoints(captures: DataFrame) -> DataFrame:
 
 
 def next_requests(queue: DataFrame, captures: DataFrame) -> DataFrame:
-    """What the captures so far call for and do not hold yet, once per endpoint and URL."""
-    endpoints = queue.select("endpoint_id", "base_url", "source_type").where(F.col("base_url").isNotNull()).distinct()
+    """What the captures so far call for and do not hold yet, once per endpoint and URL.
+    Endpoints without an id or a base URL are left out."""
+    endpoints = (queue.select("endpoint_id", "base_url", "source_type")
+                 .where(F.col("endpoint_id").isNotNull() & F.col("base_url").isNotNull()).distinct())
     described = F.array(*[F.struct(F.lit(verb).alias("kind"), F.lit(f"?verb={verb}{arguments}").alias("query"))
                           for verb, arguments in DESCRIPTION.items()])
     starts = (endpoints.select("endpoint_id", "base_url", F.inline(described))

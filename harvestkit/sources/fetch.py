@@ -69,9 +69,10 @@ class RecordedReplies:
     @classmethod
     def of(cls, replies: DataFrame) -> RecordedReplies:
         """Store ``replies`` (reply_id, url, status, headers, body, error, seconds) sorted by URL
-        in small row groups, so that looking up one URL reads little."""
+        in small row groups, so that looking up one URL reads little. Repeated rows count once."""
         path = _new_folder(replies.sparkSession, "replies")
-        (replies.repartitionByRange("url").sortWithinPartitions("url", "reply_id")
+        (replies.where(F.col("url").isNotNull() & F.col("reply_id").isNotNull()).dropDuplicates(["url", "reply_id"])
+         .repartitionByRange("url").sortWithinPartitions("url", "reply_id")
          .write.option("parquet.block.size", 1 << 20).parquet(path))
         return cls(path)
 

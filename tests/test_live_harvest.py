@@ -115,7 +115,7 @@ def recorded(spark):
 
 
 def test_stopped_harvest_goes_on_without_repeats(spark, recorded, tmp_path):
-    queue = spark.createDataFrame([(1, GOOD, "REPOSITORY"), (2, BAD, "REPOSITORY"), (3, None, None)], QUEUE)
+    queue = spark.createDataFrame([(1, GOOD, "REPOSITORY"), (2, BAD, "REPOSITORY"), (3, None, None), (None, GOOD, None)], QUEUE)
 
     class Stopping(RecordedReplies):
         def get(self, url, attempt, timeout):
