@@ -22,7 +22,8 @@ _FORMATS = {
     "card": r"[0-9](?:[\x20-]?[0-9]){12,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-_IDENTIFIER = r"(?<![A-Za-z0-9._@+-])(?=[A-Za-z._@+-]*+[0-9])[A-Za-z0-9][A-Za-z0-9._@+-]{5,}+"
+# Full stops behind an identifier end a sentence and are no part of it.
+_IDENTIFIER = r"(?<![A-Za-z0-9._@+-])(?=[A-Za-z._@+-]*+[0-9])[A-Za-z0-9][A-Za-z0-9._@+-]{4,}[A-Za-z0-9_@+-]"
 # A key in hexadecimal digits: no format of personal data, but known to be private.
 _KEY = r"^(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]{32,}$"
 _MATCHES = "array<struct<start:int,end:int,value:string,before:string>>"
@@ -58,11 +59,19 @@ def matches(text: Column, pattern: str) -> Column:
     return F.aggregate(F.filter(pieces, lambda p: p["value"].isNotNull()), start, step, lambda end: end["found"])
 
 
+def _phrase(before: Column) -> Column:
+    """The last two words of a text, digits as 0."""
+    return F.regexp_replace(F.regexp_replace(F.regexp_extract(
+        F.lower(before), r"(?:^|\s)((?:\S{1,20}\s+)?\S{1,20}\s*)$", 1), r"[0-9]", "0"), r"\s+", " ")
+
+
 def known_formats(text: Column) -> Column:
-    """Spans (``kind`` as a place in KINDS, ``start``, ``end``) of data in a known format."""
+    """Data in a known format: ``kind`` as a place in KINDS, ``start``, ``end``, ``value`` and
+    the ``phrase`` before it, which reaches back to the last identifier at most."""
     return F.concat(*[F.transform(
         F.filter(matches(text, pattern), lambda m: _valid(kind, m["value"])),
-        lambda m: F.struct(F.lit(n).alias("kind"), m["start"].alias("start"), m["end"].alias("end")))
+        lambda m: F.struct(F.lit(n).alias("kind"), m["start"].alias("start"), m["end"].alias("end"), m["value"].alias("value"),
+                           _phrase(F.element_at(F.split(m["before"], _IDENTIFIER), -1)).alias("phrase")))
         for n, (kind, pattern) in enumerate(_FORMATS.items())])
 
 
@@ -100,17 +109,19 @@ def find_personal_data(docs: DataFrame, keep: list[str]) -> DataFrame:
     told apart by id and text, so repeated rows get the same spans.
     """
     text = F.coalesce("text", F.lit(""))
-    phrase = lambda before: F.regexp_replace(F.regexp_replace(F.regexp_extract(
-        F.lower(before), r"(?:^|\s)((?:\S{1,20}\s+)?\S{1,20}\s*)$", 1), r"[0-9]", "0"), r"\s+", " ")
-    value = F.col("seen.value")
     staged = written(docs.select(
-        F.struct(*keep).alias("doc"), F.xxhash64("doc_id", "text").alias("_row"), known_formats(text).alias("known"),
+        F.struct(*keep).alias("doc"), F.xxhash64("doc_id", "text").alias("_row"), known_formats(text).alias("_known"),
         F.transform(matches(text, _IDENTIFIER), lambda m: F.struct(
-            m["start"].alias("start"), m["end"].alias("end"), m["value"].alias("value"), phrase(m["before"]).alias("phrase"))).alias("_seen")),
-        "personal-data")
-    seen = staged.select("_row", "known", F.explode("_seen").alias("seen")).where("seen.phrase != ''")
-    is_seed = value.rlike(_KEY) | F.exists("known", lambda k: (k["start"] <= F.col("seen.start")) & (k["end"] >= F.col("seen.end")))
-    phrases = written(telling_phrases(seen.select("seen.phrase", "seen.value", is_seed.alias("seed"))), "telling-phrases")
+            m["start"].alias("start"), m["end"].alias("end"), m["value"].alias("value"), _phrase(m["before"]).alias("phrase"))).alias("_seen")),
+        "personal-data").withColumn("known", F.transform("_known", lambda k: F.struct(
+            k["kind"].alias("kind"), k["start"].alias("start"), k["end"].alias("end"))))
+    # Known data teach their phrases; identifiers that are a part of them are not looked at again.
+    is_key = F.col("seen.value").rlike(_KEY)
+    seen = (staged.select("_row", "known", F.explode("_seen").alias("seen")).where("seen.phrase != ''")
+            .where(is_key | ~F.exists("known", lambda k: (k["start"] < F.col("seen.end")) & (F.col("seen.start") < k["end"]))))
+    taught = staged.select(F.explode("_known").alias("seen")).where("seen.phrase != ''")
+    phrases = written(telling_phrases(seen.select("seen.phrase", "seen.value", is_key.alias("seed")).unionByName(
+        taught.select("seen.phrase", "seen.value", F.lit(True).alias("seed")))), "telling-phrases")
     found = written(seen.select("_row", "seen.phrase", "seen.start", "seen.end").join(phrases, "phrase", "left_semi")
                     .groupBy("_row").agg(F.collect_set(F.struct(F.lit(len(KINDS) - 1).alias("kind"), "start", "end")).alias("_found")),
                     "found-identifiers")

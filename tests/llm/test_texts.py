@@ -116,6 +116,19 @@ def test_personal_data_is_found_and_redacted(spark):
     assert find_personal_data(docs(spark, []), ["doc_id"]).collect() == []
 
 
+def test_known_data_of_every_format_teach_their_phrase(spark):
+    # Addresses and numbers are made up for the test.
+    known = {"write to": [f"{n}@example.org" for n in ("anna", "ben", "cleo", "dora", "emil")],
+             "now call": [f"+49 (0)30 12345{n}" for n in range(10, 15)],
+             "she paid": ["4111 1111 1111 1111", "5555 5555 5555 4444", "4012 8888 8888 1881", "5105 1051 0510 5100", "4222 2222 2222 2220"],
+             "server at": [f"10.20.30.{n}." for n in range(5)]}
+    texts = [f"please {phrase} {value}" for phrase, values in known.items() for value in values]
+    new = [f"please {phrase} EMP-20391." for phrase in known] + ["please order EMP-20391."]
+    rows = {r.doc.doc_id: r for r in find_personal_data(docs(spark, texts + new), ["doc_id"]).collect()}
+    found = [[(s.kind, text[s.start:s.end]) for s in rows[len(texts) + i].spans] for i, text in enumerate(new)]
+    assert found == [[(4, "EMP-20391")]] * 4 + [[]]
+
+
 def test_pipeline_stages_keep_clean_documents(spark, tmp_path):
     item = " ".join(words(50, 30))
     texts = [" ".join(words(s, 90)) for s in range(40)]
