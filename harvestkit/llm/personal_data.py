@@ -85,18 +85,19 @@ def telling_phrases(seen: DataFrame, least_values: int = 5, confidence: float =
     ``confidence`` after ``rounds`` rounds.
     """
     edges = seen.groupBy("phrase", "value").agg(F.bool_or("seed").alias("seed"))
-    common = edges.groupBy("phrase").agg(F.count("*").alias("n"), F.bool_or("seed").alias("any")).where((F.col("n") >= least_values) & F.col("any"))
-    edges = written(edges.join(common.select("phrase"), "phrase", "left_semi")
-                    .withColumn("score", F.col("seed").cast("double")), "phrase-values")
-    phrases = None
-    for number in range(rounds):
-        phrases = edges.groupBy("phrase").agg(F.avg("score").alias("sure"))
-        if number < rounds - 1:
-            doubt = F.when(F.col("sure") >= confidence, F.log(F.greatest(1 - F.col("sure"), F.lit(1e-9)))).otherwise(0.0)
-            values = (edges.join(phrases, "phrase").groupBy("value").agg((1 - F.exp(F.sum(doubt))).alias("found")))
-            edges = written(edges.join(values, "value").select(
-                "phrase", "value", "seed", F.when(F.col("seed"), 1.0).otherwise(F.col("found")).alias("score")), "phrase-values")
-    return phrases.where(F.col("sure") >= confidence).select("phrase")
+    phrases = written(edges.groupBy("phrase").agg(F.count("*").alias("n"), F.count_if("seed").alias("seeds"))
+                      .where(F.col("n") >= least_values), "phrases")
+    open_edges = written(edges.where(~F.col("seed")).join(phrases, "phrase"), "phrase-values")
+    sure = phrases.select("phrase", (F.col("seeds") / F.col("n")).alias("sure")).where(F.col("sure") >= confidence)
+    for _ in range(rounds - 1):
+        # Only phrases that share a value with a confident one can gain; the others keep their score.
+        sure = written(sure, "telling-phrases")
+        doubt = F.log(F.greatest(1 - F.col("sure"), F.lit(1e-9)))
+        values = open_edges.join(sure, "phrase").groupBy("value").agg((1 - F.exp(F.sum(doubt))).alias("found"))
+        gained = open_edges.join(values, "value").groupBy("phrase").agg(
+            ((F.max("seeds") + F.sum("found")) / F.max("n")).alias("sure")).where(F.col("sure") >= confidence)
+        sure = sure.unionByName(gained).groupBy("phrase").agg(F.max("sure").alias("sure"))
+    return sure.select("phrase")
 
 
 def find_personal_data(docs: DataFrame, keep: list[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from xxhash import xxh64_intdigest
 import corpus_pipeline
 from harvestkit.llm.decontamination import contaminated, tile, without_benchmark
 from harvestkit.llm.language import identify_languages, learn_languages
-from harvestkit.llm.personal_data import find_personal_data, redact
+from harvestkit.llm.personal_data import find_personal_data, redact, telling_phrases
 from harvestkit.llm.quality import judge
 from harvestkit.llm.simhash import fingerprint, near_duplicates
 
@@ -129,6 +129,14 @@ def test_known_data_of_every_format_teach_their_phrase(spark):
     assert found == [[(4, "EMP-20391")]] * 4 + [[]]
 
 
+def test_found_identifiers_support_phrases_without_known_data(spark):
+    seen = [("secret", f"key{n}", True) for n in range(81)] + [("secret", f"id{n}", False) for n in range(9)]
+    seen += [("for client", f"id{n}", False) for n in range(10)] + [("order", f"no{n}", False) for n in range(9)] + [("order", "id1", False)]
+    seen += [("rare", f"id{n}", False) for n in range(4)]
+    phrases = telling_phrases(spark.createDataFrame(seen, "phrase string, value string, seed boolean"))
+    assert sorted(r.phrase for r in phrases.collect()) == ["for client", "secret"]
+
+
 def test_pipeline_stages_keep_clean_documents(spark, tmp_path):
     item = " ".join(words(50, 30))
     texts = [" ".join(words(s, 90)) for s in range(40)]
