@@ -67,9 +67,10 @@ def thresholds(measured: DataFrame, least_documents: int = 100, spread: float =
     """Limits of every measure per ``lang`` and ``source``.
 
     A limit lies ``spread`` interquartile ranges beyond the quartile, and further by the
-    measure's least distance. Groups under ``least_documents`` take the limits of their
-    language, and small languages those of the corpus; sketches merge, so no document is
-    read again for that.
+    measure's least distance. A source may be stricter than its language but never laxer, as
+    one with many bad documents would otherwise pass them as its norm. Groups under
+    ``least_documents`` take the limits of their language, and small languages those of the
+    corpus; sketches merge, so no document is read again for that.
     """
     values = measured.where("n_words > 0").select("lang", "source", *[F.expr(v).alias(m) for m, (v, _) in _MEASURES.items()])
     merged = [F.expr(f"kll_merge_agg_double({m})").alias(m) for m in _MEASURES]
@@ -90,8 +91,11 @@ def thresholds(measured: DataFrame, least_documents: int = 100, spread: float =
     if widest is None:
         return own.select("lang", "source", "limits")
     corpus = F.struct(*[F.lit(v).cast("double").alias(k) for k, v in widest.limits.asDict().items()])
+    bounded = F.struct(*[c for m in _MEASURES for c in (
+        F.greatest(f"limits.{m}_low", f"_limits.{m}_low").alias(f"{m}_low"),
+        F.least(f"limits.{m}_high", f"_limits.{m}_high").alias(f"{m}_high"))])
     return own.join(wider, F.col("lang").eqNullSafe(F.col("_lang"))).select("lang", "source", F.when(
-        F.col("n") >= least_documents, F.col("limits")).when(F.col("_n") >= least_documents, F.col("_limits")).otherwise(corpus).alias("limits"))
+        F.col("n") >= least_documents, bounded).when(F.col("_n") >= least_documents, F.col("_limits")).otherwise(corpus).alias("limits"))
 
 
 def judge(docs: DataFrame, keep: list[str]) -> DataFrame:

@@ -99,6 +99,13 @@ def test_quality_counts_and_verdicts(spark):
     assert judge(docs(spark, []), ["doc_id"]).collect() == []
 
 
+def test_a_source_with_many_bad_documents_sets_no_norm(spark):
+    good = [" ".join(words(s, 80)) for s in range(400)]
+    rows = [(i, " ".join(w + "###" for w in t.split()) if i < 45 else t, "en", "bad" if i < 150 else "good") for i, t in enumerate(good)]
+    judged = judge(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), ["doc_id"]).collect()
+    assert {r.doc.doc_id for r in judged if not r.kept} == set(range(45))
+
+
 def test_personal_data_is_found_and_redacted(spark):
     # Addresses, numbers and keys are made up for the test.
     keys = [f"{i:032x}"[::-1] + "a1" for i in range(1, 12)]
