@@ -11,6 +11,7 @@ import base64
 import gzip
 import hashlib
 import io
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -21,12 +22,14 @@ from harvestkit.llm.storage import create_file, new_folder, open_file, written
 from harvestkit.sources.tables import table
 
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_PART_FIELDS = [("record_id", pa.string()), ("type", pa.string()), ("refers_to", pa.string()), ("url", pa.string()),
-                ("digest", pa.string()), ("segment", pa.int32()), ("total", pa.int64()), ("block", pa.binary())]
-_PARTS = "record_id string, type string, refers_to string, url string, digest string, segment int, total long, block binary"
-_RECORD_FIELDS = [("record_id", pa.string()), ("record_type", pa.string()), ("refers_to", pa.string()), ("url", pa.string()),
+_PART_FIELDS = [("record_id", pa.string()), ("page_id", pa.string()), ("type", pa.string()), ("refers_to", pa.string()),
+                ("refers_to_page", pa.string()), ("url", pa.string()), ("digest", pa.string()), ("segment", pa.int32()), ("total", pa.int64()), ("block", pa.binary())]
+_PARTS = ("record_id string, page_id string, type string, refers_to string, refers_to_page string, url string, "
+          "digest string, segment int, total long, block binary")
+_RECORD_FIELDS = [("record_id", pa.string()), ("page_id", pa.string()), ("record_type", pa.string()), ("refers_to", pa.string()),
+                  ("refers_to_page", pa.string()), ("url", pa.string()),
                   ("payload", pa.binary()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("error", pa.string())]
-_RECORDS = ("record_id string, record_type string, refers_to string, url string, payload binary, "
+_RECORDS = ("record_id string, page_id string, record_type string, refers_to string, refers_to_page string, url string, payload binary, "
             "payload_bytes long, payload_digest string, error string")
 
 
@@ -64,25 +67,31 @@ def _record(headers: dict, block: bytes) -> bytes:
     return gzip.compress(head + block + b"\r\n\r\n", 6, mtime=0)
 
 
-def _page_records(page_id, url: str | None, html: str | None, refers_to, date: str, segment_bytes: int) -> Iterator[bytes]:
+def _new_id() -> str:
+    return f"<urn:uuid:{uuid.uuid4()}>"
+
+
+def _response(name: str, page_id, url: str | None, html: str | None, date: str, segment_bytes: int) -> Iterator[bytes]:
     payload = (html or "").encode("utf-8", "replace")
-    name = f"<urn:page:{'' if page_id is None else page_id}>"
-    headers = {"WARC-Type": "response", "WARC-Record-ID": name, "WARC-Date": date, "WARC-Target-URI": url,
-               "WARC-Payload-Digest": f"sha1:{payload_digest(payload)}", "Content-Type": "application/http; msgtype=response"}
-    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
-    if refers_to is not None:
-        yield _record(headers | {"WARC-Type": "revisit", "WARC-Profile": _PROFILE, "WARC-Refers-To": f"<urn:page:{refers_to}>"},
-                      http + b"Content-Length: %d\r\n\r\n" % len(payload))
-        return
-    block = http + b"Transfer-Encoding: chunked\r\n\r\n" + chunked(payload)
+    block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n" + chunked(payload)
     parts = [block[i:i + segment_bytes] for i in range(0, len(block), segment_bytes)]
-    yield _record(headers | {"WARC-Segment-Number": 1 if len(parts) > 1 else None}, parts[0])
+    yield _record({"WARC-Type": "response", "WARC-Record-ID": name, "Page-ID": page_id, "WARC-Date": date, "WARC-Target-URI": url,
+                   "WARC-Payload-Digest": f"sha1:{payload_digest(payload)}", "Content-Type": "application/http; msgtype=response",
+                   "WARC-Segment-Number": 1 if len(parts) > 1 else None}, parts[0])
     for number, part in enumerate(parts[1:], 2):
-        yield _record({"WARC-Type": "continuation", "WARC-Record-ID": f"{name[:-1]}:{number}>", "WARC-Date": date,
+        yield _record({"WARC-Type": "continuation", "WARC-Record-ID": _new_id(), "WARC-Date": date,
                        "WARC-Segment-Origin-ID": name, "WARC-Segment-Number": number,
                        "WARC-Segment-Total-Length": len(block) if number == len(parts) else None}, part)
 
 
+def _revisit(page_id, url: str | None, size: int, digest: str, refers_to: str, refers_to_page, date: str) -> bytes:
+    return _record({"WARC-Type": "revisit", "WARC-Record-ID": _new_id(), "Page-ID": page_id, "WARC-Date": date, "WARC-Target-URI": url,
+                    "WARC-Payload-Digest": f"sha1:{base64.b32encode(bytes.fromhex(digest)).decode()}",
+                    "Content-Type": "application/http; msgtype=response", "WARC-Profile": _PROFILE,
+                    "WARC-Refers-To": refers_to, "Refers-To-Page-ID": refers_to_page},
+                   b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % size)
+
+
 def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, segment_bytes: int = 32768,
                    file_bytes: int = 1 << 30, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
     """Write one record per page (``page_id``, ``url``, ``html``) and list the archives.
@@ -90,32 +99,54 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, segment_
     Of pages with equal payloads of at least ``least_bytes``, that with the largest id is
     stored as a response; the others become revisits that refer to it. A null html is an
     empty payload and a null url is left out. Pages without an id are always responses.
-    Rows that repeat an id and its payload are written each.
+    Rows that repeat an id and its payload are written each. Every record has a name of its
+    own; the page's id is a header beside it.
     """
-    digest = F.sha1(F.coalesce("html", F.lit("")))
-    keys = (pages.where(F.octet_length(F.coalesce("html", F.lit(""))) >= least_bytes)
-            .select("page_id", digest.alias("digest")))
-    newest = keys.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
-    revisits = written(keys.join(newest, "digest").where("page_id < refers_to").distinct(), "revisits")
-    named = pages.select("page_id", "url", "html", digest.alias("digest")).join(revisits, ["page_id", "digest"], "left")
-
-    def write(batches):
-        uri = out = None
-        for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns)):
-                if out is None:
-                    uri, out = create_file(folder, ".warc.gz")
-                for record in _page_records(*row, date, segment_bytes):
-                    out.write(record)
-                if out.tell() >= file_bytes:
-                    out.close()
-                    yield pa.record_batch([[uri]], ["file"])
-                    out = None
-        if out is not None:
-            out.close()
-            yield pa.record_batch([[uri]], ["file"])
-
-    return written(named.select("page_id", "url", "html", "refers_to").mapInArrow(write, "file string"), "archive-list")
+    html = F.coalesce("html", F.lit(""))
+    keys = pages.select("page_id", "url", F.octet_length(html).alias("size"), F.sha1(html).alias("digest")).where(F.col("size") >= least_bytes)
+    newest = keys.groupBy("digest").agg(F.max("page_id").alias("refers_to_page"), F.count("*").alias("n")).where("n > 1").drop("n")
+    revisits = written(keys.join(newest, "digest").where("page_id < refers_to_page"), "revisits")
+    responses = pages.select("page_id", "url", "html", F.sha1(html).alias("digest")).join(
+        revisits.select("page_id", "digest").distinct(), ["page_id", "digest"], "left_anti")
+
+    def write(records):
+        """Write what ``records`` gives for each row, and list each file with the digests and
+        names of its responses that have a page id."""
+        def run(batches):
+            uri = out = None
+            for batch in batches:
+                named = []
+                for row in zip(*(c.to_pylist() for c in batch.columns)):
+                    if out is None:
+                        uri, out = create_file(folder, ".warc.gz")
+                        named.append((uri, None, None))
+                    digest, name, parts = records(*row)
+                    for part in parts:
+                        out.write(part)
+                    if digest is not None:
+                        named.append((None, digest, name))
+                    if out.tell() >= file_bytes:
+                        out.close()
+                        out = None
+                if named:
+                    yield pa.record_batch([pa.array(c, pa.string()) for c in zip(*named)], ["file", "digest", "name"])
+            if out is not None:
+                out.close()
+        return run
+
+    def response(page_id, url, html, digest):
+        name = _new_id()
+        return None if page_id is None else digest, name, _response(name, page_id, url, html, date, segment_bytes)
+
+    def revisit(page_id, url, size, digest, refers_to, refers_to_page):
+        return None, None, [_revisit(page_id, url, size, digest, refers_to, refers_to_page, date)]
+
+    listed = "file string, digest string, name string"
+    stored = written(responses.select("page_id", "url", "html", "digest").mapInArrow(write(response), listed), "archive-list")
+    originals = stored.where("digest is not null").groupBy("digest").agg(F.max("name").alias("refers_to"))
+    referring = written(revisits.join(originals, "digest").select("page_id", "url", "size", "digest", "refers_to", "refers_to_page")
+                        .mapInArrow(write(revisit), listed), "archive-list")
+    return stored.unionByName(referring).where("file is not null").select("file")
 
 
 def _parts(uri: str) -> Iterator[tuple]:
@@ -130,26 +161,28 @@ def _parts(uri: str) -> Iterator[tuple]:
                 headers[name.strip().lower().decode()] = value.strip().decode("utf-8", "replace")
             block = f.read(int(headers["content-length"]))
             number, total = headers.get("warc-segment-number"), headers.get("warc-segment-total-length")
-            yield (headers.get("warc-segment-origin-id", headers.get("warc-record-id")), headers.get("warc-type"),
-                   headers.get("warc-refers-to"), headers.get("warc-target-uri"), headers.get("warc-payload-digest"),
+            yield (headers.get("warc-segment-origin-id", headers.get("warc-record-id")), headers.get("page-id"), headers.get("warc-type"),
+                   headers.get("warc-refers-to"), headers.get("refers-to-page-id"), headers.get("warc-target-uri"),
+                   headers.get("warc-payload-digest"),
                    number and int(number), total and int(total), block)
 
 
-def _decoded(record_id, kind, refers_to, url, digest, total, block: bytes) -> tuple:
+def _decoded(record_id, page_id, kind, refers_to, refers_to_page, url, digest, total, block: bytes) -> tuple:
     """A whole record's payload, or what is wrong with it."""
+    about = record_id, page_id, kind, refers_to, refers_to_page, url
     stated = digest and digest.removeprefix("sha1:")
     if total is not None and total != len(block):
-        return record_id, kind, refers_to, url, None, None, stated, f"{len(block)} of {total} bytes found"
+        return *about, None, None, stated, f"{len(block)} of {total} bytes found"
     head, _, body = block.partition(b"\r\n\r\n")
     http = {k.strip().lower(): v.strip() for k, _, v in (line.partition(b":") for line in head.split(b"\r\n")[1:])}
     if kind == "revisit":
-        return record_id, kind, refers_to, url, None, int(http.get(b"content-length", b"0")), stated, None
+        return *about, None, int(http.get(b"content-length", b"0")), stated, None
     try:
         payload = dechunked(body) if http.get(b"transfer-encoding", b"").lower() == b"chunked" else body
     except ValueError as e:
-        return record_id, kind, refers_to, url, None, None, stated, f"broken framing: {e}"
+        return *about, None, None, stated, f"broken framing: {e}"
     found = payload_digest(payload)
-    return record_id, kind, refers_to, url, payload, len(payload), found, "digest differs" if stated and found != stated else None
+    return *about, payload, len(payload), found, "digest differs" if stated and found != stated else None
 
 
 def _batches(rows: Iterator[tuple], fields: list, at: int, most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
@@ -174,19 +207,19 @@ def _joined(rows: Iterator[tuple]) -> Iterator[tuple]:
     first, blocks, last, total = None, [], 0, None
 
     def finish():
-        if first[5] != 1 or total is None:
+        if first[7] != 1 or total is None:
             found = sum(map(len, blocks))
-            return (*first[:4], None, None, None, f"segments are missing: {found} bytes found")
-        return _decoded(*first[:5], total, b"".join(blocks))
+            return (*first[:6], None, None, None, f"segments are missing: {found} bytes found")
+        return _decoded(*first[:7], total, b"".join(blocks))
 
     for row in rows:
         if first is None or row[0] != first[0]:
             if first is not None:
                 yield finish()
             first, blocks, last, total = row, [], 0, None
-        if row[5] != last:  # a segment that was stored twice counts once
-            blocks.append(row[7])
-            last, total = row[5], row[6] if row[6] is not None else total
+        if row[7] != last:  # a segment that was stored twice counts once
+            blocks.append(row[9])
+            last, total = row[7], row[8] if row[8] is not None else total
     if first is not None:
         yield finish()
 
@@ -201,15 +234,15 @@ def read_archives(files: DataFrame) -> DataFrame:
     """
     def read(segmented: bool):
         def run(batches):
-            found = (p for b in batches for uri in b.column(0).to_pylist() for p in _parts(uri) if (p[5] is not None) == segmented)
+            found = (p for b in batches for uri in b.column(0).to_pylist() for p in _parts(uri) if (p[7] is not None) == segmented)
             if segmented:
-                yield from _batches(found, _PART_FIELDS, 7)
+                yield from _batches(found, _PART_FIELDS, 9)
             else:
-                yield from _batches((_decoded(*p[:5], None, p[7]) for p in found), _RECORD_FIELDS, 4)
+                yield from _batches((_decoded(*p[:7], None, p[9]) for p in found), _RECORD_FIELDS, 6)
         return run
 
     def join(batches):
-        yield from _batches(_joined(row for b in batches for row in zip(*(c.to_pylist() for c in b.columns))), _RECORD_FIELDS, 4)
+        yield from _batches(_joined(row for b in batches for row in zip(*(c.to_pylist() for c in b.columns))), _RECORD_FIELDS, 6)
 
     # One task per archive: a list of files is too small for Spark to split by itself.
     files = files.select("file").repartition(max(files.count(), 1))
@@ -220,6 +253,5 @@ def read_archives(files: DataFrame) -> DataFrame:
 def archives_job(spark: SparkSession, folder: str) -> DataFrame:
     """Archive every crawled page and read the archives back: what each record stores."""
     files = write_archives(table(spark, folder, "pages"), new_folder(spark, "archives"))
-    number = lambda c: F.regexp_extract(c, "<urn:page:(-?[0-9]+)>", 1).try_cast("long")
-    return read_archives(files).select(number("record_id").alias("page_id"), "payload_bytes", "payload_digest",
-                                       "record_type", number("refers_to").alias("refers_to"), "error")
+    return read_archives(files).select(F.col("page_id").try_cast("long").alias("page_id"), "payload_bytes", "payload_digest",
+                                       "record_type", F.col("refers_to_page").try_cast("long").alias("refers_to"), "error")
