@@ -11,6 +11,7 @@ import functools
 import os
 import re
 from array import array
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,8 @@ _NOTHING = np.zeros(0, "<u4")
 
 
 class _Remembered(dict):
-    """A dict that computes missing values and starts afresh when it holds ``limit`` of them."""
+    """A dict that computes missing values. With ``limit`` of them it forgets the younger half:
+    frequent words are met early."""
 
     def __init__(self, compute, limit: int):
         super().__init__()
@@ -39,7 +41,8 @@ class _Remembered(dict):
     def __missing__(self, key):
         value = self._compute(key)
         if len(self) >= self._limit:
-            self.clear()
+            for young in list(islice(reversed(self), len(self) // 2 + 1)):
+                del self[young]
         self[key] = value
         return value
 
@@ -58,6 +61,7 @@ class TextEncoder:
         self._tokenize = self._tokenizer.model.tokenize
         self.size = self._tokenizer.get_vocab_size()
         letters = [c for c in map(chr, range(256)) if re.match(f"[{_LETTERS}]", c)]
+        self._lowers = self._as_model_text("A") == self._as_model_text("a")
         self._bytes = {ord(c): self._as_model_text(c) for c in letters}
         self._lead = self._as_model_text(" a")[: -len(self._as_model_text("a"))]
         self._parts = _Remembered(self._encode_part, remembered)
@@ -74,7 +78,9 @@ class TextEncoder:
         return array("I", self._tokenizer.encode(part, add_special_tokens=False).ids).tobytes()
 
     def _encode_word(self, lead: str, word: str) -> bytes:
-        return array("I", [t.id for t in self._tokenize(lead + word.translate(self._bytes))]).tobytes()
+        if not word.isascii() or self._lowers and not word.islower():  # others stand for themselves
+            word = word.translate(self._bytes)
+        return array("I", [t.id for t in self._tokenize(lead + word)]).tobytes()
 
     def _encode_spaced(self, word: str) -> bytes | None:
         """Ids of a word after a space; None if its end joins the white space behind it."""
@@ -94,12 +100,15 @@ class TextEncoder:
         spaces, and each distinct word of the batch is looked up once."""
         if not len(texts):
             return []
-        cut = pc.split_pattern(texts.cast(pa.large_string()).fill_null(""), " ")
+        texts = texts.cast(pa.large_string()).fill_null("")
+        if self._lowers:  # fewer different words to look up
+            texts = pc.ascii_lower(texts)
+        cut = pc.split_pattern(texts, " ")
         starts = cut.offsets.to_numpy() - cut.offsets[0].as_py()
         words = cut.flatten().dictionary_encode()
         codes = words.indices.to_numpy().astype(np.int64)
         firsts = pc.list_element(cut, 0).to_pylist()
-        known = [self._spaced[w] for w in words.dictionary.to_pylist()]
+        known = [self._spaced[w] for w in words.dictionary.to_numpy(zero_copy_only=False)]
         joined = np.array([ids is None for ids in known] + [False] * len(firsts))
         codes[starts[:-1]] = len(known) + np.arange(len(firsts))
         # A first word has no space before it, and may end in white space that more follows.
@@ -113,7 +122,7 @@ class TextEncoder:
         ids = flat[source + np.arange(len(source))] if len(source) else _NOTHING
         out = np.split(ids, ends[starts[1:-1]])
         for i in np.flatnonzero(np.logical_or.reduceat(joined[codes], starts[:-1])):
-            out[i] = np.frombuffer(self.encode(texts[int(i)].as_py() or ""), "<u4")
+            out[i] = np.frombuffer(self.encode(texts[int(i)].as_py()), "<u4")
         return out
 
 
