@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Namespace URIs of OAI-PMH 2.0, its identifier description, Dublin Core 1.1,
-# XML Schema instances, the xml: prefix and NLM journal publishing 2.3.
+# XML Schema instances, the xml: prefix, NLM journal publishing 2.3 and MODS 3.
 NAMESPACES = {
     "oai": "http://www.openarchives.org/OAI/2.0/",
     "oai-identifier": "http://www.openarchives.org/OAI/2.0/oai-identifier",
@@ -18,6 +18,7 @@ NAMESPACES = {
     "xsi": "http://www.w3.org/2001/XMLSchema-instance",
     "xml": "http://www.w3.org/XML/1998/namespace",
     "nlm": "http://dtd.nlm.nih.gov/publishing/2.3",
+    "mods": "http://www.loc.gov/mods/v3",
 }
 OAI_NS = NAMESPACES["oai"]
 OAI_ID_NS = NAMESPACES["oai-identifier"]

@@ -179,7 +179,7 @@ def metadata_formats_job(spark: SparkSession, folder: str) -> DataFrame:
 def missing_dublin_core(responses: DataFrame, runs: DataFrame) -> DataFrame:
     offered = answered_formats(responses).select(
         "run_id", F.transform("formats", lambda f: f["prefix"]).alias("offered"))
-    return (offered.where(~F.exists("offered", lambda p: p == "oai_dc"))
+    return (offered.where(~F.exists("offered", lambda p: p.eqNullSafe("oai_dc")))
             .join(runs.select("run_id", "repo_id"), "run_id", "left")
             .select("run_id", "repo_id", "offered"))
 

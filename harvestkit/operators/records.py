@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from harvestkit.functions import oai
 from harvestkit.functions.text import strip_space
@@ -116,14 +117,17 @@ def capture_outcome(records: DataFrame) -> DataFrame:
 
     outcome: network_error (no status), http_error (not 200), malformed (not
     well-formed after reading a bare & as text, truncated, or declaring entities),
-    oai_error (protocol error element, with its code), deleted, else record.
+    not_oai (another document, such as a web page), oai_error (protocol error element,
+    with its code), no_record (an answer without a record), deleted, else record.
     """
     parsed = shred_records(_with_body(records, "rec_id", "run_id", "repo_id", "identifier", "prefix",
                                       "status", "error", "fetched_at"))
     outcome = (F.when(F.col("status").isNull(), "network_error")
                .when(F.col("status") != 200, "http_error")
                .when(F.col("elements").isNull(), "malformed")
+               .when(~F.col("is_oai"), "not_oai")
                .when(F.col("has_oai_error"), "oai_error")
+               .when(~F.exists("elements", lambda e: (e["ns"] == oai.OAI_NS) & (e["name"] == "record")), "no_record")
                .when(F.col("deleted"), "deleted")
                .otherwise("record"))
     return (parsed
@@ -132,7 +136,7 @@ def capture_outcome(records: DataFrame) -> DataFrame:
             .withColumn("message", F.when(F.col("outcome") == "network_error", F.col("error"))
                         .when(F.col("outcome") == "http_error", F.concat(F.lit("http "), F.col("status").cast("string")))
                         .when(F.col("outcome") == "oai_error", F.concat(F.lit("oai "), F.coalesce(F.col("oai_error_code"), F.lit(""))))
-                        .when(F.col("outcome") == "malformed", F.lit("malformed")))
+                        .when(F.col("outcome").isin("malformed", "not_oai", "no_record"), F.col("outcome")))
             .withColumn("header_identifier", F.col("header.identifier"))
             .withColumn("landing_urls", F.when(
                 (F.col("prefix") == "oai_dc") & (F.col("status") == 200) & usable_condition() & ~F.col("deleted"),
@@ -264,9 +268,9 @@ def store_raw_records(records: DataFrame, path: str) -> None:
 def raw_store_job(spark: SparkSession, folder: str) -> DataFrame:
     """Store raw captures partitioned by repository, then read the table back."""
     from harvestkit.operators.files import table_location
-    path = table_location(spark, "raw_store", folder)
-    store_raw_records(table(spark, folder, "oai_records"), path)
-    stored = spark.read.parquet(path).withColumn("repo_id", F.col("repo_id").cast("bigint"))
+    path, records = table_location(spark, "raw_store", folder), table(spark, folder, "oai_records")
+    store_raw_records(records, path)
+    stored = spark.read.schema(records.schema).parquet(path)
     return stored.select("rec_id", "run_id", "repo_id", "identifier", "prefix", "status", "body", "error", "fetched_at")
 
 
@@ -283,8 +287,9 @@ def store_parsed_records(records: DataFrame, path: str) -> None:
      .write.mode("overwrite").partitionBy("prefix").parquet(path))
 
 
-def read_parsed_records(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def read_parsed_records(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """The stored table. With its ``schema`` given, an empty one can be read, too."""
+    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
 RAW_STORE_SQL = """
@@ -299,7 +304,8 @@ def parsed_record_store_job(spark: SparkSession, folder: str) -> DataFrame:
     and list what it holds: per capture, whether it parsed and how many elements."""
     from harvestkit.operators.files import table_location
     path = table_location(spark, "parsed_record_store", folder)
-    store_parsed_records(table(spark, folder, "oai_records"), path)
-    return (read_parsed_records(spark, path)
+    records = table(spark, folder, "oai_records")
+    store_parsed_records(records, path)
+    return (read_parsed_records(spark, path, shred_records(records).schema)
             .select("rec_id", "repo_id", "prefix", F.col("elements").isNotNull().alias("parsed"),
                     F.coalesce(F.size("elements"), F.lit(0)).alias("n_elements"), "xml_error"))

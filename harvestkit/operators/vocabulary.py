@@ -1,8 +1,8 @@
 """Controlled vocabularies: the label index and linking of harvested values to terms.
 
 The index (one row per kind and normalised label) is bounded by the size of the
-target repository's vocabularies, not by the harvest, so it is broadcast to the
-linking joins. A label naming several terms is ambiguous and never linked, so a
+target repository's vocabularies, not by the harvest; Spark broadcasts it to the
+linking joins while it is small. A label naming several terms is ambiguous and never linked, so a
 join never multiplies values.
 """
 
@@ -59,10 +59,7 @@ def ambiguous_vocabulary_labels_job(spark: SparkSession, folder: str) -> DataFra
 
 
 def link_values(values: DataFrame, index: DataFrame, kind: str, value_col: str = "value") -> DataFrame:
-    """Attach ``term_id``, ``scheme`` and ``ambiguous`` to each value of ``kind``.
-
-    The index of one kind is bounded by the vocabulary size and broadcast.
-    """
+    """Attach ``term_id``, ``scheme`` and ``ambiguous`` to each value of ``kind``."""
     idx = index.where(F.col("kind") == kind).select(
         F.col("label").alias("_label"), F.col("term_id").alias("_term"), F.col("scheme").alias("_scheme"),
         F.col("n_terms").alias("_n"))

@@ -6,9 +6,9 @@ Layout of one run (run-level entries at the top, one directory per item):
     identify.xml, metadata_formats.xml, sets.xml, error_no_dublin_core
     <item>/id.xml, <item>/<prefix>.xml, <item>/files/<name>, <item>/error
 
-``<item>`` is the stable item id of (endpoint URL, OAI identifier). A run is split
-into shards by item so no archive grows past a byte budget; each shard is written
-by one task with ``applyInPandas``.
+``<item>`` is the stable item id of (endpoint URL, OAI identifier). A run is split into
+shards of about equal bytes, an item's entries together. A task writes a shard as a stream
+and holds a few pieces of an entry at a time, so entries and items may have any size.
 """
 
 from __future__ import annotations
@@ -18,8 +18,10 @@ import uuid
 import zipfile
 import zlib
 from collections.abc import Iterator
+from itertools import groupby
 
 import pandas as pd
+import pyarrow as pa
 import pyarrow.fs as pafs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,10 +34,6 @@ from harvestkit.operators.links import record_files
 from harvestkit.operators.records import capture_outcome
 from harvestkit.sources.tables import one_per_key, table
 
-# Captured records per zip shard: with bodies and files of typical size, a few
-# hundred megabytes per archive, which one task holds in memory while writing.
-RECORDS_PER_SHARD = 2000
-
 ENTRY_SCHEMA = T.StructType([
     T.StructField("run_id", T.LongType()),
     T.StructField("identifier", T.StringType()),
@@ -44,6 +42,7 @@ ENTRY_SCHEMA = T.StructType([
     T.StructField("archive", T.StringType()),
     T.StructField("size", T.LongType()),
 ])
+_ARROW_ENTRY = pa.schema([("run_id", pa.int64()), *[(name, pa.string()) for name in ("identifier", "entry", "path", "archive")], ("size", pa.int64())])
 
 
 def safe_name(name: Column) -> Column:
@@ -106,7 +105,7 @@ def archive_entries(responses: DataFrame, records: DataFrame, runs: DataFrame,
                          F.try_element_at(names, F.col("verb")).alias("entry"),
                          F.encode("body", "UTF-8").alias("content")))
     no_dc = (P.answered_formats(ok_facts)
-             .where(~F.exists("formats", lambda f: f["prefix"] == "oai_dc"))
+             .where(~F.exists("formats", lambda f: f["prefix"].eqNullSafe("oai_dc")))
              .select("run_id", F.lit(None).cast("string").alias("identifier"), F.lit("error_no_dublin_core").alias("entry"),
                      F.encode(F.lit("oai_dc is not offered"), "UTF-8").alias("content")))
     headers = P.item_headers(ok_facts, runs)
@@ -115,7 +114,7 @@ def archive_entries(responses: DataFrame, records: DataFrame, runs: DataFrame,
                                      "UTF-8").alias("content"))
     listed = headers.select("run_id", "identifier")
     recs = records.join(ok_runs, "run_id", "left_semi").join(listed, ["run_id", "identifier"], "left_semi")
-    outcomes = (capture_outcome(recs).select("rec_id", "run_id", "identifier", "outcome", "message", "fetched_at")
+    outcomes = (capture_outcome(recs).select("rec_id", "run_id", "identifier", "outcome", "message", "fetched_at", "landing_urls")
                 .dropDuplicates(["rec_id"]).checkpoint())
     holding = outcomes.where(F.col("outcome").isin("record", "deleted")).select("rec_id")
     good = (one_per_key(recs.where(F.col("status") == 200), ["rec_id"])
@@ -131,11 +130,10 @@ def archive_entries(responses: DataFrame, records: DataFrame, runs: DataFrame,
                       F.encode(F.coalesce("message", F.lit("error")), "UTF-8").alias("content")))
     page_items = (pages.join(ok_runs, "run_id", "left_semi")
                   .select("page_id", "run_id", "page_url"))
-    from harvestkit.plans.harvest import record_urls
-    urls = record_urls(recs).join(recs.select("rec_id", "identifier").dropDuplicates(["rec_id"]), "rec_id")
+    urls = outcomes.select("run_id", "identifier", F.explode("landing_urls").alias("page_url")).distinct()
     files = (record_files(pages.join(ok_runs, "run_id", "left_semi"), fetches)
              .join(page_items, "page_id")
-             .join(urls.select("run_id", F.col("url").alias("page_url"), "identifier"), ["run_id", "page_url"])
+             .join(urls, ["run_id", "page_url"])
              .join(one_per_key(fetches.select("fetch_id", "body"), ["fetch_id"]), "fetch_id")
              .select("run_id", "identifier", F.concat(F.lit("files/"), safe_name(F.col("filename"))).alias("entry"),
                      F.col("body").alias("content"))
@@ -148,45 +146,56 @@ def archive_entries(responses: DataFrame, records: DataFrame, runs: DataFrame,
     return top.unionByName(items)
 
 
-def shard_counts(records: DataFrame, records_per_shard: int = RECORDS_PER_SHARD) -> DataFrame:
-    """(run_id, n): zip shards per run, from the run's number of captured records.
+def shards(entries: DataFrame, shard_bytes: int, buckets: int = 4096) -> DataFrame:
+    """(run_id, bucket, shard): where the items of each run go, by running totals of bytes.
 
-    Counting rows reads only ``run_id``, so the shard plan costs no pass over bodies.
+    Items are hashed to ``buckets``, and whole buckets to shards of about ``shard_bytes``; the
+    run's own entries come first.
     """
-    return (records.groupBy("run_id").count()
-            .select("run_id", F.greatest(F.lit(1), F.ceil(F.col("count") / F.lit(records_per_shard))).cast("int").alias("n")))
+    before = Window.partitionBy("run_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    return (entries.groupBy("run_id", _bucket(buckets).alias("bucket")).agg(F.sum("size").alias("size"))
+            .select("run_id", "bucket", F.floor(F.coalesce(F.sum("size").over(before), F.lit(0)) / shard_bytes).alias("shard")))
+
+
+def _bucket(buckets: int) -> Column:
+    return F.when(F.col("identifier").isNull(), -1).otherwise(F.pmod(F.xxhash64("identifier"), F.lit(buckets)))
 
 
-def write_archives(entries: DataFrame, shards: DataFrame, base: str) -> DataFrame:
-    """Write every run's entries into zip shards under ``base``; return the entry list
-    with archive path and byte size. Entries are stored sorted by path; run-level
-    entries go to shard 0, items to the shard of their identifier's hash."""
+def write_archives(entries: DataFrame, base: str, shard_bytes: int = 256 << 20, piece_bytes: int = 64 << 10) -> DataFrame:
+    """Write every run's entries into zip shards under ``base``; return the entry list with
+    archive path and byte size. Entries are stored sorted by path.
+
+    ``entries`` should be a stored table: it is read once for the sizes and once for the bytes.
+    """
     sized = entries.withColumn("size", F.length("content").cast("bigint"))
-    keyed = (sized.join(shards, "run_id", "left")
-             .withColumn("shard", F.when(F.col("identifier").isNull(), F.lit(0))
-                         .otherwise(F.pmod(F.xxhash64("identifier"), F.coalesce(F.col("n"), F.lit(1))))).drop("n"))
+    last = F.floor(F.greatest(F.col("size") - 1, F.lit(0)) / piece_bytes)
+    pieces = (sized.withColumn("bucket", _bucket(4096)).join(shards(sized, shard_bytes), ["run_id", "bucket"])
+              .select("run_id", "shard", "path", F.explode(F.sequence(F.lit(0), last)).alias("piece"), "identifier", "entry", "size", "content")
+              .withColumn("content", F.substring("content", (F.col("piece") * piece_bytes + 1).cast("int"), F.lit(piece_bytes))))
 
-    def write_shard(pdf: pd.DataFrame) -> pd.DataFrame:
-        run_id, shard = int(pdf["run_id"].iloc[0]), int(pdf["shard"].iloc[0])
+    def write(batches):
         fs, root = pafs.FileSystem.from_uri(base)
-        folder = f"{root}/run_id={run_id}"
-        fs.create_dir(folder, recursive=True)
-        target = f"{folder}/part-{shard:05d}.zip"
-        pdf = pdf.sort_values("path")
-        buffer = io.BytesIO()
-        with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
-            for path, content in zip(pdf["path"], pdf["content"]):
-                zf.writestr(path, bytes(content))
-        # A retried or speculative task writes its own temporary file and moves it into
-        # place, so a reader never sees a half-written archive.
-        staging = f"{target}.tmp-{uuid.uuid4().hex}"
-        with fs.open_output_stream(staging) as out:
-            out.write(buffer.getvalue())
-        fs.move(staging, target)
-        return pd.DataFrame({"run_id": pdf["run_id"], "identifier": pdf["identifier"], "entry": pdf["entry"],
-                             "path": pdf["path"], "archive": target, "size": pdf["size"]})
-
-    return keyed.groupBy("run_id", "shard").applyInPandas(write_shard, ENTRY_SCHEMA)
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for (run_id, shard), parts in groupby(rows, key=lambda row: row[:2]):
+            folder = f"{root}/run_id={run_id}"
+            fs.create_dir(folder, recursive=True)
+            target, listing = f"{folder}/part-{shard:05d}.zip", []
+            # A retried or speculative task writes its own temporary file and moves it into
+            # place, so a reader never sees a half-written archive.
+            staging = f"{target}.tmp-{uuid.uuid4().hex}"
+            with fs.open_output_stream(staging) as out, zipfile.ZipFile(out, "w") as archive:
+                for path, contents in groupby(parts, key=lambda row: row[2]):
+                    info = zipfile.ZipInfo(path)
+                    info.compress_type = zipfile.ZIP_DEFLATED
+                    with archive.open(info, "w", force_zip64=True) as stored:
+                        for *_, identifier, entry, size, content in contents:
+                            stored.write(content)
+                    listing.append({"run_id": run_id, "identifier": identifier, "entry": entry, "path": path, "archive": target, "size": size})
+            fs.move(staging, target)
+            yield from pa.Table.from_pylist(listing, _ARROW_ENTRY).to_batches(10_000)
+
+    return (pieces.repartition("run_id", "shard").sortWithinPartitions("run_id", "shard", "path", "piece")
+            .mapInArrow(write, ENTRY_SCHEMA))
 
 
 def _as_uri(path: str) -> str:
@@ -203,8 +212,10 @@ def build_archives(spark: SparkSession, folder: str) -> str:
     responses, records, runs, pages, fetches = [table(spark, folder, n) for n in (
         "oai_responses", "oai_records", "harvest_runs", "landing_pages", "file_fetches")]
     base = f"{table_location(spark, 'harvest_archive', folder)}/{uuid.uuid4().hex}"
-    entries = archive_entries(responses, records, runs, pages, fetches)
-    write_archives(entries, shard_counts(records), _as_uri(base)).write.parquet(f"{base}/_entries")
+    archive_entries(responses, records, runs, pages, fetches).write.parquet(f"{base}/_contents")
+    write_archives(spark.read.parquet(f"{base}/_contents"), _as_uri(base)).write.parquet(f"{base}/_entries")
+    contents = spark._jvm.org.apache.hadoop.fs.Path(f"{base}/_contents")
+    contents.getFileSystem(spark._jsc.hadoopConfiguration()).delete(contents, True)  # written above, now in the archives
     return base
 
 
@@ -214,10 +225,37 @@ def harvest_archive_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{base}/_entries").select("run_id", "identifier", "entry")
 
 
-def archives_under(spark: SparkSession, base: str) -> DataFrame:
-    """The zip files below ``base``: ``harvest`` (their path) and ``content``."""
-    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", "*.zip").load(base).select(F.col("path").alias("harvest"), "content"))
+_STORED = "harvest string, item string, name string, size long, content binary, error string"
+
+
+def _stored_files(harvest: str, source, first: int = 0, last: int | None = None) -> Iterator[tuple]:
+    """The files of an open archive, from number ``first`` up to ``last``."""
+    try:
+        with zipfile.ZipFile(source) as archive:
+            for info in archive.infolist()[first:last]:
+                if info.is_dir():
+                    continue
+                item, folder, name = info.filename.partition("/")
+                item, name = (item, name) if folder else (None, item)
+                try:
+                    data = archive.read(info)
+                    yield harvest, item, name, len(data), data, None
+                except (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError) as e:
+                    yield harvest, item, name, None, None, str(e)
+    except (zipfile.BadZipFile, EOFError, ValueError) as e:
+        yield harvest, None, None, None, None, str(e)
+
+
+def _frames(rows: Iterator[tuple], batch_bytes: int) -> Iterator[pd.DataFrame]:
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += row[3] or 0
+        if size >= batch_bytes:
+            yield pd.DataFrame(held, columns=[field.split()[0] for field in _STORED.split(", ")]).astype({"size": "Int64"})
+            held, size = [], 0
+    if held:
+        yield pd.DataFrame(held, columns=[field.split()[0] for field in _STORED.split(", ")]).astype({"size": "Int64"})
 
 
 def scan_archives(archives: DataFrame, batch_bytes: int = 16 << 20) -> DataFrame:
@@ -228,38 +266,52 @@ def scan_archives(archives: DataFrame, batch_bytes: int = 16 << 20) -> DataFrame
     that cannot be read gives a row with the ``error`` and no content. Files are handed on in
     batches of about ``batch_bytes``.
     """
-    fields = T.StructType.fromDDL("harvest string, item string, name string, size long, content binary, error string")
-
-    def files(harvest: str, content) -> Iterator[tuple]:
-        try:
-            with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                for info in archive.infolist():
-                    if info.is_dir():
-                        continue
-                    item, folder, name = info.filename.partition("/")
-                    item, name = (item, name) if folder else (None, item)
-                    try:
-                        data = archive.read(info)
-                        yield harvest, item, name, len(data), data, None
-                    except (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError) as e:
-                        yield harvest, item, name, None, None, str(e)
-        except (zipfile.BadZipFile, EOFError, ValueError) as e:
-            yield harvest, None, None, None, None, str(e)
+    def read(frames):
+        yield from _frames((row for frame in frames for harvest, content in zip(frame["harvest"], frame["content"])
+                            for row in _stored_files(harvest, io.BytesIO(content if content is not None else b""))), batch_bytes)
+
+    return archives.mapInPandas(read, _STORED)
+
+
+def scan_archive_files(spark: SparkSession, base: str, task_bytes: int = 128 << 20, batch_bytes: int = 16 << 20) -> DataFrame:
+    """Like ``scan_archives``, for the zip files below ``base``, of any size.
+
+    The directory at an archive's end is read first, and its files are dealt out in portions
+    of about ``task_bytes``. Each portion is read by a task of its own, by ranges, so a large
+    archive is read by many tasks. ``harvest`` is the archive's path.
+    """
+    paths = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.zip").load(base).select("path"))
+
+    def portions(frames):
+        for frame in frames:
+            for path in frame["path"]:
+                cuts, size = [0], 0
+                try:
+                    with _open(path) as source, zipfile.ZipFile(source) as archive:
+                        infos = archive.infolist()
+                except (zipfile.BadZipFile, EOFError, ValueError):
+                    infos = []  # reading its one portion reports the error
+                for n, info in enumerate(infos):
+                    if size >= task_bytes:
+                        cuts.append(n)
+                        size = 0
+                    size += info.compress_size
+                yield pd.DataFrame({"path": path, "first": cuts, "last": [*cuts[1:], max(len(infos), 1)]})
 
     def read(frames):
-        held, size = [], 0
         for frame in frames:
-            for harvest, content in zip(frame["harvest"], frame["content"]):
-                for row in files(harvest, content if content is not None else b""):
-                    held.append(row)
-                    size += row[3] or 0
-                    if size >= batch_bytes:
-                        yield pd.DataFrame(held, columns=fields.names).astype({"size": "Int64"})
-                        held, size = [], 0
-        if held:
-            yield pd.DataFrame(held, columns=fields.names).astype({"size": "Int64"})
-
-    return archives.mapInPandas(read, fields)
+            for path, first, last in zip(frame["path"], frame["first"], frame["last"]):
+                with _open(path) as source:
+                    yield from _frames(_stored_files(path, source, first, last), batch_bytes)
+
+    dealt = paths.mapInPandas(portions, "path string, first long, last long").checkpoint()
+    return dealt.repartition(max(dealt.count(), 1)).mapInPandas(read, _STORED)
+
+
+def _open(path: str):
+    fs, name = pafs.FileSystem.from_uri(_as_uri(path))
+    return fs.open_input_file(name)
 
 
 def harvest_scan_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -142,10 +142,19 @@ def harvest(queue: DataFrame, web, folder: str, requests_per_round: int = 1000,
         fetch_table(next_requests(queue, captured()), web, read_answer, READ_TYPE, requests_per_round,
                     **manners).write.mode("append").parquet(path)
         held, before = captured().count(), held
-    failed_endpoints(captured()).write.mode("ignore").parquet(f"{folder}/failures")
+    record_failures(failed_endpoints(captured()), f"{folder}/failures")
     return captured()
 
 
+def record_failures(failures: DataFrame, path: str) -> None:
+    """Add to the table at ``path`` the failures that it lacks: a harvest may go on later with
+    more endpoints."""
+    spark = failures.sparkSession
+    spark.createDataFrame([], failures.schema).write.mode("append").parquet(path)
+    known = spark.read.schema(failures.schema).parquet(path)
+    failures.join(known, ["endpoint_id", "url"], "left_anti").write.mode("append").parquet(path)
+
+
 def harvested_urls(captures: DataFrame) -> DataFrame:
     """Status and body hash of every URL requested from endpoints that did not fail."""
     last = F.max_by(F.struct("status", F.sha2("body", 256).alias("sha256")), "fetched_at")

@@ -72,7 +72,7 @@ def test_routing_requests_and_coverage(harvest_tables):
 def test_archive_layout_round_trip(spark, harvest_tables, tmp_path):
     responses, records, runs, _, pages, fetches = harvest_tables
     entries = archive.archive_entries(responses, records, runs, pages, fetches)
-    listing = archive.write_archives(entries, archive.shard_counts(records), "file://" + str(tmp_path)).collect()
+    listing = archive.write_archives(entries, "file://" + str(tmp_path)).collect()
     names = sorted(((r.identifier or ""), r.entry) for r in listing)
     assert names == sorted([("", "identify.xml"), ("", "metadata_formats.xml"),
                             ("oai:r:1", "id.xml"), ("oai:r:1", "oai_dc.xml"), ("oai:r:1", "error"),
@@ -82,7 +82,7 @@ def test_archive_layout_round_trip(spark, harvest_tables, tmp_path):
         if row.identifier is not None:
             item_dir = row.path.split("/")[0]
             assert row.path == f"{item_dir}/{row.entry}" and ".." not in row.path.split("/")
-    scanned = {(r.item, r.name): r.content for r in archive.scan_archives(archive.archives_under(spark, str(tmp_path))).collect()}
+    scanned = {(r.item, r.name): r.content for r in archive.scan_archive_files(spark, str(tmp_path)).collect()}
     oai_dc = [v for (item, name), v in scanned.items() if name == "oai_dc.xml"]
     assert oai_dc == [records.where("rec_id = 1").first().body.encode()]
     with zipfile.ZipFile(io.BytesIO(open(listing[0].archive.replace("file://", ""), "rb").read())) as zf:
@@ -155,3 +155,21 @@ def test_unreadable_archives_are_reported(spark):
     rows = archive.scan_archives(stored, batch_bytes=1).collect()
     assert {(r.harvest, r.item, r.name, r.size) for r in rows if r.error is None} == {("good", None, "identify.xml", 1), ("good", "item", "files/a b.pdf", 0)}
     assert sorted(r.harvest for r in rows if r.error) == ["cut", "none"]
+
+
+def test_large_items_span_pieces_and_portions(spark, tmp_path):
+    """Items above the size of a shard are stored whole, and several tasks read an archive."""
+    contents = {(run, f"item {n}", f"files/{n}"): bytes([n]) * (1000 * n) for run in (1, 2) for n in range(8)}
+    entries = spark.createDataFrame([(run, None, "identify.xml", "identify.xml", b"") for run in (1, 2)] + [
+        (run, item, entry, f"{item}/{entry}", bytearray(data)) for (run, item, entry), data in contents.items()],
+        "run_id long, identifier string, entry string, path string, content binary")
+    listing = archive.write_archives(entries, f"file://{tmp_path}", shard_bytes=5000, piece_bytes=300).collect()
+    assert {(r.run_id, r.identifier, r.entry): r.size for r in listing if r.identifier} == {k: len(v) for k, v in contents.items()}
+    archives = {r.archive for r in listing}
+    assert 4 < len(archives) < 16
+    (tmp_path / "cut.zip").write_bytes(b"PK made up for the test")
+    files = archive.scan_archive_files(spark, str(tmp_path), task_bytes=1)
+    assert files.rdd.getNumPartitions() == len(listing) + 1
+    rows = files.collect()
+    assert sorted(bytes(r.content) for r in rows if r.item) == sorted(contents.values())
+    assert [r.error is None for r in rows if r.harvest.endswith("cut.zip")] == [False]
