@@ -23,9 +23,15 @@ _BASE = 0x9E3779B97F4A7C15
 _MATCHES = "doc_id long, item_id long, coverage double, n_tiles int"
 
 
+# Scripts that are written without spaces between words.
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+
+
 def _words(texts: pa.Array) -> pa.Array:
-    """Lower-case words (runs of letters and digits) of each text."""
-    return pc.split_pattern_regex(pc.utf8_lower(texts.cast(pa.large_string()).fill_null("")), r"[^\p{L}\p{N}]+")
+    """Lower-case words of each text: runs of letters and digits, and single characters where
+    a script has no spaces."""
+    lower = pc.utf8_lower(texts.cast(pa.large_string()).fill_null(""))
+    return pc.split_pattern_regex(pc.replace_substring_regex(lower, _UNSPACED, r" \1 "), r"[^\p{L}\p{N}]+")
 
 
 def run_hashes(ids: np.ndarray, length: int) -> np.ndarray:

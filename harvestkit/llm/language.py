@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from harvestkit.llm.storage import drawn
 from harvestkit.session import ship_package
 from harvestkit.sources.tables import table
 
@@ -48,15 +49,19 @@ def trigrams(text: str | None) -> np.ndarray:
     return ((mixed ^ (mixed >> np.uint32(15))) & np.uint32(_BUCKETS - 1))[letter[:-2] | letter[1:-1] | letter[2:]]
 
 
-def learn_languages(labelled: DataFrame, sample_documents: int = 20_000) -> LanguageModel:
+def learn_languages(labelled: DataFrame, documents_per_language: int = 5000) -> LanguageModel:
     """Learn trigram probabilities from ``text`` and ``lang``.
 
-    About ``sample_documents`` of the labelled rows are used, drawn by a hash of their text,
-    which bounds the time to learn. Rows without a text or language teach nothing.
+    About ``documents_per_language`` rows of each language are used, drawn by a hash of their
+    text, which bounds the time to learn and leaves no language out. Rows without a text or
+    language teach nothing, repeated rows are drawn together, and an empty table gives a model
+    without languages.
     """
     labelled = labelled.where("text is not null and lang is not null").select("lang", "text")
-    share = min(1.0, sample_documents / max(labelled.count(), 1))
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    # One row per language, as in the model itself.
+    shares = {row.lang: min(1.0, documents_per_language / row["count"]) for row in labelled.groupBy("lang").count().collect()}
+    by_language = F.create_map(*[F.lit(v) for pair in shares.items() for v in pair]) if shares else F.lit(None).cast("map<string,double>")
+    sample = labelled.where(drawn(F.try_element_at(by_language, F.col("lang")), "text"))
 
     def count(batches):
         totals: dict[str, np.ndarray] = {}

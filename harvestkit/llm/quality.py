@@ -63,11 +63,11 @@ def measure(docs: DataFrame) -> DataFrame:
         F.aggregate(covered, F.lit(0).cast("long"), lambda total, n: total + n), F.lit(0).cast("long"))).drop("_at")
 
 
-def thresholds(measured: DataFrame, least_documents: int = 100, spread: float = 3.0) -> DataFrame:
+def thresholds(measured: DataFrame, least_documents: int = 100, spread: float = 7.0) -> DataFrame:
     """Limits of every measure per ``lang`` and ``source``.
 
-    A limit lies ``spread`` interquartile ranges beyond the quartile, and further by the
-    measure's least distance. A source may be stricter than its language but never laxer, as
+    A limit lies ``spread`` median deviations from the median, and further by the measure's
+    least distance. Neither moves far if a third of the documents are bad. A source may be stricter than its language but never laxer, as
     one with many bad documents would otherwise pass them as its norm. Groups under
     ``least_documents`` take the limits of their language, and small languages those of the
     corpus; sketches merge, so no document is read again for that.
@@ -80,10 +80,17 @@ def thresholds(measured: DataFrame, least_documents: int = 100, spread: float =
     everything = by_source.agg(F.sum("n").alias("n"), *merged).where("n > 0")
 
     def limits(groups: DataFrame) -> Column:
-        quartile = lambda m, q: F.expr(f"kll_sketch_get_quantile_double({m}, {q}D)")
+        # The median deviation is that of quantiles at even distances.
+        quantiles = lambda m: F.array(*[F.expr(f"kll_sketch_get_quantile_double({m}, {(2 * n + 1) / 82}D)") for n in range(41)])
+
+        def limit(m: str, least: float, side: int) -> Column:
+            values = quantiles(m)
+            median = F.get(values, 20)
+            deviation = F.get(F.sort_array(F.transform(values, lambda v: F.abs(v - median))), 20)
+            return median + side * (spread * deviation + least)
+
         return F.struct(*[c for m, (_, least) in _MEASURES.items() for c in (
-            (quartile(m, 0.25) - spread * (quartile(m, 0.75) - quartile(m, 0.25)) - least).alias(f"{m}_low"),
-            (quartile(m, 0.75) + spread * (quartile(m, 0.75) - quartile(m, 0.25)) + least).alias(f"{m}_high"))]).alias("limits")
+            limit(m, least, -1).alias(f"{m}_low"), limit(m, least, 1).alias(f"{m}_high"))]).alias("limits")
 
     own = by_source.select("lang", "source", "n", limits(by_source))
     wider = by_lang.select(F.col("lang").alias("_lang"), F.col("n").alias("_n"), limits(by_lang).alias("_limits"))

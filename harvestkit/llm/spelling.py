@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from harvestkit.llm.storage import written
+from harvestkit.llm.storage import drawn, written
 from harvestkit.session import ship_package
 
 _REACH = 2
@@ -27,7 +27,7 @@ _FOLD = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 0xC0 else
 _COUNTER = np.array([1 << (c - 97 if c < 0xC0 else 26 + c % 6) if _FOLD[c] == c != 0 else 0 for c in range(256)], np.uint64)
 
 
-def count_words(docs: DataFrame, min_letters: int, slice_bytes: int = 32 << 20) -> DataFrame:
+def count_words(docs: DataFrame, min_letters: int, slice_bytes: int = 16 << 20) -> DataFrame:
     """How often each word of at least ``min_letters`` letters occurs in ``text``, as
     ``letters`` (the lower-cased word in Latin-1) and ``n``."""
 
@@ -148,8 +148,7 @@ def near_words(words: DataFrame, sample_words: int = 100_000, box_words: int = 3
     and asks all those within reach.
     """
     share = min(1.0, sample_words / max(words.count(), 1))
-    drawn = F.xxhash64("letters").bitwiseAND(F.lit((1 << 53) - 1)) < F.lit(share * (1 << 53))
-    sample = pa.array([bytes(row.letters) for row in words.where(drawn).select("letters").collect()], pa.binary())
+    sample = pa.array([bytes(row.letters) for row in words.where(drawn(share, "letters")).select("letters").collect()], pa.binary())
     boxes = {length: fit_boxes(letter_counts(rows), max(box_words * share, 8)) for length, _, rows in _rows_of_length(sample)}
     anywhere = (np.zeros(1, np.uint64),) * 2  # the one box of a length that the sample lacks
 

@@ -9,7 +9,8 @@ from __future__ import annotations
 import uuid
 
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from harvestkit.session import shared_dir, ship_package
 
@@ -28,6 +29,12 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def drawn(share: Column | float, *keys: str) -> Column:
+    """Whether a row belongs to a sample of about ``share`` of all rows, by a hash of ``keys``."""
+    steps = 1 << 53
+    return F.xxhash64(*keys).bitwiseAND(F.lit(steps - 1)) < F.lit(share) * steps
+
+
 def create_file(folder: str, suffix: str):
     """Open a new file in ``folder`` for writing; gives its URI and the stream."""
     system, path = fs.FileSystem.from_uri(folder)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from harvestkit.llm.encoding import text_encoder, vocabulary_file
-from harvestkit.llm.storage import create_file, new_folder, open_file, written
+from harvestkit.llm.storage import create_file, drawn, new_folder, open_file, written
 from harvestkit.sources.tables import table
 
 MAGIC = b"TOKENS01"
@@ -49,12 +49,12 @@ def train_dictionary(docs: DataFrame, vocabulary: str, end_id: int, id_bytes: in
     """Train the shared dictionary and store it; gives its URI.
 
     It learns from about ``sample_documents`` documents of at most ``longest`` characters,
-    drawn by a hash of their id: the short ones are those that a dictionary helps. With too
+    drawn by a hash: the short ones are those that a dictionary helps. With too
     few of them to learn from, the dictionary is empty.
     """
     short = docs.where(F.length("text").between(1, longest))
     share = min(1.0, sample_documents / max(short.count(), 1))
-    sample = short.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sample = short.where(drawn(share, "doc_id", "text"))
 
     def encode(batches):
         for batch in batches:

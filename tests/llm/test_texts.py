@@ -15,6 +15,7 @@ from harvestkit.llm.language import identify_languages, learn_languages
 from harvestkit.llm.personal_data import find_personal_data, redact, telling_phrases
 from harvestkit.llm.quality import judge
 from harvestkit.llm.simhash import fingerprint, near_duplicates
+from harvestkit.llm.storage import drawn
 
 DOCS = "doc_id long, text string, lang string, source string, score string, kept string, n int, known string"
 ODD = [None, "", " \n\t", "a b", "a a a a a a", "x" * 3000]
@@ -55,6 +56,41 @@ def test_reordered_passages_are_found(spark):
     assert {r.doc_id for r in without_benchmark(docs(spark, texts), benchmark).collect()} == set(range(len(texts))) - {0, 3}
 
 
+def test_passages_without_spaces_are_found(spark):
+    item = "".join(random.Random(4).sample([chr(c) for c in range(0x4E00, 0x4F00)], 24))
+    texts = [f"前文。{item[:12]}，{item[12:]}后文", item[:8] + "别的内容", "別の文です", "ที่นี่"]
+    benchmark = spark.createDataFrame([(1, item), (2, "三个字")], "item_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in contaminated(docs(spark, texts), benchmark).collect()] == [(0, 1)]
+
+
+def test_contamination_like_plain_coverage(spark):
+    """Documents that hold all of an item, and none that share no five words with it."""
+    items = {n: words(300 + n, 25) for n in range(6)}
+    draw = random.Random(6)
+    texts, want = [], set()
+    for doc_id in range(60):
+        held = [n for n in items if draw.random() < 0.2]
+        parts = [w for n in held for w in (words(1000 + doc_id * 10 + n, 8), items[n])]
+        texts.append(" ".join(w for part in parts for w in part) + " " + " ".join(words(5000 + doc_id, 20)))
+        want |= {(doc_id, n) for n in held}
+    runs = lambda ws: {tuple(ws[i:i + 5]) for i in range(len(ws) - 4)}
+    assert want == {(d, n) for d, t in enumerate(texts) for n, item in items.items() if runs(item) <= runs(t.split())}
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
+    found = contaminated(docs(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == want and {r.coverage for r in found} == {1.0}
+
+
+def test_small_shares_still_draw_rows(spark):
+    assert 0 < spark.range(3_000_000).where(drawn(3e-6, "id")).count() < 60
+
+
+def test_a_rare_language_is_learned(spark):
+    rows = [("aa", " ".join(words(s, 6, "abcde"))) for s in range(3000)] + [("bb", " ".join(words(s, 60, "vwxyz"))) for s in range(2)]
+    model = learn_languages(spark.createDataFrame(rows, "lang string, text string"), documents_per_language=20)
+    found = identify_languages(docs(spark, [" ".join(words(99, 60, "vwxyz"))]), model).first()
+    assert found.lang_pred == "bb"
+
+
 def test_languages_of_held_out_texts(spark):
     texts = {"aa": lambda s: " ".join(words(s, 60, "abcde")), "bb": lambda s: " ".join(words(s, 60, "vwxyz"))}
     learned = spark.createDataFrame([(lang, text(s)) for s in range(20) for lang, text in texts.items()] + [(None, "q"), ("aa", None)], "lang string, text string")
@@ -106,6 +142,12 @@ def test_a_source_with_many_bad_documents_sets_no_norm(spark):
     assert {r.doc.doc_id for r in judged if not r.kept} == set(range(45))
 
 
+def test_the_only_source_of_a_language_sets_no_norm_by_its_bad_third(spark):
+    rows = [(i, " ".join(w + "###" * (i < 140) for w in words(i, 80)), "en", "only") for i in range(400)]
+    judged = judge(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), ["doc_id"]).collect()
+    assert {r.doc.doc_id for r in judged if not r.kept} == set(range(140))
+
+
 def test_personal_data_is_found_and_redacted(spark):
     # Addresses, numbers and keys are made up for the test.
     keys = [f"{i:032x}"[::-1] + "a1" for i in range(1, 12)]
@@ -154,3 +196,11 @@ def test_pipeline_stages_keep_clean_documents(spark, tmp_path):
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in packed.select("doc_id").collect()} >= set(range(40)) - {3}
     assert not {r.doc_id for r in packed.select("doc_id").collect()} & {40, 41, 42}
+
+
+def test_one_copy_stays_whatever_its_id(spark):
+    texts = [" ".join(words(s, 60)) for s in range(4)]
+    rows = [(1, texts[0]), (1, texts[0]), (2, texts[0]), (None, texts[1]), (None, texts[1]), (3, texts[2]), (3, texts[3])]
+    kept = corpus_pipeline.one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert kept.columns == ["doc_id", "text"]
+    assert sorted(r.text for r in kept.collect()) == sorted(texts)
