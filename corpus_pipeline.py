@@ -26,11 +26,12 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate group, that with the smallest id. Rows that
-    share an id stay or go together; documents without an id stay."""
-    groups = near_duplicates(docs, shingle_words=3, distance=2)
-    surplus = written(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct(), "surplus-copies")
-    return docs.join(surplus, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each near-duplicate group. Rows are numbered first, so that copies
+    with the same id, or without one, are told apart."""
+    numbered = written(docs.select(F.monotonically_increasing_id().alias("number"), F.struct(*docs.columns).alias("doc")), "numbered-documents")
+    groups = near_duplicates(numbered.select(F.col("number").alias("doc_id"), "doc.text"), shingle_words=3, distance=2)
+    surplus = written(groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("number")), "surplus-copies")
+    return numbered.join(surplus, "number", "left_anti").select("doc.*")
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
