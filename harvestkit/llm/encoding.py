@@ -102,7 +102,8 @@ class TextEncoder:
             return []
         texts = texts.cast(pa.large_string()).fill_null("")
         if self._lowers:  # fewer different words to look up
-            texts = pc.ascii_lower(texts)
+            # The copy makes offsets start at 0; ``ascii_lower`` misreads those of a cast slice.
+            texts = pc.ascii_lower(pa.concat_arrays([texts, pa.array([], texts.type)]))
         cut = pc.split_pattern(texts, " ")
         starts = cut.offsets.to_numpy() - cut.offsets[0].as_py()
         words = cut.flatten().dictionary_encode()
