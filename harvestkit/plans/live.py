@@ -1,8 +1,8 @@
 """Harvesting endpoints from their base URLs: describe, list, fetch records, pages and files.
 
-All answers go to one capture table. Each round derives from it what to request next, leaves out
-what it holds already, and appends the answers. A stopped harvest goes on from the last round
-when called again with the same folder.
+All answers go to one capture table, a partition per round. A round fetches the requests that
+wait, and its answers alone name the next ones. A stopped harvest goes on from the last round when
+called again with the same folder.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from harvestkit.functions.html import panel_hrefs_of
 from harvestkit.functions.oai import DC_NS, OAI_NS
 from harvestkit.functions.xml import shred_document
 from harvestkit.session import shared_dir
-from harvestkit.sources.fetch import ANSWER_TYPE, RecordedReplies, fetch_table
+from harvestkit.sources.fetch import ANSWER_TYPE, RecordedReplies, fetch_table, stored_requests
 from harvestkit.sources.tables import table
 from harvestkit.sources.texts import charset_of, decode
 
@@ -88,39 +88,51 @@ def failed_endpoints(captures: DataFrame) -> DataFrame:
             .select("endpoint_id", "url", "outcome", "detail"))
 
 
-def next_requests(queue: DataFrame, captures: DataFrame) -> DataFrame:
-    """What the captures so far call for and do not hold yet, once per endpoint and URL.
-    Endpoints without an id or a base URL are left out."""
-    endpoints = (queue.select("endpoint_id", "base_url", "source_type")
-                 .where(F.col("endpoint_id").isNotNull() & F.col("base_url").isNotNull()).distinct())
+def first_requests(queue: DataFrame) -> DataFrame:
+    """The requests that describe each endpoint. Endpoints without an id or a base URL are left out."""
     described = F.array(*[F.struct(F.lit(verb).alias("kind"), F.lit(f"?verb={verb}{arguments}").alias("query"))
                           for verb, arguments in DESCRIPTION.items()])
-    starts = (endpoints.select("endpoint_id", "base_url", F.inline(described))
-              .select("endpoint_id", "base_url", "kind", F.concat("base_url", "query").alias("url")))
-    pages_of_lists = (captures.where(F.col("kind").isin(*DESCRIPTION) & (F.col("token") != ""))
-                      .select("endpoint_id", "base_url", "kind", F.concat(
-                          "base_url", F.lit("?verb="), "kind", F.lit("&resumptionToken="), "token").alias("url")))
+    return (queue.where(F.col("endpoint_id").isNotNull() & F.col("base_url").isNotNull())
+            .select("endpoint_id", "base_url", F.inline(described))
+            .select("endpoint_id", "base_url", "kind", F.concat("base_url", "query").alias("url")))
+
+
+def named_requests(queue: DataFrame, answers: DataFrame, captures: DataFrame) -> DataFrame:
+    """The requests that ``answers`` call for. Of the other ``captures``, only lists of formats
+    are read, and lists of items where an answer brings new formats."""
 
-    def named(kind: str) -> DataFrame:
-        return captures.where(F.col("kind") == kind).select("endpoint_id", "base_url", F.explode("found").alias("value"))
+    def named(source: DataFrame, kind: str) -> DataFrame:
+        return source.where(F.col("kind") == kind).select("endpoint_id", "base_url", F.explode("found").alias("value"))
 
+    pages_of_lists = (answers.where(F.col("kind").isin(*DESCRIPTION) & (F.col("token") != ""))
+                      .select("endpoint_id", "base_url", "kind", F.concat(
+                          "base_url", F.lit("?verb="), "kind", F.lit("&resumptionToken="), "token").alias("url")))
     # An endpoint offers a handful of formats: as one array, they meet each item without a many-to-many join.
-    formats = named("ListMetadataFormats").groupBy("endpoint_id").agg(F.collect_set("value").alias("prefixes"))
-    records = (named("ListIdentifiers").join(formats, "endpoint_id")
+    formats = named(captures, "ListMetadataFormats").groupBy("endpoint_id").agg(F.collect_set("value").alias("prefixes"))
+    items = answers if named(answers, "ListMetadataFormats").isEmpty() else captures
+    records = (named(items, "ListIdentifiers").join(formats, "endpoint_id")
                .select("endpoint_id", "base_url", "value", F.explode("prefixes").alias("prefix"))
                .select("endpoint_id", "base_url", F.when(F.col("prefix") == "oai_dc", "dublin_core").otherwise("record").alias("kind"),
                        F.concat("base_url", F.lit("?verb=GetRecord&metadataPrefix="), "prefix",
                                 F.lit("&identifier="), "value").alias("url")))
-    with_pages = endpoints.where(F.col("source_type") == "REPOSITORY").select("endpoint_id")
-    pages = named("dublin_core").join(with_pages, "endpoint_id", "left_semi").select(
+    with_pages = queue.where(F.col("source_type") == "REPOSITORY").select("endpoint_id")
+    pages = named(answers, "dublin_core").join(with_pages, "endpoint_id", "left_semi").select(
         "endpoint_id", "base_url", F.lit("page").alias("kind"), F.col("value").alias("url"))
-    files = named("page").select("endpoint_id", "base_url", F.lit("file").alias("kind"), F.col("value").alias("url"))
-    wanted = starts.unionByName(pages_of_lists).unionByName(records).unionByName(pages).unionByName(files)
-    return (wanted.join(failed_endpoints(captures), "endpoint_id", "left_anti")
-            .join(captures.select("endpoint_id", "url"), ["endpoint_id", "url"], "left_anti")
-            # A landing page may also be linked as a file: 'page' is the greater word.
-            .groupBy("endpoint_id", "url").agg(F.max("base_url").alias("base_url"), F.max("kind").alias("kind"))
-            .select("endpoint_id", "base_url", "kind", "url", (~F.col("kind").isin("page", "file")).alias("protocol")))
+    files = named(answers, "page").select("endpoint_id", "base_url", F.lit("file").alias("kind"), F.col("value").alias("url"))
+    return pages_of_lists.unionByName(records).unionByName(pages).unionByName(files)
+
+
+def open_requests(wanted: DataFrame, captures: DataFrame) -> DataFrame:
+    """The ``wanted`` requests that the captures do not hold, once per endpoint and URL, without
+    those of failed endpoints. Of the captures only addresses are read; where few requests are
+    wanted, Spark sends these to the captures, which then are not shuffled."""
+    # A landing page may also be linked as a file: 'page' is the greater word.
+    once = stored_requests(wanted.groupBy("endpoint_id", "url").agg(F.max("base_url").alias("base_url"), F.max("kind").alias("kind")))
+    address = ["endpoint_id", "url"]
+    held = captures.select(address).join(once.select(address), address, "left_semi")
+    return stored_requests(
+        once.join(failed_endpoints(captures), "endpoint_id", "left_anti").join(held, address, "left_anti")
+        .select("endpoint_id", "base_url", "kind", "url", (~F.col("kind").isin("page", "file")).alias("protocol")))
 
 
 def harvest(queue: DataFrame, web, folder: str, requests_per_round: int = 1000, **manners) -> DataFrame:
@@ -131,19 +143,22 @@ def harvest(queue: DataFrame, web, folder: str, requests_per_round: int = 1000,
     much a stop can cost. ``manners`` are the timeout, retries and pause of ``fetch_in_turn``.
     """
     spark, path = queue.sparkSession, f"{folder}/captures"
-    schema = ", ".join([REQUEST_TYPE, ANSWER_TYPE, READ_TYPE])
-    spark.createDataFrame([], schema).write.mode("append").parquet(path)
+    schema = ", ".join([REQUEST_TYPE, ANSWER_TYPE, READ_TYPE, "round int"])
+    spark.createDataFrame([], schema).write.mode("append").partitionBy("round").parquet(path)
 
     def captured() -> DataFrame:
         return spark.read.schema(schema).parquet(path)
 
-    held, before = captured().count(), -1
-    while held != before:
-        fetch_table(next_requests(queue, captured()), web, read_answer, READ_TYPE, requests_per_round,
-                    **manners).write.mode("append").parquet(path)
-        held, before = captured().count(), held
+    done = captured().agg(F.max("round")).first()[0] or 0
+    waiting = open_requests(first_requests(queue).unionByName(named_requests(queue, captured(), captured())), captured())
+    while not waiting.isEmpty():
+        done += 1
+        (fetch_table(waiting, web, read_answer, READ_TYPE, requests_per_round, **manners)
+         .write.mode("append").parquet(f"{path}/round={done}"))
+        answers = captured().where(F.col("round") == done)
+        waiting = open_requests(waiting.drop("protocol").unionByName(named_requests(queue, answers, captured())), captured())
     record_failures(failed_endpoints(captured()), f"{folder}/failures")
-    return captured()
+    return captured().drop("round")
 
 
 def record_failures(failures: DataFrame, path: str) -> None:

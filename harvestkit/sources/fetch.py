@@ -1,6 +1,7 @@
 """Fetching a table of requests as a Spark job.
 
-One host is one lane: all its requests go to one task, which pauses between them. Protocol
+A host's requests all go to one lane, a task that pauses between them. Hosts are dealt to lanes
+by their number of requests, since the slowest lane decides how long a fetch takes. Protocol
 requests are repeated while the server is busy. A bad server gives rows without a status, never
 a failed task. The web is a parameter: ``Network`` is the live one, ``RecordedReplies`` answers
 from a table, so that a harvest can be rehearsed without a network.
@@ -14,6 +15,7 @@ import urllib.request
 import uuid
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
+from heapq import heapreplace
 from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
@@ -32,6 +34,8 @@ BUSY = 503
 ANSWER_TYPE = "attempts int, status int, headers map<string,string>, body binary, error string, fetched_at timestamp"
 # Fetched rows are handed on when they hold this many bytes.
 BATCH_BYTES = 8 << 20
+# Hosts with less than this part of an average lane are placed together.
+LANE_PARTS = 16
 
 # (status, headers, body, error); all but the error are None without an answer.
 Answer = tuple[int | None, dict | None, bytes | None, str | None]
@@ -102,6 +106,13 @@ def _new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/harvestkit/{purpose}/{uuid.uuid4().hex}"
 
 
+def stored_requests(requests: DataFrame) -> DataFrame:
+    """``requests`` written to the shared folder and read back."""
+    path = _new_folder(requests.sparkSession, "requests")
+    requests.write.parquet(path)
+    return requests.sparkSession.read.schema(requests.schema).parquet(path)
+
+
 def fetch_in_turn(requests: Iterable[dict], web, timeout: float = 30.0, retries: int = 3, pause: float = 3.0,
                   ) -> Iterator[tuple[dict, tuple]]:
     """Each request with (attempts, status, headers, body, error, fetched_at).
@@ -134,13 +145,48 @@ def urlsplit_host(url: str) -> str:
         return ""
 
 
+def deal(loads: list[int], portions: int, portion: float, lanes: int) -> tuple[list[int], list[int]]:
+    """Lanes for ``loads``, given largest first, and then for equal ``portions`` of what is left:
+    each goes to the lane that has least."""
+    held = [(0.0, lane) for lane in range(lanes)]
+
+    def least(load: float) -> int:
+        total, lane = held[0]
+        heapreplace(held, (total + load, lane))
+        return lane
+
+    return [least(load) for load in loads], [least(portion) for _ in range(portions)]
+
+
+def in_lanes(requests: DataFrame, lanes: int) -> DataFrame:
+    """``requests`` with one partition per lane, each host in one of them and loads even.
+
+    Hosts with many requests are dealt one by one. They are at most ``LANE_PARTS`` a lane at any
+    table size; the others fill the room left, by a hash of their name.
+    """
+    spark, portions = requests.sparkSession, lanes * LANE_PARTS
+    hosted = requests.withColumn("_host", F.coalesce(url_host(F.col("url")), F.lit("")))
+    total = requests.count()
+    large = (hosted.groupBy("_host").agg(F.count("*").alias("load")).where(F.col("load") * portions >= total)
+             .orderBy(F.desc("load"), "_host").collect())
+    left = total - sum(host.load for host in large)
+    own, shared = deal([host.load for host in large], portions, left / portions, lanes)
+    of_host = spark.createDataFrame([(host._host, lane) for host, lane in zip(large, own)], "_host string, _own int")
+    of_portion = spark.createDataFrame(list(enumerate(shared)), "_portion int, _shared int")
+    # Both tables have at most ``portions`` rows.
+    return (hosted.withColumn("_portion", F.pmod(F.xxhash64("_host"), F.lit(portions)).cast("int"))
+            .join(F.broadcast(of_host), "_host", "left").join(F.broadcast(of_portion), "_portion")
+            .repartitionById(lanes, F.coalesce("_own", "_shared")).select(*requests.columns))
+
+
 def fetch_table(requests: DataFrame, web, read: Callable[[dict, tuple], tuple[tuple, list[dict]]] | None = None,
                 read_type: str = "", limit: int | None = None, **manners) -> DataFrame:
     """Fetch ``requests`` (``url``, ``protocol`` and any other columns), adding the answer.
 
     ``read(request, answer)`` gives the values of the columns ``read_type`` and the requests on
     the same host that follow from the answer, which the lane fetches as well. A lane stops
-    after ``limit`` requests and leaves the rest for another call.
+    after ``limit`` requests and leaves the rest for another call. ``requests`` is read three
+    times, so it should be a stored table.
     """
     names = requests.columns
     fields = ", ".join(filter(None, [ANSWER_TYPE, read_type]))
@@ -175,8 +221,7 @@ def fetch_table(requests: DataFrame, web, read: Callable[[dict, tuple], tuple[tu
 
     lanes = requests.sparkSession.sparkContext.defaultParallelism
     # In hashed order the hosts of a lane alternate, so that their pauses overlap.
-    return (requests.repartition(lanes, url_host(F.col("url"))).sortWithinPartitions(F.xxhash64("url"))
-            .mapInArrow(lane, schema))
+    return in_lanes(requests, lanes).sortWithinPartitions(F.xxhash64("url")).mapInArrow(lane, schema)
 
 
 def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
@@ -195,7 +240,7 @@ def fetch_responses(requests: DataFrame, web=None, **manners) -> DataFrame:
               .agg(F.min_by("kind", "request_id").alias("kind"), F.min("request_id").alias("request_id"))
               .select("request_id", "kind", "url", F.coalesce(F.col("kind") == "oai", F.lit(False)).alias("protocol")))
     path = _new_folder(requests.sparkSession, "responses")
-    fetched = fetch_table(wanted, web or Network(), **manners).drop("protocol")
+    fetched = fetch_table(stored_requests(wanted), web or Network(), **manners).drop("protocol")
     fetched.write.parquet(path)
     return requests.sparkSession.read.schema(fetched.schema).parquet(path)
 

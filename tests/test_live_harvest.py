@@ -11,10 +11,12 @@ from xml.etree import ElementTree
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from builders import get_record, identify, list_formats, list_identifiers, oai_error, token
-from harvestkit.plans.live import harvest, harvested_urls, live_harvest_job
-from harvestkit.sources.fetch import RecordedReplies, fetch_in_turn, fetch_responses
+from harvestkit.plans.live import (first_requests, harvest, harvested_urls, live_harvest_job, named_requests,
+                                   open_requests)
+from harvestkit.sources.fetch import RecordedReplies, deal, fetch_in_turn, fetch_responses, in_lanes
 from harvestkit.sources.tables import table
 
 OAI = "{http://www.openarchives.org/OAI/2.0/}"
@@ -139,7 +141,46 @@ def test_stopped_harvest_goes_on_without_repeats(spark, recorded, tmp_path):
 
 def test_short_rounds_find_the_same(spark, recorded, tmp_path):
     queue = spark.createDataFrame([(1, GOOD, "REPOSITORY")], QUEUE)
-    assert harvested_urls(harvest(queue, recorded, str(tmp_path / "short"), requests_per_round=2)).count() == 9
+    captures = harvest(queue, recorded, str(tmp_path / "short"), requests_per_round=2)
+    assert harvested_urls(captures).count() == 9
+    # All captures together call for nothing that the rounds, each fed by its own answers, left out.
+    assert open_requests(first_requests(queue).unionByName(named_requests(queue, captures, captures)), captures).isEmpty()
+
+
+def test_formats_that_arrive_after_the_items(spark):
+    """Items listed in an earlier round are requested in formats that a later answer offers."""
+    queue = spark.createDataFrame([(1, GOOD, "JOURNAL")], QUEUE)
+    captures = spark.createDataFrame(
+        [(1, GOOD, "ListIdentifiers", "i", None, ["a", "b"], 1), (1, GOOD, "ListMetadataFormats", "f", None, ["oai_dc", "mods"], 2),
+         (1, GOOD, "ListIdentifiers", "j", None, ["c"], 3)],
+        "endpoint_id long, base_url string, kind string, url string, token string, found array<string>, round int")
+    asked = lambda number: {tuple(r.url.split("metadataPrefix=")[1].split("&identifier="))
+                            for r in named_requests(queue, captures.where(f"round = {number}"), captures.where(f"round <= {number}")).collect()}
+    assert asked(1) == set()
+    assert asked(2) == {(p, i) for p in ("oai_dc", "mods") for i in "ab"}
+    assert asked(3) == {("oai_dc", "c"), ("mods", "c")}
+
+
+def test_hosts_are_dealt_by_load(spark):
+    """Large hosts never share a lane while another has less, and no host is split."""
+    loads = {"big": 400, "large": 390, "middle": 200, **{f"small{n}": 2 for n in range(105)}}
+    requests = spark.createDataFrame([(f"https://{host}.example.org/{n}",) for host, load in loads.items() for n in range(load)]
+                                     + [("http://[",), (None,)], "url string")
+    placed = in_lanes(requests, 4).select("url", F.spark_partition_id().alias("lane")).collect()
+    assert len(placed) == sum(loads.values()) + 2
+    lanes, sizes = {}, {}
+    for url, lane in placed:
+        sizes[lane] = sizes.get(lane, 0) + 1
+        if url and "example" in url:
+            lanes.setdefault(url.split("/")[2].split(".")[0], set()).add(lane)
+    assert all(len(found) == 1 for found in lanes.values())
+    assert len({min(lanes[host]) for host in ("big", "large", "middle")}) == 3
+    assert max(sizes.values()) == 400
+    assert in_lanes(requests.limit(0), 4).count() == 0
+
+
+def test_dealing_goes_to_the_lane_with_least():
+    assert deal([5, 4, 3, 3], 2, 1.0, 3) == ([0, 1, 2, 2], [1, 0])
 
 
 class Clock:
