@@ -126,7 +126,7 @@ def latest_per_url(fetches: DataFrame, keys: list[str]) -> DataFrame:
 # Version of the layout and meaning of derived tables. Outputs of another version are
 # never reused: streaming checkpoints, archives and published tables are found under
 # their version.
-TABLE_VERSION = 2
+TABLE_VERSION = 3
 
 
 def table_location(spark: SparkSession, name: str, source_folder: str) -> str:
@@ -135,24 +135,49 @@ def table_location(spark: SparkSession, name: str, source_folder: str) -> str:
     return f"{shared_dir(spark)}/harvestkit/v{TABLE_VERSION}/{name}/{tag}"
 
 
+CONTENTS_SCHEMA = "sha256 string, content binary"
+
+
+def _contents(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(CONTENTS_SCHEMA).parquet(f"{path}/contents")
+
+
 def store_files(fetches: DataFrame, path: str) -> None:
-    """Write the latest stored version of each URL's file (bytes and type) to ``path``.
+    """Store the latest version of each URL's file below ``path``.
 
-    The stored rows are a function of the input alone and the write replaces the
-    table, so running it again with the same captures leaves it unchanged.
+    ``contents`` keeps the bytes once per SHA-256, however many URLs or runs delivered them;
+    ``files`` names the content of each URL. Only bytes not stored yet are shuffled and written,
+    so a rerun adds none. Contents are written first: after a stop between the two writes,
+    every URL still has its old content. One writer at a time.
     """
-    files = stored_files(fetches)
-    winners = latest_per_url(files.select("url", "fetched_at", "fetch_id"), ["url"])
-    (one_per_key(files, ["fetch_id"])
-     .join(winners, ["url", "fetch_id"], "left_semi")
-     .select("url", "fetch_id", content_type(F.col("headers")).alias("content_type"), F.col("body").alias("content"))
-     .write.mode("overwrite").parquet(path))
+    spark = fetches.sparkSession
+    shared_dir(spark)  # where checkpoints go
+    spark.createDataFrame([], CONTENTS_SCHEMA).write.mode("append").parquet(f"{path}/contents")
+    files = stored_files(fetches).where(F.col("url").isNotNull()).withColumn("sha256", F.sha2("body", 256))
+    described = files.select("url", "fetch_id", "fetched_at", content_type(F.col("headers")).alias("content_type"), "sha256")
+    latest = F.max_by(F.struct("fetch_id", "content_type", "sha256"), F.struct("fetched_at", "fetch_id"))
+    index = described.groupBy("url").agg(latest.alias("latest")).select("url", "latest.*").checkpoint()
+    # One fetch brings the bytes of each new content.
+    new = (index.join(_contents(spark, path).select("sha256"), "sha256", "left_anti")
+           .groupBy("sha256").agg(F.min("fetch_id").alias("bringer")))
+    brought = files.join(new, "sha256").where(F.col("fetch_id").eqNullSafe(F.col("bringer")))
+    (one_per_key(brought.select("sha256", F.col("body").alias("content")), ["sha256"])
+     .write.mode("append").parquet(f"{path}/contents"))
+    index.write.mode("overwrite").parquet(f"{path}/files")
 
 
 def read_file_store(spark: SparkSession, path: str) -> DataFrame:
-    return (spark.read.parquet(path)
-            .select("url", "fetch_id", "content_type", F.length("content").cast("bigint").alias("size"),
-                    F.sha2("content", 256).alias("sha256")))
+    """Each URL's stored file with the size and digest of the bytes that the store holds."""
+    held = _contents(spark, path).select("sha256", F.length("content").cast("bigint").alias("size"),
+                                         F.sha2("content", 256).alias("found"))
+    return (spark.read.parquet(f"{path}/files").join(held, "sha256")
+            .select("url", "fetch_id", "content_type", "size", F.col("found").alias("sha256")))
+
+
+def file_contents(spark: SparkSession, path: str) -> DataFrame:
+    """The stored files with their bytes: ``url``, ``content_type`` and ``content``."""
+    return (spark.read.parquet(f"{path}/files").join(_contents(spark, path), "sha256")
+            .select("url", "content_type", "content"))
 
 
 def file_store_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from harvestkit.functions import oai
 from harvestkit.functions.text import strip_space
 from harvestkit.functions.xml import shred_xml
+from harvestkit.session import shared_dir
 from harvestkit.sources.tables import one_per_key, table
 
 ITEM_KEYS = ["repo_id", "identifier"]
@@ -252,15 +253,39 @@ def monthly_datestamp_activity_job(spark: SparkSession, folder: str) -> DataFram
 
 # --------------------------------------------------------------------------- raw storage
 
-def store_raw_records(records: DataFrame, path: str) -> None:
-    """Write captures once per rec_id, partitioned by repo_id, replacing only the
-    partitions present in the input.
+def repository_digests(records: DataFrame) -> DataFrame:
+    """A digest of each repository's distinct captures: their number and the sum of their hashes,
+    so that neither order nor copies matter. Bodies are hashed where they lie."""
+    columns = sorted(records.columns)
+    # A hash skips nulls, so their places are hashed as well.
+    row = F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
+    total = F.sum(F.col("row").cast("decimal(20,0)"))
+    return (records.select("repo_id", "rec_id", row.alias("row")).groupBy("repo_id", "rec_id").agg(F.min("row").alias("row"))
+            .groupBy("repo_id").agg(F.count("*").alias("n"), F.concat_ws(":", F.count("*"), total).alias("digest")))
+
 
-    Copies are removed without gathering a key's copies in one task (``one_per_key``).
-    Rebalancing then gathers small repositories' rows in few files and spreads a large
-    repository over as many tasks as its size asks for.
+def store_raw_records(records: DataFrame, path: str) -> None:
+    """Write captures once per rec_id, partitioned by repo_id, replacing only the partitions
+    whose captures differ from the stored ones.
+
+    Each stored row carries the digest of its partition (``digest``), so digest and rows always
+    change together; a partition of which rows are missing is written again. Copies are removed
+    without gathering a key's copies in one task (``one_per_key``). Rebalancing then gathers
+    small repositories' rows in few files and spreads a large repository over as many tasks as
+    its size asks for.
     """
-    (one_per_key(records, ["rec_id"]).hint("rebalance", "repo_id")
+    spark, schema = records.sparkSession, T.StructType([*records.schema.fields, T.StructField("digest", T.StringType())])
+    shared_dir(spark)  # where checkpoints go
+    spark.createDataFrame([], schema).write.mode("append").partitionBy("repo_id").parquet(path)
+    stored = spark.read.schema(schema).parquet(path).groupBy("repo_id", "digest").agg(F.count("*").alias("n"))
+    now = repository_digests(records).alias("now")
+    same = F.expr("now.repo_id <=> stored.repo_id and now.digest = stored.digest and now.n = stored.n")
+    changed = now.join(stored.alias("stored"), same, "left_anti").select("repo_id", "digest").checkpoint()
+    if changed.isEmpty():
+        return
+    rows = (records.alias("records").join(changed.alias("changed"), F.expr("records.repo_id <=> changed.repo_id"))
+            .select("records.*", "changed.digest"))
+    (one_per_key(rows, ["rec_id"]).hint("rebalance", "repo_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("repo_id").parquet(path))
 

@@ -117,6 +117,24 @@ def test_file_store_rerun_changes_nothing(spark, fetches, tmp_path):
                                       "https://mirror.example.org/c.pdf", "https://h.example.org/d/../../x"}
 
 
+def test_file_store_keeps_equal_bytes_once(spark, tmp_path):
+    def fetched(rows):
+        return spark.createDataFrame([(i, url, 200, {"content-type": kind}, body, at(i)) for i, url, kind, body in rows],
+                                     f"fetch_id bigint, url string, status int, headers {HEADERS}, body binary, fetched_at timestamp")
+
+    def state():
+        held = {r.url: (r.content_type, bytes(r.content)) for r in files.file_contents(spark, path).collect()}
+        return held, spark.read.parquet(f"{path}/contents").count()
+
+    path = str(tmp_path / "store")
+    rows = [(1, "u", "a", b"same"), (2, "v", "b", b"same"), (3, "w", "c", b"old"), (4, "w", "c", b"new"), (5, "x", "d", b"once"), (6, None, "e", b"?")]
+    files.store_files(fetched(rows), path)
+    expected = {"u": ("a", b"same"), "v": ("b", b"same"), "w": ("c", b"new"), "x": ("d", b"once")}
+    assert state() == (expected, 3)
+    files.store_files(fetched([(7, "u", "a", b"new"), (8, "v", "b", b"other")]), path)
+    assert state() == ({"u": ("a", b"new"), "v": ("b", b"other")}, 4)
+
+
 def test_size_quantiles_are_observed_sizes(spark):
     runs = spark.createDataFrame([(1, 7)], "run_id bigint, repo_id bigint")
     rows = [(i, 1, f"u{i}", 200, {}, b"x" * (i % 97 + 1), None, at(i)) for i in range(1, 1001)]
