@@ -165,6 +165,29 @@ def test_personal_data_is_found_and_redacted(spark):
     assert find_personal_data(docs(spark, []), ["doc_id"]).collect() == []
 
 
+def test_known_formats_like_plain_patterns(spark):
+    """Random strings of the characters that matter, against the formats written plainly."""
+    def luhn(digits):
+        return sum(sum(divmod(int(d) * (1 + n % 2), 10)) for n, d in enumerate(reversed(digits))) % 10 == 0
+
+    digits = lambda value: re.sub("[^0-9]", "", value)
+    plain = [(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
+             (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v: all(int(part) <= 255 for part in v.split("."))),
+             (r"[0-9]([\x20-]?[0-9])+", lambda v: 13 <= len(digits(v)) <= 19 and luhn(digits(v))),
+             (r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: 9 <= len(digits(v)) <= 15)]
+    draw = random.Random(12)
+    texts = ["".join(draw.choices(letters, k=draw.randint(1, 60)))
+             for letters in ("a1.@-é ", "12.. ", "0123456789-  ", "+1234567890() ", "a@.+1 5-") for _ in range(400)]
+    rows = {r.doc.doc_id: r.known for r in find_personal_data(docs(spark, texts), ["doc_id"]).collect()}
+    total = Counter()
+    for n, text in enumerate(texts):
+        want = [(kind, m.start(), m.end()) for kind, (pattern, valid) in enumerate(plain)
+                for m in re.finditer(pattern, text) if valid(m[0])]
+        assert [tuple(k) for k in rows[n]] == want, text
+        total.update(kind for kind, *_ in want)
+    assert all(total[kind] >= 10 for kind in range(4))
+
+
 def test_known_data_of_every_format_teach_their_phrase(spark):
     # Addresses and numbers are made up for the test.
     known = {"write to": [f"{n}@example.org" for n in ("anna", "ben", "cleo", "dora", "emil")],
