@@ -141,25 +141,40 @@ def vocabulary_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- fuzzy linking
 
-def deletion_variants(s: Column, max_deletions: int = 2) -> Column:
-    """The string and every string obtained by deleting up to ``max_deletions`` characters.
+def _parts(length: Column, n: int) -> list[tuple[Column, Column]]:
+    """Start (from 0) and size of ``n`` even parts of a string of that length."""
+    bounds = [F.floor(length * i / n).cast("int") for i in range(n + 1)]
+    return [(start, end - start) for start, end in zip(bounds, bounds[1:])]
 
-    Two strings within Levenshtein distance k share such a variant (k deletions from
-    each side at most), so joining on variants finds every pair within k exactly,
-    without comparing all pairs.
+
+def part_keys(label: Column, distance: int = 2) -> Column:
+    """``distance + 1`` even parts of a label, each with its number and the label's length.
+
+    ``distance`` edits leave one part as it is, so a string that near holds it, at most a few
+    places off: ``matching_keys`` gives those pieces. Joining on the keys finds every pair within
+    the distance, with a number of keys that does not depend on the length.
     """
-    def one_deletion(v: Column) -> Column:
-        n = F.length(v)
-        return F.when(n >= 1, F.transform(F.sequence(F.lit(1), n),
-                                          lambda i: F.concat(F.substr(v, F.lit(1), i - 1), F.substr(v, i + 1, n))
-                                          )).otherwise(F.array().cast("array<string>"))
+    length = F.length(label)
+    return F.array(*[F.struct(length.alias("length"), F.lit(i).alias("part"), F.substr(label, start + 1, size).alias("piece"))
+                     for i, (start, size) in enumerate(_parts(length, distance + 1))])
+
 
-    level = F.array(s)
-    out = level
-    for _ in range(max_deletions):
-        level = F.array_distinct(F.flatten(F.transform(level, one_deletion)))
-        out = F.concat(out, level)
-    return F.array_distinct(out)
+def matching_keys(name: Column, distance: int = 2) -> Column:
+    """The ``part_keys`` that a label within ``distance`` edits of ``name`` can have.
+
+    A part is off by at most the edits before it. Counted from the end of both strings, it is off
+    by at most the edits behind it. Both bounds can hold at once for some unchanged part.
+    """
+    length, keys = F.length(name), []
+    for longer in range(-distance, distance + 1):  # than the label
+        of_label = length - longer
+        for i, (start, size) in enumerate(_parts(of_label, distance + 1)):
+            behind = distance - i
+            for off in range(max(-i, longer - behind), min(i, longer + behind) + 1):
+                fits = (of_label > 0) & (start + off >= 0) & (start + off + size <= length)
+                keys.append(F.when(fits, F.struct(of_label.alias("length"), F.lit(i).alias("part"),
+                                                  F.substr(name, start + off + 1, size).alias("piece"))))
+    return F.array_distinct(F.array_compact(F.array(*keys)))
 
 
 def fuzzy_name_linking(records: DataFrame, vocab: DataFrame, max_distance: int = 2) -> DataFrame:
@@ -169,12 +184,12 @@ def fuzzy_name_linking(records: DataFrame, vocab: DataFrame, max_distance: int =
                 .select(normalise_label(F.col("raw")).alias("name"))
                 .where(F.col("name") != "").distinct())
     candidates = creators.join(names_labels.select(F.col("label").alias("name")), "name", "left_anti")
-    cand_keys = candidates.select("name", F.explode(deletion_variants(F.col("name"), max_distance)).alias("key"))
-    label_keys = (names_labels.select("label").distinct()
-                  .select("label", F.explode(deletion_variants(F.col("label"), max_distance)).alias("key")))
-    pairs = (cand_keys.join(label_keys, "key").select("name", "label").distinct()
-             .withColumn("distance", F.levenshtein("name", "label"))
-             .where(F.col("distance").between(1, max_distance))
+    keys = ["length", "part", "piece"]
+    name_keys = candidates.select("name", F.inline(matching_keys(F.col("name"), max_distance)))
+    label_keys = names_labels.select("label").distinct().select("label", F.inline(part_keys(F.col("label"), max_distance)))
+    pairs = (name_keys.join(label_keys, keys)
+             .select("name", "label", F.levenshtein("name", "label", max_distance).alias("distance"))
+             .where(F.col("distance") >= 1).distinct()
              .join(names_labels, "label"))
     best = pairs.groupBy("name").agg(F.min("distance").alias("distance"))
     winners = (pairs.join(best, ["name", "distance"])
