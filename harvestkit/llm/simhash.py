@@ -48,19 +48,31 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(run, "doc_id long, fingerprint long")
 
 
-def close_pairs(values: np.ndarray, distance: int, tile: int = 1024) -> tuple[np.ndarray, np.ndarray]:
-    """Places of all pairs of fingerprints that differ in at most ``distance`` bits."""
+def _merge(root: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """``root`` (each place's group, named by its first place) after linking places i and j."""
+    while True:
+        a, b = root[i], root[j]
+        apart = a != b
+        if not apart.any():
+            return root
+        np.minimum.at(root, np.maximum(a, b)[apart], np.minimum(a, b)[apart])
+        while (root[root] != root).any():
+            root = root[root]
+
+
+def linked_groups(values: np.ndarray, distance: int, tile: int = 1024) -> np.ndarray:
+    """For each fingerprint the first place of its group, where fingerprints that differ in at
+    most ``distance`` bits are linked. Pairs are held for one pair of tiles at a time."""
     counts = np.bitwise_count(values)
     order = np.argsort(counts, kind="stable")
-    tiles, found = [order[i:i + tile] for i in range(0, len(order), tile)], []
+    tiles, root = [order[i:i + tile] for i in range(0, len(order), tile)], np.arange(len(values))
     for n, a in enumerate(tiles):
-        for m, b in enumerate(tiles[n:], n):
+        for b in tiles[n:]:
             if int(counts[b[0]]) - int(counts[a[-1]]) > distance:
                 break  # the tiles are ordered by population count
             i, j = np.nonzero(np.bitwise_count(values[a][:, None] ^ values[b]) <= distance)
-            keep = i < j if n == m else slice(None)
-            found.append((a[i[keep]], b[j[keep]]))
-    return tuple(np.concatenate([np.zeros(0, np.int64), *side]) for side in zip(*found)) if found else (np.zeros(0, np.int64),) * 2
+            root = _merge(root, a[i], b[j])
+    return root
 
 
 def _links(nodes: DataFrame, distance: int, bucket_limit: int) -> DataFrame:
@@ -94,9 +106,10 @@ def _links(nodes: DataFrame, distance: int, bucket_limit: int) -> DataFrame:
         kind, key, values, node = (rows.column(i).to_numpy() for i in range(4))
         heads = np.flatnonzero((np.diff(kind, prepend=-1) != 0) | np.append(True, key[1:] != key[:-1]))
         for a, b in zip(heads, np.append(heads[1:], len(key))):
-            i, j = close_pairs(values[a:b].view(np.uint64), distance)
-            if len(i):
-                yield pa.record_batch([pa.array(node[a:b][i]), pa.array(node[a:b][j])], ["src", "dst"])
+            root = linked_groups(values[a:b].view(np.uint64), distance)
+            linked = np.flatnonzero(root != np.arange(b - a))
+            if len(linked):  # one link for each member of a group, not one for each pair
+                yield pa.record_batch([pa.array(node[a:b][root[linked]]), pa.array(node[a:b][linked])], ["src", "dst"])
 
     small = (buckets.where(F.col("size") <= bucket_limit).select("kind", "key", "fingerprint", "node")
              .repartition("kind", "key").sortWithinPartitions("kind", "key").mapInArrow(compare, "src long, dst long"))

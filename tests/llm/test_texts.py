@@ -14,7 +14,7 @@ from harvestkit.llm.decontamination import contaminated, tile, without_benchmark
 from harvestkit.llm.language import identify_languages, learn_languages
 from harvestkit.llm.personal_data import find_personal_data, redact, telling_phrases
 from harvestkit.llm.quality import judge
-from harvestkit.llm.simhash import fingerprint, near_duplicates
+from harvestkit.llm.simhash import fingerprint, linked_groups, near_duplicates
 from harvestkit.llm.storage import drawn
 
 DOCS = "doc_id long, text string, lang string, source string, score string, kept string, n int, known string"
@@ -103,6 +103,19 @@ def test_languages_of_held_out_texts(spark):
     assert {r.lang_pred for r in identify_languages(docs(spark, new), learn_languages(learned.limit(0))).collect()} == {"und"}
 
 
+def test_groups_in_tiles_match_all_pairs():
+    draw = np.random.default_rng(7)
+    for n, distance in ((0, 2), (1, 2), (60, 1), (150, 2), (150, 3)):
+        # Walks of one bit at a time, so that groups reach further than single links.
+        values = np.cumsum(draw.integers(0, 2, n)).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        values ^= np.uint64(1) << draw.integers(0, 64, n).astype(np.uint64)
+        group = list(range(n))
+        for _ in range(n):
+            group = [min(group[j] for j in range(n) if int(values[i] ^ values[j]).bit_count() <= distance) for i in range(n)]
+        for tile in (7, 1024):
+            assert linked_groups(values, distance, tile).tolist() == group
+
+
 def test_near_duplicate_groups_match_all_pairs(spark):
     base = words(3, 400)
     texts = [" ".join(base[:k] + words(k, 1) + base[k + 1:]) for k in range(0, 400, 20)] + [" ".join(words(s, 50)) for s in range(30)] + ODD + ODD
