@@ -87,41 +87,54 @@ def cross_repository_duplicates_job(spark: SparkSession, folder: str) -> DataFra
     return cross_repository_duplicates(table(spark, folder, "oai_records"))
 
 
+def close_candidates(signatures: DataFrame, threshold: float) -> DataFrame:
+    """(sig_a, sig_b) of word sets that may reach Jaccard ``threshold``; none that does is missing.
+
+    If the larger of two such sets has n words, at most d = 2n(1 - t) / (1 + t) words are in one
+    of them only. Words are hashed to d + 2 parts, so at least two parts are equal in both sets,
+    and each pair of parts is a key. Such a key holds many words at once: sets that share only a
+    few common words do not meet. Those that meet are compared by a sketch, in which each word
+    flips one of 64 bits, before any pair is kept. The sets are given as ``sig`` and ``words``.
+    """
+    def differing(n: Column) -> Column:
+        return F.floor(n * (2 * (1 - threshold) / (1 + threshold)) + 1e-9).cast("int")
+
+    n = F.size("words")
+    # A set also takes part as the smaller one, under the numbers of all sizes it can be close to.
+    keys = (signatures.withColumns({"least": F.greatest(differing(n), F.lit(1)), "most": differing(F.floor(n / threshold + 1e-9))})
+            .where("most >= least").withColumn("d", F.explode(F.sequence("least", "most")))
+            .withColumn("sketch", F.expr("aggregate(words, 0L, (bits, w) -> bits ^ shiftleft(1L, pmod(hash(w), 64)))"))
+            .withColumn("parts", F.expr("transform(sequence(0, d + 1), p -> xxhash64(filter(words, w -> pmod(xxhash64(w), d + 2) = p)))"))
+            .select("sig", "d", "sketch", F.explode(F.expr(
+                "flatten(transform(parts, (x, i) -> transform(slice(parts, i + 2, d + 2), (y, j) -> xxhash64(d, i, j, x, y))))")).alias("key")))
+    return (keys.alias("a").join(keys.alias("b"), ["key", "d"])
+            .where("a.sig < b.sig and bit_count(a.sketch ^ b.sketch) <= d")
+            .select(F.col("a.sig").alias("sig_a"), F.col("b.sig").alias("sig_b")).distinct())
+
+
 def near_duplicate_titles(records: DataFrame, threshold: float = 0.9, min_words: int = 3) -> DataFrame:
     """Pairs of items in different repositories with title word-set Jaccard >= threshold.
 
     Items with the same word set share a signature, and candidates are searched
-    between distinct signatures, so a title repeated by many items costs one
-    candidate, not one per pair of items. Prefix filtering: with words in a global
-    order of rising frequency, two sets with Jaccard >= t share a word among their
-    first |x| - ceil(t|x|) + 1 words, so joining on those rare prefix words finds
-    every such signature pair exactly. Signature pairs then expand to item pairs of
-    different repositories; a signature held by one repository only adds nothing.
+    between distinct signatures (``close_candidates``), so a title repeated by many
+    items costs one candidate, not one per pair of items. Signature pairs then expand
+    to item pairs of different repositories; a signature held by one repository only
+    adds nothing.
     """
     items = current_items(usable_records(records), dcf.first_text(F.col("dc"), "title").alias("t"))
     sets = (items.select("repo_id", "identifier",
                          F.array_sort(F.array_distinct(F.split(normalise_label(F.col("t")), " "))).alias("words"))
             .where(F.size("words") >= min_words)
             .withColumn("sig", F.sha2(F.array_join("words", " "), 256)))
-    # Read five times below: written once to the shared folder instead of parsed five times.
+    # Read several times below: written once to the shared folder instead of parsed each time.
     shared_dir(records.sparkSession)
     sets = sets.checkpoint()
     signatures = sets.groupBy("sig").agg(F.first("words").alias("words"))
-    tokens = signatures.select("sig", "words", F.explode("words").alias("w"))
-    freq = sets.select(F.explode("words").alias("w")).groupBy("w").agg(F.count("*").alias("df"))
-    n = F.size("words")
-    prefix_len = n - F.ceil(F.lit(threshold) * n) + 1
-    w = Window.partitionBy("sig").orderBy("df", "w")
-    prefixes = (tokens.join(freq, "w").withColumn("r", F.row_number().over(w))
-                .where(F.col("r") <= prefix_len).select("sig", "words", "w"))
-    a = prefixes.select(F.col("sig").alias("sig_a"), F.col("words").alias("words_a"), "w")
-    b = prefixes.select(F.col("sig").alias("sig_b"), F.col("words").alias("words_b"), "w")
-    size_ok = ((F.size("words_b") >= F.lit(threshold) * F.size("words_a"))
-               & (F.size("words_a") >= F.lit(threshold) * F.size("words_b")))
     sim = (F.size(F.array_intersect("words_a", "words_b")).cast("double")
            / F.size(F.array_union("words_a", "words_b")).cast("double"))
-    sig_pairs = (a.join(b, "w").where((F.col("sig_a") < F.col("sig_b")) & size_ok)
-                 .select("sig_a", "sig_b", "words_a", "words_b").dropDuplicates(["sig_a", "sig_b"])
+    sig_pairs = (close_candidates(signatures, threshold)
+                 .join(signatures.select(F.col("sig").alias("sig_a"), F.col("words").alias("words_a")), "sig_a")
+                 .join(signatures.select(F.col("sig").alias("sig_b"), F.col("words").alias("words_b")), "sig_b")
                  .withColumn("similarity", sim).where(F.col("similarity") >= threshold)
                  .select("sig_a", "sig_b", "similarity"))
     # Identical word sets pair with themselves; only signatures held by two or more
@@ -145,7 +158,7 @@ def near_duplicate_titles(records: DataFrame, threshold: float = 0.9, min_words:
         F.when(first_is_a, F.col("ia")).otherwise(F.col("ib")).alias("identifier_a"),
         F.when(first_is_a, F.col("rb")).otherwise(F.col("ra")).alias("repo_b"),
         F.when(first_is_a, F.col("ib")).otherwise(F.col("ia")).alias("identifier_b"),
-        "similarity").dropDuplicates(["repo_a", "identifier_a", "repo_b", "identifier_b"])
+        "similarity")
 
 
 def near_duplicate_titles_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -81,6 +81,21 @@ def test_near_duplicate_titles_match_all_pairs(records):
     assert got == expected and expected
 
 
+def test_close_word_sets_are_found_without_comparing_those_that_share_rare_words(spark):
+    # Titles made up for the test: each starts with two words that are rarer than its others.
+    rng, usual = random.Random(7), [f"word{n:02}" for n in range(60)]
+    sets = [{"informe", "anual", *rng.sample(usual, rng.randint(7, 38))} for _ in range(300)]
+    sets += [s - set(rng.sample(sorted(s), n)) for s in sets[:60] for n in (1, 2, 3)]
+    sets = sorted({tuple(sorted(s)) for s in sets})
+    table = spark.createDataFrame([(str(n), list(s)) for n, s in enumerate(sets)], "sig string, words array<string>")
+    for threshold in (0.9, 0.8):
+        close = {tuple(sorted((str(i), str(j)))) for (i, a), (j, b) in itertools.combinations([(i, set(s)) for i, s in enumerate(sets)], 2)
+                 if len(a & b) / len(a | b) >= threshold}
+        found = {(r.sig_a, r.sig_b) for r in A.close_candidates(table, threshold).collect()}
+        assert close and close <= found
+        assert len(found) < 3 * len(close)
+
+
 def test_doi_and_title_duplicates(records):
     by_doi = {}
     for it in live():
