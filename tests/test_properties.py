@@ -110,3 +110,17 @@ def test_one_per_key_with_a_hot_key(spark):
     out = one_per_key(df, ["rec_id"])
     got = sorted(tuple(r) for r in out.collect())
     assert got == sorted({(r[0], r[1]) for r in rows})
+
+
+def test_rows_without_copies_are_not_shuffled(spark, tmp_path):
+    from harvestkit.sources.tables import without_copies
+    rows = [(n, f"body {n}") for n in range(50)]
+
+    def stored(name, rows):
+        spark.createDataFrame(rows, "rec_id long, body string").repartition(7).write.parquet(str(tmp_path / name))
+        return without_copies(spark.read.parquet(str(tmp_path / name)), ["rec_id"])
+
+    single, mixed = stored("single", rows), stored("mixed", rows + rows[:5] * 9 + [(None, "no id")] * 3)
+    assert "Exchange" not in single._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, single.collect())) == rows
+    assert sorted(map(repr, map(tuple, mixed.collect()))) == sorted(map(repr, [*rows, (None, "no id")]))
