@@ -27,12 +27,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from harvestkit.llm.storage import written
 from harvestkit.operators import protocol as P
 from harvestkit.operators.files import table_location
 from harvestkit.session import shared_dir
 from harvestkit.operators.links import record_files
 from harvestkit.operators.records import capture_outcome
-from harvestkit.sources.tables import one_per_key, table
+from harvestkit.sources.tables import table, without_copies
 
 ENTRY_SCHEMA = T.StructType([
     T.StructField("run_id", T.LongType()),
@@ -89,12 +90,12 @@ def archive_entries(responses: DataFrame, records: DataFrame, runs: DataFrame,
     """(run_id, identifier, entry, path, content) of every entry of every archived run."""
     # Responses are parsed once into compact facts; the qualifying runs are a few rows
     # per harvest. Both are written once to the shared folder because every part of
-    # the archive reads them.
+    # the archive reads them. The runs are read back as a table, so that Spark knows how few they are
+    # and does not shuffle the captures that are joined with them.
     shared_dir(responses.sparkSession)
     facts = P.protocol_facts(responses).checkpoint()
-    ok_runs = archive_runs(facts).checkpoint()
+    ok_runs = written(archive_runs(facts), "archived-runs")
     ok_facts = facts.join(ok_runs, "run_id", "left_semi")
-    run_urls = runs.select("run_id", "request_url").join(ok_runs, "run_id", "left_semi")
     bodies = _answered_bodies(ok_facts, responses)
     first_body = (bodies.groupBy("run_id", "verb")
                   .agg(F.min_by(F.coalesce("body", F.lit("")), F.struct("cursor", "resp_id")).alias("body")))
@@ -113,16 +114,16 @@ def archive_entries(responses: DataFrame, records: DataFrame, runs: DataFrame,
                             F.encode(header_xml(F.col("identifier"), F.col("datestamp"), F.col("set_specs"), F.col("deleted")),
                                      "UTF-8").alias("content"))
     listed = headers.select("run_id", "identifier")
-    recs = records.join(ok_runs, "run_id", "left_semi").join(listed, ["run_id", "identifier"], "left_semi")
-    outcomes = (capture_outcome(recs).select("rec_id", "run_id", "identifier", "outcome", "message", "fetched_at", "landing_urls")
-                .dropDuplicates(["rec_id"]).checkpoint())
-    holding = outcomes.where(F.col("outcome").isin("record", "deleted")).select("rec_id")
-    good = (one_per_key(recs.where(F.col("status") == 200), ["rec_id"])
-            .join(holding, "rec_id", "left_semi")
-            .groupBy("run_id", "identifier", "prefix")
-            .agg(F.max_by("body", F.struct("fetched_at", "rec_id")).alias("body"))
-            .select("run_id", "identifier", F.concat(F.col("prefix"), F.lit(".xml")).alias("entry"),
-                    F.encode("body", "UTF-8").alias("content")))
+    # Captures are parsed where they lie and only their outcomes meet the listed items. Which
+    # capture or download gives an entry is settled by ids; each body is then fetched once.
+    outcomes = (capture_outcome(records.join(ok_runs, "run_id", "left_semi"))
+                .select("rec_id", "run_id", "identifier", "prefix", "outcome", "message", "fetched_at", "landing_urls")
+                .join(listed, ["run_id", "identifier"], "left_semi").dropDuplicates(["rec_id"]).checkpoint())
+    last = (outcomes.where(F.col("outcome").isin("record", "deleted"))
+            .groupBy("run_id", "identifier", "prefix").agg(F.max_by("rec_id", F.struct("fetched_at", "rec_id")).alias("rec_id"))
+            .select("rec_id", "run_id", "identifier", F.concat(F.col("prefix"), F.lit(".xml")).alias("entry")))
+    good = (last.join(without_copies(records.select("rec_id", "body"), ["rec_id"]), "rec_id")
+            .select("run_id", "identifier", "entry", F.encode("body", "UTF-8").alias("content")))
     failed = (outcomes.where(~F.col("outcome").isin("record", "deleted"))
               .groupBy("run_id", "identifier")
               .agg(F.max_by("message", F.struct("fetched_at", "rec_id")).alias("message"))
@@ -134,13 +135,13 @@ def archive_entries(responses: DataFrame, records: DataFrame, runs: DataFrame,
     files = (record_files(pages.join(ok_runs, "run_id", "left_semi"), fetches)
              .join(page_items, "page_id")
              .join(urls, ["run_id", "page_url"])
-             .join(one_per_key(fetches.select("fetch_id", "body"), ["fetch_id"]), "fetch_id")
-             .select("run_id", "identifier", F.concat(F.lit("files/"), safe_name(F.col("filename"))).alias("entry"),
-                     F.col("body").alias("content"))
-             .dropDuplicates(["run_id", "identifier", "entry"]))
+             .select("run_id", "identifier", F.concat(F.lit("files/"), safe_name(F.col("filename"))).alias("entry"), "fetch_id")
+             .dropDuplicates(["run_id", "identifier", "entry"])
+             .join(without_copies(fetches.select("fetch_id", "body"), ["fetch_id"]), "fetch_id")
+             .select("run_id", "identifier", "entry", F.col("body").alias("content")))
     items = id_xml.unionByName(good).unionByName(failed).unionByName(files)
     item_dir = P.item_id(F.col("request_url"), F.col("identifier"))
-    items = items.join(run_urls, "run_id").select(
+    items = items.join(runs.select("run_id", "request_url"), "run_id").select(
         "run_id", "identifier", "entry", F.concat_ws("/", item_dir, F.col("entry")).alias("path"), "content")
     top = run_level.unionByName(no_dc).select("run_id", "identifier", "entry", F.col("entry").alias("path"), "content")
     return top.unionByName(items)
@@ -166,11 +167,14 @@ def write_archives(entries: DataFrame, base: str, shard_bytes: int = 256 << 20,
     archive path and byte size. Entries are stored sorted by path.
 
     ``entries`` should be a stored table: it is read once for the sizes and once for the bytes.
+    Most runs fill one shard. Only items of later shards are listed, which is a small table, so
+    that the bytes are shuffled once: to their shards.
     """
     sized = entries.withColumn("size", F.length("content").cast("bigint"))
     last = F.floor(F.greatest(F.col("size") - 1, F.lit(0)) / piece_bytes)
-    pieces = (sized.withColumn("bucket", _bucket(4096)).join(shards(sized, shard_bytes), ["run_id", "bucket"])
-              .select("run_id", "shard", "path", F.explode(F.sequence(F.lit(0), last)).alias("piece"), "identifier", "entry", "size", "content")
+    later = written(shards(sized, shard_bytes).where("shard > 0"), "later-shards")
+    pieces = (sized.withColumn("bucket", _bucket(4096)).join(later, ["run_id", "bucket"], "left")
+              .select("run_id", F.coalesce("shard", F.lit(0)).alias("shard"), "path", F.explode(F.sequence(F.lit(0), last)).alias("piece"), "identifier", "entry", "size", "content")
               .withColumn("content", F.substring("content", (F.col("piece") * piece_bytes + 1).cast("int"), F.lit(piece_bytes))))
 
     def write(batches):

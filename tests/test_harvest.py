@@ -157,6 +157,15 @@ def test_unreadable_archives_are_reported(spark):
     assert sorted(r.harvest for r in rows if r.error) == ["cut", "none"]
 
 
+def test_archived_bytes_are_shuffled_only_to_their_archive(spark, tmp_path):
+    rows = [(1, f"item {n}", "id.xml", f"{n}/id.xml", bytearray(b"x" * 50)) for n in range(20)]
+    spark.createDataFrame(rows, "run_id long, identifier string, entry string, path string, content binary").write.parquet(f"{tmp_path}/entries")
+    listing = archive.write_archives(spark.read.parquet(f"{tmp_path}/entries"), f"file://{tmp_path}/archives", shard_bytes=300)
+    assert listing._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    found = listing.collect()
+    assert len(found) == 20 and len({r.archive for r in found}) > 1
+
+
 def test_large_items_span_pieces_and_portions(spark, tmp_path):
     """Items above the size of a shard are stored whole, and several tasks read an archive."""
     contents = {(run, f"item {n}", f"files/{n}"): bytes([n]) * (1000 * n) for run in (1, 2) for n in range(8)}
