harvest_archive: read each body once for its archive and store it nowhere else

Symptom: harvest_archive read its captures over and over and filled the disk. On 0.14 GB of captures it was stopped at 0.86 GB of disk, before it had ended.
Evidence: All entries were written to a table of their own and read from it twice, once for their sizes. Tables with repeated ids were read twice for their bodies. Record bodies were shuffled to meet the ids of the chosen captures. Headers were worked out twice.
Fix: Sizes now come from the first pass over the captures, so entries go straight to their archives. Copies are left out by their file and row, in one read. The few captures that are no entry are sent to the bodies, in place of the bodies to the many that are.
Effect: at 1 GB of input CPU 1649 -> 925 s, shuffle 4.81 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 6.92 -> 2.47 GB, longest task 36 -> 17 s, peak JVM execution memory of a task 219 -> 170 MB; at 6 GB of input CPU 5237 -> 4334 s, shuffle 29.72 -> 18.25 GB, spill 0.00 -> 0.00 GB, read 42.71 -> 15.13 GB, longest task 32 -> 27 s, peak JVM execution memory of a task 406 -> 386 MB; with hot keys, at 1 GB of input CPU 684 -> 663 s, shuffle 3.53 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 5.17 -> 2.46 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 186 -> 176 MB.

@@ -122,7 +122,7 @@ def capture_outcome(records: DataFrame) -> DataFrame:
     with its code), no_record (an answer without a record), deleted, else record.
     """
     parsed = shred_records(_with_body(records, "rec_id", "run_id", "repo_id", "identifier", "prefix",
-                                      "status", "error", "fetched_at"))
+                                      "status", "error", "fetched_at", "size"))
     outcome = (F.when(F.col("status").isNull(), "network_error")
                .when(F.col("status") != 200, "http_error")
                .when(F.col("elements").isNull(), "malformed")

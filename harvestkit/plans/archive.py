@@ -88,6 +88,13 @@ def header_xml(identifier: Column, datestamp: Column, set_specs: Column, deleted
 def archive_entries(responses: DataFrame, records: DataFrame, runs: DataFrame,
                     pages: DataFrame, fetches: DataFrame) -> DataFrame:
     """(run_id, identifier, entry, path, content) of every entry of every archived run."""
+    return sized_entries(responses, records, runs, pages, fetches)[0]
+
+
+def sized_entries(responses: DataFrame, records: DataFrame, runs: DataFrame,
+                  pages: DataFrame, fetches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The entries of every archived run, and (run_id, identifier, size) of the headers, records
+    and files among them, which is known before their bytes are read."""
     # Responses are parsed once into compact facts; the qualifying runs are a few rows
     # per harvest. Both are written once to the shared folder because every part of
     # the archive reads them. The runs are read back as a table, so that Spark knows how few they are
@@ -109,21 +116,25 @@ def archive_entries(responses: DataFrame, records: DataFrame, runs: DataFrame,
              .where(~F.exists("formats", lambda f: f["prefix"].eqNullSafe("oai_dc")))
              .select("run_id", F.lit(None).cast("string").alias("identifier"), F.lit("error_no_dublin_core").alias("entry"),
                      F.encode(F.lit("oai_dc is not offered"), "UTF-8").alias("content")))
-    headers = P.item_headers(ok_facts, runs)
+    headers = P.item_headers(ok_facts, runs).drop("item_id").checkpoint()
     id_xml = headers.select("run_id", "identifier", F.lit("id.xml").alias("entry"),
                             F.encode(header_xml(F.col("identifier"), F.col("datestamp"), F.col("set_specs"), F.col("deleted")),
                                      "UTF-8").alias("content"))
-    listed = headers.select("run_id", "identifier")
+    listed = headers.select("run_id", "identifier", F.lit(True).alias("listed"))
     # Captures are parsed where they lie and only their outcomes meet the listed items. Which
-    # capture or download gives an entry is settled by ids; each body is then fetched once.
-    outcomes = (capture_outcome(records.join(ok_runs, "run_id", "left_semi"))
-                .select("rec_id", "run_id", "identifier", "prefix", "outcome", "message", "fetched_at", "landing_urls")
-                .join(listed, ["run_id", "identifier"], "left_semi").dropDuplicates(["rec_id"]).checkpoint())
+    # capture or download gives an entry is settled by ids.
+    seen = (capture_outcome(records.join(ok_runs, "run_id", "left_semi").withColumn("size", F.octet_length("body").cast("bigint")))
+            .select("rec_id", "run_id", "identifier", "prefix", "outcome", "message", "fetched_at", "landing_urls", "size")
+            .join(listed, ["run_id", "identifier"], "left").dropDuplicates(["rec_id"]).checkpoint())
+    outcomes = seen.where("listed")
     last = (outcomes.where(F.col("outcome").isin("record", "deleted"))
-            .groupBy("run_id", "identifier", "prefix").agg(F.max_by("rec_id", F.struct("fetched_at", "rec_id")).alias("rec_id"))
-            .select("rec_id", "run_id", "identifier", F.concat(F.col("prefix"), F.lit(".xml")).alias("entry")))
-    good = (last.join(without_copies(records.select("rec_id", "body"), ["rec_id"]), "rec_id")
-            .select("run_id", "identifier", "entry", F.encode("body", "UTF-8").alias("content")))
+            .groupBy("run_id", "identifier", "prefix").agg(F.max_by("rec_id", F.struct("fetched_at", "rec_id")).alias("rec_id")))
+    # Most captures are an entry. The others are few, so Spark brings their ids to the bodies,
+    # which stay where they lie until they go to their archive.
+    left_out = written(seen.select("rec_id").join(last, "rec_id", "left_anti"), "captures-left-out")
+    good = (without_copies(records.select("rec_id", "run_id", "identifier", "prefix", "body"), ["rec_id"])
+            .where("rec_id is not null").join(ok_runs, "run_id", "left_semi").join(left_out, "rec_id", "left_anti")
+            .select("run_id", "identifier", F.concat(F.col("prefix"), F.lit(".xml")).alias("entry"), F.encode("body", "UTF-8").alias("content")))
     failed = (outcomes.where(~F.col("outcome").isin("record", "deleted"))
               .groupBy("run_id", "identifier")
               .agg(F.max_by("message", F.struct("fetched_at", "rec_id")).alias("message"))
@@ -132,19 +143,22 @@ def archive_entries(responses: DataFrame, records: DataFrame, runs: DataFrame,
     page_items = (pages.join(ok_runs, "run_id", "left_semi")
                   .select("page_id", "run_id", "page_url"))
     urls = outcomes.select("run_id", "identifier", F.explode("landing_urls").alias("page_url")).distinct()
-    files = (record_files(pages.join(ok_runs, "run_id", "left_semi"), fetches)
-             .join(page_items, "page_id")
-             .join(urls, ["run_id", "page_url"])
-             .select("run_id", "identifier", F.concat(F.lit("files/"), safe_name(F.col("filename"))).alias("entry"), "fetch_id")
-             .dropDuplicates(["run_id", "identifier", "entry"])
-             .join(without_copies(fetches.select("fetch_id", "body"), ["fetch_id"]), "fetch_id")
+    downloads = written(record_files(pages.join(ok_runs, "run_id", "left_semi"), fetches)
+                        .join(page_items, "page_id")
+                        .join(urls, ["run_id", "page_url"])
+                        .select("run_id", "identifier", F.concat(F.lit("files/"), safe_name(F.col("filename"))).alias("entry"), "fetch_id", "size")
+                        .dropDuplicates(["run_id", "identifier", "entry"]), "archived-files")
+    files = (downloads.join(without_copies(fetches.select("fetch_id", "body"), ["fetch_id"]), "fetch_id")
              .select("run_id", "identifier", "entry", F.col("body").alias("content")))
     items = id_xml.unionByName(good).unionByName(failed).unionByName(files)
     item_dir = P.item_id(F.col("request_url"), F.col("identifier"))
     items = items.join(runs.select("run_id", "request_url"), "run_id").select(
         "run_id", "identifier", "entry", F.concat_ws("/", item_dir, F.col("entry")).alias("path"), "content")
     top = run_level.unionByName(no_dc).select("run_id", "identifier", "entry", F.col("entry").alias("path"), "content")
-    return top.unionByName(items)
+    sizes = (id_xml.select("run_id", "identifier", F.length("content").cast("bigint").alias("size"))
+             .unionByName(outcomes.join(left_out, "rec_id", "left_anti").select("run_id", "identifier", "size"))
+             .unionByName(downloads.select("run_id", "identifier", "size")))
+    return top.unionByName(items), sizes
 
 
 def shards(entries: DataFrame, shard_bytes: int, buckets: int = 4096) -> DataFrame:
@@ -162,17 +176,19 @@ def _bucket(buckets: int) -> Column:
     return F.when(F.col("identifier").isNull(), -1).otherwise(F.pmod(F.xxhash64("identifier"), F.lit(buckets)))
 
 
-def write_archives(entries: DataFrame, base: str, shard_bytes: int = 256 << 20, piece_bytes: int = 64 << 10) -> DataFrame:
+def write_archives(entries: DataFrame, base: str, shard_bytes: int = 256 << 20, piece_bytes: int = 64 << 10,
+                   sizes: DataFrame | None = None) -> DataFrame:
     """Write every run's entries into zip shards under ``base``; return the entry list with
     archive path and byte size. Entries are stored sorted by path.
 
-    ``entries`` should be a stored table: it is read once for the sizes and once for the bytes.
+    ``sizes`` (run_id, identifier, size) say how many bytes the items have. Without them
+    ``entries`` should be a stored table, as it is then read once for the sizes and once for the bytes.
     Most runs fill one shard. Only items of later shards are listed, which is a small table, so
     that the bytes are shuffled once: to their shards.
     """
     sized = entries.withColumn("size", F.length("content").cast("bigint"))
     last = F.floor(F.greatest(F.col("size") - 1, F.lit(0)) / piece_bytes)
-    later = written(shards(sized, shard_bytes).where("shard > 0"), "later-shards")
+    later = written(shards(sized if sizes is None else sizes, shard_bytes).where("shard > 0"), "later-shards")
     pieces = (sized.withColumn("bucket", _bucket(4096)).join(later, ["run_id", "bucket"], "left")
               .select("run_id", F.coalesce("shard", F.lit(0)).alias("shard"), "path", F.explode(F.sequence(F.lit(0), last)).alias("piece"), "identifier", "entry", "size", "content")
               .withColumn("content", F.substring("content", (F.col("piece") * piece_bytes + 1).cast("int"), F.lit(piece_bytes))))
@@ -216,10 +232,8 @@ def build_archives(spark: SparkSession, folder: str) -> str:
     responses, records, runs, pages, fetches = [table(spark, folder, n) for n in (
         "oai_responses", "oai_records", "harvest_runs", "landing_pages", "file_fetches")]
     base = f"{table_location(spark, 'harvest_archive', folder)}/{uuid.uuid4().hex}"
-    archive_entries(responses, records, runs, pages, fetches).write.parquet(f"{base}/_contents")
-    write_archives(spark.read.parquet(f"{base}/_contents"), _as_uri(base)).write.parquet(f"{base}/_entries")
-    contents = spark._jvm.org.apache.hadoop.fs.Path(f"{base}/_contents")
-    contents.getFileSystem(spark._jsc.hadoopConfiguration()).delete(contents, True)  # written above, now in the archives
+    entries, sizes = sized_entries(responses, records, runs, pages, fetches)
+    write_archives(entries, _as_uri(base), sizes=sizes).write.parquet(f"{base}/_entries")
     return base
 
 

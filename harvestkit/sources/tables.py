@@ -5,6 +5,7 @@ Every reader takes the folder holding the tables; nothing here names a fixed loc
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,13 +45,20 @@ def one_per_key(df: DataFrame, keys: list[str], salt_buckets: int = 1024) -> Dat
 def without_copies(df: DataFrame, keys: list[str]) -> DataFrame:
     """Like ``one_per_key``, for a stored table, whose keys can be read alone first.
 
-    Few keys of a capture table repeat. Those are found and written down, so that Spark knows
-    how few they are and brings them to the rows: rows with a key of their own stay where they
-    lie, and only copies are shuffled.
+    Few keys of a capture table repeat. Those are found and written down with the place, file and
+    row, of their first copy. The table is then read once more, and rows elsewhere under such a key
+    are left out: no row is shuffled, however many copies it has. Rows that are not read
+    from Parquet files have no place and are stored first.
     """
-    repeated = written(df.groupBy(*keys).agg(F.count("*").alias("n")).where("n > 1").select(*keys), "repeated-keys")
+    place = F.struct("_metadata.file_path", "_metadata.row_index")
+    try:
+        placed = df.withColumn("_place", place)
+    except AnalysisException:
+        df = written(df, "rows")
+        placed = df.withColumn("_place", place)
+    repeated = written(placed.groupBy(*keys).agg(F.min("_place").alias("_first"), F.count("*").alias("n")).where("n > 1").drop("n"), "repeated-keys")
     if repeated.isEmpty():
         return df
     same = [F.col(f"row.{key}").eqNullSafe(F.col(f"repeated.{key}")) for key in keys]
-    rows, repeated = df.alias("row"), repeated.alias("repeated")
-    return rows.join(repeated, same, "left_anti").unionByName(one_per_key(rows.join(repeated, same, "left_semi"), keys))
+    return (placed.alias("row").join(repeated.alias("repeated"), same, "left")
+            .where("_first is null or _place = _first").select("row.*").drop("_place"))

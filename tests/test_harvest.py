@@ -6,6 +6,7 @@ import io
 import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from builders import RECORD_COLUMNS, RESPONSE_COLUMNS, at, get_record, identify, list_formats, list_identifiers, token
 from harvestkit.operators import formatters
@@ -89,6 +90,26 @@ def test_archive_layout_round_trip(spark, harvest_tables, tmp_path):
         assert sorted(zf.namelist()) == sorted(r.path for r in listing)
 
 
+def test_archive_takes_the_last_capture_of_listed_items(spark, harvest_tables, tmp_path):
+    """The sizes of the entries are known before any body is read again."""
+    responses, records, runs, _, pages, fetches = harvest_tables
+
+    def capture(rec_id, identifier, title, minute, prefix="oai_dc"):
+        return rec_id, 1, 7, identifier, prefix, 200, get_record(identifier, "2020-01-01", [("title", title)]), None, at(minute)
+
+    more = [capture(10, "oai:r:2", "later", 20), capture(11, "oai:r:2", "earlier", 10), capture(12, "oai:r:9", "not listed", 10),
+            capture(13, "oai:r:2", "other format", 5, "qdc"), (14, 1, 7, "oai:r:2", "mods", 200, None, None, at(9))]
+    records.unionByName(spark.createDataFrame(more + more[:2] * 3, RECORD_COLUMNS)).write.parquet(f"{tmp_path}/records")
+    entries, sizes = archive.sized_entries(responses, spark.read.parquet(f"{tmp_path}/records"), runs, pages, fetches)
+    found = {(r.identifier, r.entry): bytes(r.content) for r in entries.collect()}
+    assert len(found) == entries.count()
+    assert {entry for item, entry in found if item == "oai:r:2"} == {"id.xml", "oai_dc.xml", "qdc.xml", "error"}
+    assert b"later" in found["oai:r:2", "oai_dc.xml"] and not any(item == "oai:r:9" for item, _ in found)
+    expected = {item: sum(len(v) for (of, entry), v in found.items() if of == item and entry != "error") for item, _ in found if item}
+    assert {r.identifier: r.size for r in sizes.groupBy("identifier").agg(F.sum("size").alias("size")).collect()} == expected
+    assert "body" not in sizes._jdf.queryExecution().executedPlan().toString()
+
+
 def test_formatters_by_prefix(spark):
     qdc = ('<OAI-PMH xmlns="http://www.openarchives.org/OAI/2.0/"><GetRecord><record><header><identifier>oai:q:1</identifier>'
            '<datestamp>2020</datestamp></header><metadata><qdc:qualifieddc xmlns:qdc="http://dspace.org/qualifieddc/" '

@@ -124,3 +124,8 @@ def test_rows_without_copies_are_not_shuffled(spark, tmp_path):
     assert "Exchange" not in single._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(tuple, single.collect())) == rows
     assert sorted(map(repr, map(tuple, mixed.collect()))) == sorted(map(repr, [*rows, (None, "no id")]))
+    # Bodies with copies are read once too, and none of them is shuffled.
+    plan = mixed.select("*")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("body:string") == 1 and "Exchange hashpartitioning" not in plan
+    unstored = without_copies(spark.createDataFrame(rows + rows[:3], "rec_id long, body string"), ["rec_id"])
+    assert sorted(map(tuple, unstored.collect())) == rows
