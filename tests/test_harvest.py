@@ -110,6 +110,17 @@ def test_archive_takes_the_last_capture_of_listed_items(spark, harvest_tables, t
     assert "body" not in sizes._jdf.queryExecution().executedPlan().toString()
 
 
+def test_published_records_are_found_where_they_lie(spark, tmp_path):
+    rows = [(n, 1 + n % 2, 7, f"oai:r:{n}", "oai_dc", 200, f"<r{n}/>", None, at(n)) for n in range(20)]
+    odd = [(None, 1, 7, "oai:r:1", "oai_dc", 200, "<no-id/>", None, at(1)), (30, None, 7, "oai:r:1", "oai_dc", 200, "<no-run/>", None, at(1))]
+    spark.createDataFrame(rows + rows[:6] * 3 + odd, RECORD_COLUMNS).write.parquet(f"{tmp_path}/records")
+    spark.createDataFrame([(4, "http_error"), (5, "http_error"), (None, "malformed")], "rec_id long, stage string").write.parquet(f"{tmp_path}/errors")
+    spark.createDataFrame([(1,)], "run_id long").write.parquet(f"{tmp_path}/runs")
+    kept = harvest.published_records(*[spark.read.parquet(f"{tmp_path}/{name}") for name in ("records", "runs", "errors")])
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.rec_id for r in kept.collect()) == [0, 2, *range(6, 20, 2)]
+
+
 def test_formatters_by_prefix(spark):
     qdc = ('<OAI-PMH xmlns="http://www.openarchives.org/OAI/2.0/"><GetRecord><record><header><identifier>oai:q:1</identifier>'
            '<datestamp>2020</datestamp></header><metadata><qdc:qualifieddc xmlns:qdc="http://dspace.org/qualifieddc/" '
